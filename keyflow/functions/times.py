@@ -22,12 +22,13 @@ def parse_datetime_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _DATETIME_PATTERN, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        # The pattern fixed every field's position, so plain substrings suffice.
+        return F.substring(c, start, length).cast("int")
 
     return F.when(
         c.rlike(_DATETIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
 

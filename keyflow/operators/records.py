@@ -22,9 +22,20 @@ OK = "ok"
 PASSAGE_REJECTS = ("null_value", "too_few_fields", "empty_field", "bad_time", "bad_speed")
 
 
+def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """The listed columns of the rows where ``condition`` holds, as a 0-or-1-row flat map.
+
+    A plain filter on parsed fields would be pushed below the parsing step and
+    evaluate the parse twice (once to filter, once to project). Emitting each
+    parsed row through a generator keeps the parse to one evaluation per record.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.filter(F.array(row), lambda _: condition)))
+
+
 def valid(df: DataFrame) -> DataFrame:
-    """Rows whose ``status`` is ``'ok'``."""
-    return df.where(F.col("status") == OK)
+    """Rows whose ``status`` is ``'ok'``, without the status column."""
+    return keep_rows(df, F.col("status") == OK, [c for c in df.columns if c != "status"])
 
 
 def rejects(df: DataFrame) -> DataFrame:
@@ -36,13 +47,8 @@ def _only_if_ok(status: Column, value: Column, name: str) -> Column:
     return F.when(status == OK, value).alias(name)
 
 
-def parse_passages(records: DataFrame) -> DataFrame:
-    """Passage topic records (``monitor TAB plate TAB time TAB speed``) to typed passages.
-
-    Fields lose surrounding spaces and CR; extra fields are ignored. Output:
-    ``partition, offset, arrival, monitor_id, car_id, event_time, speed, status``.
-    Copies of one broker position are not collapsed here; see :func:`valid_passages`.
-    """
+def _typed_passages(records: DataFrame) -> DataFrame:
+    """Split and type the four passage fields once; later steps only test nulls."""
     fields = F.split(F.col("value").cast("string"), "\t", -1)
     staged = records.select(
         "partition",
@@ -51,16 +57,31 @@ def parse_passages(records: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("_null"),
         F.size(fields).alias("_n"),
         *[strip_chars(F.get(fields, i), " \r").alias(f"_f{i}") for i in range(4)],
-    ).withColumn("_time", parse_datetime_text("_f2"))
+    )
+    return staged.select(
+        "*",
+        parse_datetime_text("_f2").alias("_time"),
+        F.when(is_integer_text("_f3"), F.col("_f3").cast("bigint")).alias("_speed"),
+    )
+
+
+def parse_passages(records: DataFrame) -> DataFrame:
+    """Passage topic records (``monitor TAB plate TAB time TAB speed``) to typed passages.
+
+    Fields lose surrounding spaces and CR; extra fields are ignored. Output:
+    ``partition, offset, arrival, monitor_id, car_id, event_time, speed, status``.
+    Copies of one broker position are not collapsed here; see :func:`valid_passages`.
+    """
+    typed = _typed_passages(records)
     status = (
         F.when(F.col("_null"), "null_value")
         .when(F.col("_n") < 4, "too_few_fields")
         .when((F.col("_f0") == "") | (F.col("_f1") == ""), "empty_field")
         .when(F.col("_time").isNull(), "bad_time")
-        .when(~is_integer_text("_f3"), "bad_speed")
+        .when(F.col("_speed").isNull(), "bad_speed")
         .otherwise(OK)
     )
-    staged = staged.withColumn("status", status)
+    staged = typed.withColumn("status", status)
     s = F.col("status")
     return staged.select(
         "partition",
@@ -69,18 +90,23 @@ def parse_passages(records: DataFrame) -> DataFrame:
         _only_if_ok(s, F.col("_f0"), "monitor_id"),
         _only_if_ok(s, F.col("_f1"), "car_id"),
         _only_if_ok(s, F.col("_time"), "event_time"),
-        _only_if_ok(s, F.col("_f3").cast("bigint"), "speed"),
+        _only_if_ok(s, F.col("_speed"), "speed"),
         "status",
     )
 
 
+def good_passages(records: DataFrame) -> DataFrame:
+    """The passages that parse (copies of a broker position not collapsed)."""
+    return valid(parse_passages(records))
+
+
 def valid_passages(records: DataFrame) -> DataFrame:
     """Good passages, one per broker position; re-sent passages (new offsets) stay.
 
     Parsing and filtering happen before the de-duplicating shuffle, so only the
     typed columns travel through it.
     """
-    return distinct_records(valid(parse_passages(records)))
+    return distinct_records(good_passages(records))
 
 
 def parse_speed_lines(lines: DataFrame) -> DataFrame:
@@ -145,7 +171,8 @@ def parse_registry_lines(lines: DataFrame) -> DataFrame:
         F.get(fields, 0).alias("car_id"),
         F.get(fields, 1).alias("name"),
     )
-    return staged.where((F.col("car_id") != "") & (F.col("name") != ""))
+    update = (F.col("car_id") != "") & (F.col("name") != "")
+    return keep_rows(staged, F.coalesce(update, F.lit(False)), ["line_id", "received_at", "car_id", "name"])
 
 
 def parse_plate_queries(lines: DataFrame) -> DataFrame:
@@ -217,10 +244,14 @@ def parse_click_records(records: DataFrame) -> DataFrame:
     """
     text = strip_chars(F.col("value").cast("string"), " \t\r\n")
     tokens = F.split(text, "[ \t\r\n]+", -1)
-    staged = records.select(F.size(tokens).alias("_n"), tokens.alias("_t"), text.alias("_text"))
-    return staged.where((F.col("_n") >= 2) & (F.col("_text") != "")).select(
-        F.get("_t", 0).alias("url"), F.get("_t", 1).alias("referer")
+    staged = records.select(
+        F.size(tokens).alias("_n"),
+        text.alias("_text"),
+        F.get(tokens, 0).alias("url"),
+        F.get(tokens, 1).alias("referer"),
     )
+    click = F.coalesce((F.col("_n") >= 2) & (F.col("_text") != ""), F.lit(False))
+    return keep_rows(staged, click, ["url", "referer"])
 
 
 def map_project(df: DataFrame, **columns: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.combine import union_all
-from keyflow.operators.records import OK, convert_export_lines, export_files, parse_passage_lines
+from keyflow.operators.records import OK, convert_export_lines, export_files, parse_passage_lines, valid
 from keyflow.operators.sharding import shard_balanced as deal
 from keyflow.operators.sharding import shard_random as scatter
 from keyflow.plans.traffic import TOPIC, passages
@@ -48,7 +48,7 @@ def passage_export_etl(spark: SparkSession, root: str, quarantine: str | None =
     if quarantine:
         bad = converted.where((F.col("status") != OK) & (F.col("status") != "header"))
         bad.select("line_id", "status").write.mode("errorifexists").parquet(quarantine)
-    return converted.where(F.col("status") == OK).select("line_id", "out_line")
+    return valid(converted).select("line_id", "out_line")
 
 
 def passage_union(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import is_integer_text
 from keyflow.functions.times import epoch_millis_utc
 from keyflow.operators.ordered import hourly, previous_value, running_total
-from keyflow.operators.records import parse_speed_lines, valid
+from keyflow.operators.records import keep_rows, parse_speed_lines, valid
 from keyflow.sources.tables import read_table
 
 FEED = "speed_lines"
@@ -105,10 +105,12 @@ def notice_readings(lines: DataFrame) -> DataFrame:
     """Readings as the notice job parses them: single spaces, no trimming, int speed."""
     fields = F.split(F.col("line"), " ", -1)
     plate, speed = F.get(fields, 0), F.get(fields, 1)
-    ok = (F.size(fields) >= 2) & (plate != "") & is_integer_text(speed, bits=32)
-    return lines.where(F.coalesce(ok, F.lit(False))).select(
-        "line_id", "received_at", plate.alias("car_id"), speed.cast("bigint").alias("speed")
+    staged = lines.select(
+        "line_id", "received_at", F.size(fields).alias("_n"), plate.alias("car_id"), speed.alias("_speed")
     )
+    ok = (F.col("_n") >= 2) & (F.col("car_id") != "") & is_integer_text("_speed", bits=32)
+    typed = staged.withColumn("speed", F.col("_speed").try_cast("bigint"))
+    return keep_rows(typed, F.coalesce(ok, F.lit(False)), ["line_id", "received_at", "car_id", "speed"])
 
 
 def speeding_notices(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from keyflow.functions.text import strip_chars
 from keyflow.functions.times import truncate_ntz
 from keyflow.operators.aggregates import count_by, top_k
 from keyflow.operators.ordered import hourly
-from keyflow.operators.records import parse_passages, rejects, valid_passages
+from keyflow.operators.records import good_passages, parse_passages, rejects, valid_passages
 from keyflow.operators.routes import full_routes, route_prefixes, segment_routes, transitions
 from keyflow.sources.tables import read_table
 from keyflow.sources.topic import decode_records, distinct_records
@@ -128,7 +128,7 @@ def approx_distinct_cars_per_monitor(spark: SparkSession, root: str, rsd: float
     per-plate shuffle happens; copies of a record cannot raise a distinct count,
     so broker copies need no de-duplication here.
     """
-    valid = parse_passages(read_table(spark, root, TOPIC)).where(F.col("status") == "ok")
+    valid = good_passages(read_table(spark, root, TOPIC))
     return valid.groupBy("monitor_id").agg(F.approx_count_distinct("car_id", rsd).cast("double").alias("cars"))
 
 
