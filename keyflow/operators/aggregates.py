@@ -41,3 +41,22 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") ->
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def distinct_count_estimate(
+    df: DataFrame, key: str, item: str, rsd: float = 0.01, exact_below: int = 1000, out: str = "estimate"
+) -> DataFrame:
+    """Distinct ``item`` per ``key``: a HyperLogLog++ estimate, made exact for small keys.
+
+    Every key gets a fixed-size sketch, merged across tasks without shuffling
+    the items. Sketches are least reliable for small sets (two items can share
+    a register), so keys estimated below ``exact_below`` are recounted
+    exactly; that recount shuffles at most about ``exact_below`` distinct
+    items per small key.
+    """
+    sketch = df.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias("_est"))
+    small = sketch.where(F.col("_est") < exact_below).select(key)
+    exact = df.join(small, on=key, how="left_semi").groupBy(key).agg(F.count_distinct(item).alias("_exact"))
+    return sketch.join(exact, on=key, how="left").select(
+        key, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
+    )

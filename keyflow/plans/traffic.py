@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import strip_chars
 from keyflow.functions.times import truncate_ntz
-from keyflow.operators.aggregates import count_by, top_k
+from keyflow.operators.aggregates import count_by, distinct_count_estimate, top_k
 from keyflow.operators.ordered import hourly
 from keyflow.operators.records import good_passages, parse_passages, rejects, valid_passages
 from keyflow.operators.routes import full_routes, route_prefixes, segment_routes, transitions
@@ -121,15 +121,18 @@ def top_monitors_by_flow(spark: SparkSession, root: str, k: int = 10) -> DataFra
     return ranked.select("rank", "monitor_id", "passages")
 
 
-def approx_distinct_cars_per_monitor(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_cars_per_monitor(
+    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
     """Estimated distinct plates per monitor (HyperLogLog++, relative standard deviation ``rsd``).
 
-    The sketch has a fixed size per monitor and merges across tasks, so no
-    per-plate shuffle happens; copies of a record cannot raise a distinct count,
-    so broker copies need no de-duplication here.
+    Busy monitors are estimated from fixed-size sketches merged across tasks;
+    monitors estimated below ``exact_below`` plates are counted exactly.
+    Copies of a record cannot raise a distinct count, so broker copies need no
+    de-duplication here.
     """
-    valid = good_passages(read_table(spark, root, TOPIC))
-    return valid.groupBy("monitor_id").agg(F.approx_count_distinct("car_id", rsd).cast("double").alias("cars"))
+    valid = good_passages(read_table(spark, root, TOPIC)).select("monitor_id", "car_id")
+    return distinct_count_estimate(valid, "monitor_id", "car_id", rsd, exact_below, out="cars")
 
 
 def approx_speed_quantiles_per_monitor(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
