@@ -44,7 +44,7 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") ->
 
 
 def distinct_count_estimate(
-    df: DataFrame, key: str, item: str, rsd: float = 0.01, exact_below: int = 1000, out: str = "estimate"
+    df: DataFrame, key: str, item: str, rsd: float = 0.01, exact_below: int = 200, out: str = "estimate"
 ) -> DataFrame:
     """Distinct ``item`` per ``key``: a HyperLogLog++ estimate, made exact for small keys.
 

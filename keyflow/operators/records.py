@@ -30,7 +30,8 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
     parsed row through a generator keeps the parse to one evaluation per record.
     """
     row = F.struct(*[F.col(c) for c in columns])
-    return df.select(F.inline(F.filter(F.array(row), lambda _: condition)))
+    # A null array yields no rows, so rows failing the condition disappear.
+    return df.select(F.inline(F.when(condition, F.array(row))))
 
 
 def valid(df: DataFrame) -> DataFrame:
@@ -100,13 +101,13 @@ def good_passages(records: DataFrame) -> DataFrame:
     return valid(parse_passages(records))
 
 
-def valid_passages(records: DataFrame) -> DataFrame:
+def valid_passages(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Good passages, one per broker position; re-sent passages (new offsets) stay.
 
     Parsing and filtering happen before the de-duplicating shuffle, so only the
-    typed columns travel through it.
+    typed columns travel through it; ``columns`` narrows them further.
     """
-    return distinct_records(good_passages(records))
+    return distinct_records(good_passages(records), columns)
 
 
 def parse_speed_lines(lines: DataFrame) -> DataFrame:

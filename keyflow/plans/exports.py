@@ -54,7 +54,7 @@ def passage_export_etl(spark: SparkSession, root: str, quarantine: str | None =
 def passage_union(spark: SparkSession, root: str) -> DataFrame:
     """Passages from the export and from the topic as one stream of one shape; every row kept."""
     exported = parse_passage_lines(passage_export_etl(spark, root)).withColumn("source", F.lit("export"))
-    topic = passages(spark, root).select("monitor_id", "car_id", "event_time", "speed").withColumn(
+    topic = passages(spark, root, ["monitor_id", "car_id", "event_time", "speed"]).select("monitor_id", "car_id", "event_time", "speed").withColumn(
         "source", F.lit("topic")
     )
     return union_all(exported, topic).select("source", "monitor_id", "car_id", "event_time", "speed")

@@ -24,11 +24,12 @@ from keyflow.sources.topic import decode_records, distinct_records
 TOPIC = "passage_records"
 ARRIVAL = ["arrival", "partition", "offset"]
 EVENT_ORDER = ["event_time", *ARRIVAL]
+ROUTE_COLUMNS = ["arrival", "car_id", "monitor_id", "event_time"]
 
 
-def passages(spark: SparkSession, root: str) -> DataFrame:
-    """Valid passages of the passage topic under ``root``."""
-    return valid_passages(read_table(spark, root, TOPIC))
+def passages(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid passages of the passage topic under ``root`` (optionally only ``columns``)."""
+    return valid_passages(read_table(spark, root, TOPIC), columns)
 
 
 # --- record level -------------------------------------------------------------
@@ -82,7 +83,7 @@ def dedup_passages(valid: DataFrame) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Re-sent and doubly exported passages collapsed, keeping the first arrival."""
-    return dedup_passages(passages(spark, root))
+    return dedup_passages(passages(spark, root, ["arrival", "monitor_id", "car_id", "event_time", "speed"]))
 
 
 # --- flow counts --------------------------------------------------------------
@@ -94,7 +95,7 @@ def monitor_flow_of(valid: DataFrame) -> DataFrame:
 
 def monitor_flow(spark: SparkSession, root: str) -> DataFrame:
     """Passages per monitor over the whole topic (passages, not distinct cars)."""
-    return monitor_flow_of(passages(spark, root))
+    return monitor_flow_of(passages(spark, root, ["monitor_id"]))
 
 
 def minute_flow_of(valid: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def minute_flow_of(valid: DataFrame) -> DataFrame:
 
 def minute_flow(spark: SparkSession, root: str) -> DataFrame:
     """Passages per event-time minute over all monitors; late passages count in their minute."""
-    return minute_flow_of(passages(spark, root))
+    return minute_flow_of(passages(spark, root, ["event_time"]))
 
 
 def monitor_minute_flow_of(valid: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def monitor_minute_flow_of(valid: DataFrame) -> DataFrame:
 
 def monitor_minute_flow(spark: SparkSession, root: str) -> DataFrame:
     """Passages per monitor per event-time minute."""
-    return monitor_minute_flow_of(passages(spark, root))
+    return monitor_minute_flow_of(passages(spark, root, ["monitor_id", "event_time"]))
 
 
 def top_monitors_by_flow(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -122,7 +123,7 @@ def top_monitors_by_flow(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 
 def approx_distinct_cars_per_monitor(
-    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000
+    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 200
 ) -> DataFrame:
     """Estimated distinct plates per monitor (HyperLogLog++, relative standard deviation ``rsd``).
 
@@ -142,7 +143,7 @@ def approx_speed_quantiles_per_monitor(spark: SparkSession, root: str, accuracy:
     """
     q = F.percentile_approx("speed", [0.5, 0.95], accuracy)
     return (
-        passages(spark, root)
+        passages(spark, root, ["monitor_id", "speed"])
         .groupBy("monitor_id")
         .agg(q.alias("_q"))
         .select("monitor_id", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
@@ -186,7 +187,7 @@ def car_last_position(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle's latest passage by event time (ties: latest arrival), and its passage count."""
     latest = F.max(F.struct(*EVENT_ORDER, "monitor_id", "speed")).alias("_last")
     return (
-        passages(spark, root)
+        passages(spark, root, ["arrival", "monitor_id", "car_id", "event_time", "speed"])
         .groupBy("car_id")
         .agg(latest, F.count(F.lit(1)).alias("passages"))
         .select(
@@ -205,13 +206,13 @@ def vehicle_routes_of(valid: DataFrame) -> DataFrame:
 
 def vehicle_routes(spark: SparkSession, root: str) -> DataFrame:
     """Every vehicle's whole route: monitors in event-time order, each followed by a TAB."""
-    return vehicle_routes_of(passages(spark, root))
+    return vehicle_routes_of(passages(spark, root, ROUTE_COLUMNS))
 
 
 def vehicle_routes_windowed(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle's route within each tumbling event-time hour."""
     routes = segment_routes(
-        passages(spark, root),
+        passages(spark, root, ROUTE_COLUMNS),
         ["car_id"],
         EVENT_ORDER,
         "monitor_id",
@@ -223,13 +224,13 @@ def vehicle_routes_windowed(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_route_updates(spark: SparkSession, root: str) -> DataFrame:
     """After each passage (in arrival order), the vehicle's route so far sorted by event time."""
-    updates = route_prefixes(passages(spark, root), ["car_id"], ARRIVAL, EVENT_ORDER, "monitor_id")
+    updates = route_prefixes(passages(spark, root, ROUTE_COLUMNS), ["car_id"], ARRIVAL, EVENT_ORDER, "monitor_id")
     return updates.select("partition", "offset", "car_id", "route")
 
 
 def car_monitor_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often vehicles go from one monitor directly to the next, in event-time order."""
-    pairs = transitions(passages(spark, root), ["car_id"], EVENT_ORDER, "monitor_id", hourly("event_time"))
+    pairs = transitions(passages(spark, root, ROUTE_COLUMNS), ["car_id"], EVENT_ORDER, "monitor_id", hourly("event_time"))
     return pairs.select(
         F.col("from_label").alias("from_monitor"), F.col("to_label").alias("to_monitor"), "n"
     )

@@ -39,13 +39,18 @@ def read_kafka(
     return reader.load()
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per broker position: copies with equal ``(partition, offset)`` collapse.
 
     Copies of a position are whole-row copies, so any one of them may stay.
-    On a stream the seen positions are kept in the state store.
+    With ``columns``, only those columns are kept and rows are grouped on all of
+    them (a hash aggregate on keys only, cheaper than keeping the first value
+    of every other column). On a stream the seen positions are kept in state.
     """
-    return df.dropDuplicates(["partition", "offset"])
+    if columns is None:
+        return df.dropDuplicates(["partition", "offset"])
+    keep = ["partition", "offset", *[c for c in columns if c not in ("partition", "offset")]]
+    return df.select(*keep).distinct()
 
 
 def decode_records(df: DataFrame) -> DataFrame:
