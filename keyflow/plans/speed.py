@@ -52,6 +52,11 @@ def speed_jumps(rows: DataFrame, threshold: int = JUMP_THRESHOLD) -> DataFrame:
     with_prev = previous_value(
         rows, ["car_id"], ARRIVAL, "speed", "prev", hourly("received_at"), default=F.lit(0).cast("bigint")
     )
+    return jump_messages(with_prev, threshold)
+
+
+def jump_messages(with_prev: DataFrame, threshold: int = JUMP_THRESHOLD) -> DataFrame:
+    """``message``: an over-speed alert when ``speed - prev > threshold`` (and prev != 0), else the plate."""
     jump = (F.col("prev") != 0) & ((F.col("speed") - F.col("prev")) > threshold)
     alert = F.concat(F.lit("Over speed CarInfo("), F.col("car_id"), F.lit(","), F.col("speed").cast("string"), F.lit(")"))
     return with_prev.select(
@@ -120,14 +125,18 @@ def speeding_notices(spark: SparkSession, root: str) -> DataFrame:
     return timers.select("car_id", "fire_at", message.alias("message"))
 
 
-def warnings_of(rows: DataFrame) -> DataFrame:
-    timers = speeding_timers(rows, WARNING_DELAY_SECONDS)
+def warning_lines(timers: DataFrame) -> DataFrame:
+    """``message`` of a fired warning timer: its time in epoch milliseconds and the plate."""
     message = F.concat(
         F.lit("warn ... time: "), epoch_millis_utc("fire_at").cast("string"), F.lit(" carId: "), F.col("car_id")
     )
     return timers.select("car_id", "fire_at", message.alias("message"))
 
 
+def warnings_of(rows: DataFrame) -> DataFrame:
+    return warning_lines(speeding_timers(rows, WARNING_DELAY_SECONDS))
+
+
 def speeding_warnings(spark: SparkSession, root: str) -> DataFrame:
     """Warning lines three seconds after a vehicle is read above the limit."""
     return warnings_of(readings(spark, root))

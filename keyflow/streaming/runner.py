@@ -8,6 +8,7 @@ adding to them. The latest delivered row per key is the job's current result.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,47 @@ def run_until_caught_up(
     await_end(writer.start(), timeout)
 
 
+def run_until_idle(
+    stream: DataFrame,
+    deliver: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    trigger_seconds: int = 1,
+    idle_batches: int = 2,
+    timeout: float = DEFAULT_TIMEOUT_SECONDS,
+) -> None:
+    """Run on a processing-time trigger until ``idle_batches`` batches in a row read no input.
+
+    For queries with processing-time timers, which never end by themselves.
+    Timers that are due fire in the batch that sees them; timers still in the
+    future stay in the state store and fire in a later run.
+    """
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(deliver)
+        .trigger(processingTime=f"{trigger_seconds} seconds")
+        .start()
+    )
+    deadline = time.monotonic() + timeout
+    seen: set[int] = set()
+    idle = 0
+    try:
+        while idle < idle_batches:
+            if query.exception() is not None:
+                raise RuntimeError(str(query.exception()))
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"stream query {query.id} did not go idle in {timeout} s")
+            for progress in query.recentProgress:
+                if progress["batchId"] in seen:
+                    continue
+                seen.add(progress["batchId"])
+                idle = idle + 1 if progress["numInputRows"] == 0 else 0
+            time.sleep(0.2)
+    finally:
+        query.stop()
+
+
 def delivered(spark: SparkSession, path: str) -> DataFrame:
     """Everything delivered into a batch folder, with its ``batch_id``."""
     return spark.read.parquet(path)

@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
-from keyflow.plans import traffic, words
+from keyflow.plans import registry, speed, traffic, words
 from keyflow.sources.files import stream_text_folder
-from keyflow.streaming import jobs
+from keyflow.streaming import jobs, keyed
 from keyflow.streaming.runner import batch_folder_writer, delivered, run_until_caught_up
 from tests.compare import spark_rows
 from tests.conftest import data_root
@@ -124,3 +125,58 @@ def test_topic_values_never_decrease(spark, scratch):
     batch = words.word_count(spark, data_root("sf0.01"))
     expected = sorted((r.word, str(r["count"])) for r in batch.collect())
     assert sorted((r.key, r.value) for r in final.collect()) == expected
+
+
+def median_arrival(source_root: str, name: str):
+    times = sorted(pq.read_table(os.path.join(source_root, f"{name}.parquet")).column("received_at").to_pylist())
+    return times[len(times) // 2]
+
+
+def split_by_time(source_root: str, name: str, target_root: str, cuts: list) -> list[str]:
+    """Cut ``name`` at the given arrival times into staged part files, as a feed delivers it."""
+    import pyarrow.compute as pc
+
+    table = pq.read_table(os.path.join(source_root, f"{name}.parquet"))
+    os.makedirs(os.path.join(target_root, f"{name}.parquet"), exist_ok=True)
+    paths, lower = [], None
+    for i, upper in enumerate([*cuts, None]):
+        mask = None
+        col = table.column("received_at")
+        if lower is not None:
+            mask = pc.greater(col, lower)
+        if upper is not None:
+            below = pc.less_equal(col, upper)
+            mask = below if mask is None else pc.and_(mask, below)
+        part = table if mask is None else table.filter(mask)
+        path = os.path.join(target_root, f"staged-{name}-{i}.parquet")
+        pq.write_table(part, path)
+        paths.append(path)
+        lower = upper
+    return paths
+
+
+@pytest.mark.parametrize(
+    "stream_name, batch_job, tables",
+    [
+        ("speed_jump_alerts_stream", speed.speed_jump_alerts, ["speed_lines"]),
+        ("running_speed_total_stream", speed.running_speed_total, ["speed_lines"]),
+        ("car_speed_totals_stream", speed.car_speed_totals, ["speed_lines"]),
+        ("speeding_warnings_stream", speed.speeding_warnings, ["speed_lines"]),
+        ("speeding_notices_stream", speed.speeding_notices, ["speed_lines"]),
+        ("owner_lookup_asof_stream", registry.owner_lookup_asof, ["owner_lines", "plate_queries"]),
+    ],
+)
+def test_keyed_stream_restart_equals_batch(spark, scratch, stream_name, batch_job, tables):
+    root = os.path.join(scratch, "input")
+    cut = median_arrival(data_root("sf0.01"), tables[-1])
+    staged = {t: split_by_time(data_root("sf0.01"), t, root, [cut]) for t in tables}
+    for t in tables:
+        publish(staged[t][0], root, t)
+    job = getattr(keyed, stream_name)
+    state = {"checkpoint": os.path.join(scratch, "ck"), "output": os.path.join(scratch, "out")}
+    job(spark, root, **state).count()
+    for t in tables:
+        publish(staged[t][1], root, t)
+    final = job(spark, root, **state)
+    expected = batch_job(spark, data_root("sf0.01"))
+    assert spark_rows(final, expected.columns) == spark_rows(expected, expected.columns)
