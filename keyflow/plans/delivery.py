@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.plans.traffic import TOPIC, monitor_minute_cells_of
+from keyflow.plans.traffic import TOPIC, dedup_passages, monitor_minute_cells_of, passages
 from keyflow.plans.words import lines, word_totals_of
 from keyflow.session import work_dir
 from keyflow.sinks.store import file_store, read_store, write_cells, write_hash_fields, write_through
-from keyflow.sinks.tables import merge_totals, write_version
+from keyflow.sinks.tables import merge_totals, upsert_table, write_version
 from keyflow.sources.tables import read_table
 
 EXISTING_COUNTS = "word_totals"
@@ -71,3 +71,12 @@ def monitor_minute_cells(spark: SparkSession, root: str, store_dir: str | None =
         coords[2].alias("qualifier"),
         F.col("value").cast("bigint").alias("value"),
     )
+
+
+PASSAGE_KEY = ["monitor_id", "car_id", "event_time", "speed"]
+
+
+def upsert_distinct_passages(spark: SparkSession, root: str, table_path: str) -> DataFrame:
+    """Distinct passages upserted into a table keyed by their four fields; replays change nothing."""
+    distinct = dedup_passages(passages(spark, root, ["arrival", *PASSAGE_KEY]))
+    return upsert_table(spark, distinct, table_path, PASSAGE_KEY)

@@ -44,6 +44,26 @@ def owner_registry_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_of(registry_updates(spark, root))
 
 
+def snapshot_of_file(lines: DataFrame) -> DataFrame:
+    """The map one read of the registry file gives: per plate, its last update in file order.
+
+    ``lines`` is the file as read by the text reader (column ``value``); line
+    order within the file decides between repeated plates.
+    """
+    numbered = lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+    latest = F.max(F.struct("line_id", "name")).alias("_last")
+    return (
+        parse_registry_lines(numbered)
+        .groupBy("car_id")
+        .agg(latest)
+        .select("car_id", F.col("_last.name").alias("name"))
+    )
+
+
 def acknowledgements(updates: DataFrame) -> DataFrame:
     """One acknowledgement line per registry update, for callers that want them."""
     return updates.select("line_id", F.concat(F.col("car_id"), F.lit(" "), F.col("name"), F.lit(ACK_SUFFIX)).alias("ack"))

@@ -71,3 +71,43 @@ def jdbc_merge(
         statement.close()
     finally:
         connection.close()
+
+
+def merge_rows(existing: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The table after upserting ``rows`` into ``existing`` by ``keys``: new rows replace old ones.
+
+    Both sides are shuffled by key once; merging the same rows again gives the
+    same table.
+    """
+    kept = existing.join(rows.select(*keys).distinct(), on=keys, how="left_anti")
+    return kept.unionByName(rows)
+
+
+def latest_version(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int]:
+    """The newest version of a folder table written by :func:`write_version`, and its number."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None, 0
+    versions = [
+        int(status.getPath().getName().split("=", 1)[1])
+        for status in fs.listStatus(path)
+        if status.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    ]
+    if not versions:
+        return None, 0
+    newest = max(versions)
+    return spark.read.parquet(f"{table_path.rstrip('/')}/version={newest}"), newest
+
+
+def upsert_table(spark: SparkSession, rows: DataFrame, table_path: str, keys: list[str]) -> DataFrame:
+    """Upsert ``rows`` into the folder table at ``table_path`` as a new version; returns it.
+
+    Readers of the previous version are not disturbed, and a failed write
+    leaves no ``_SUCCESS`` marker, so that version is never read.
+    """
+    current, version = latest_version(spark, table_path)
+    merged = rows if current is None else merge_rows(current, rows, keys)
+    return spark.read.parquet(write_version(merged, table_path, version + 1))
