@@ -157,6 +157,40 @@ def dense_index(
     )
 
 
+def dense_index_distinct(
+    df: DataFrame, bucket: Column, ids: Sequence[str], out: str, bucket_bound: int | None = None
+) -> DataFrame:
+    """One row per distinct ``ids`` tuple with ``out`` = its dense 0-based position in ``(bucket, *ids)``.
+
+    ``bucket`` must be a function of ``ids``, so copies of a tuple share a
+    bucket: one shuffle by bucket both collapses copies (adjacent after the
+    sort) and numbers the tuples.
+    """
+    w = Window.partitionBy("_b").orderBy(*ids)
+    staged = df.select(*ids).withColumn("_b", bucket)
+    prev = [F.lag(c).over(w) for c in ids]
+    is_copy = F.lit(True)
+    for c, p in zip(ids, prev):
+        is_copy = is_copy & p.eqNullSafe(F.col(c))
+    numbered = (
+        staged.withColumn("_copy", F.coalesce(is_copy, F.lit(False)))
+        .withColumn("_local", F.dense_rank().over(w) - 1)
+        .where(~F.col("_copy"))
+    )
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        numbered.groupBy("_b")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    if bucket_bound is not None:
+        offsets = F.broadcast(offsets)
+    return (
+        numbered.join(offsets, on="_b")
+        .select(*ids, (F.col("_offset") + F.col("_local")).alias(out))
+    )
+
+
 def first_of_each(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the listed columns of its first row in ``order`` (one partial-aggregated shuffle)."""
     first = F.min(F.struct(*[F.col(c) for c in [*order, *columns]])).alias("_first")
@@ -167,3 +201,18 @@ def last_of_each(df: DataFrame, keys: Sequence[str], order: Sequence[str], colum
     """Per key, the listed columns of its last row in ``order``."""
     last = F.max(F.struct(*[F.col(c) for c in [*order, *columns]])).alias("_last")
     return df.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns])
+
+
+def running_aggregates(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Add each named aggregate over the key's rows up to and including this one.
+
+    The general accumulator form: any built-in aggregate (``F.max``,
+    ``F.avg``, ``F.collect_list`` ...) or a finishing expression over them.
+    Unlike :func:`running_total`, non-decomposable aggregates cannot be carried
+    across segments, so each key is one window partition; use
+    :func:`running_total` for sums and counts of hot keys.
+    """
+    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return df.withColumns({name: expr.over(upto) for name, expr in aggregates.items()})

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordered import dense_index
+from keyflow.operators.ordered import dense_index, dense_index_distinct
 
 
 def shard_random(df: DataFrame, n: int, id_columns: Sequence[str], seed: int = 0, out: str = "shard") -> DataFrame:
@@ -32,16 +32,21 @@ def shard_balanced(
     id_columns: Sequence[str],
     buckets: int = 1024,
     out: str = "shard",
+    collapse_copies: bool = False,
 ) -> DataFrame:
     """Deal rows round-robin: shard sizes differ by at most one whatever the key skew.
 
     Rows get a dense global index from ``buckets`` hash buckets of their id
     (numbered inside each bucket, offset by the counts of earlier buckets), and
     the shard is the index modulo ``n``. The bucket table is bounded by
-    ``buckets`` rows and is broadcast.
+    ``buckets`` rows and is broadcast. With ``collapse_copies``, rows with equal
+    ids count once and only the id columns are kept; the same shuffle does both.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in id_columns]), F.lit(buckets))
-    indexed = dense_index(df, bucket, list(id_columns), "_idx", bucket_bound=buckets)
+    if collapse_copies:
+        indexed = dense_index_distinct(df, bucket, list(id_columns), "_idx", bucket_bound=buckets)
+    else:
+        indexed = dense_index(df, bucket, list(id_columns), "_idx", bucket_bound=buckets)
     return indexed.withColumn(out, F.pmod(F.col("_idx"), F.lit(n)).cast("int")).drop("_idx")
 
 

@@ -68,5 +68,5 @@ def shard_random(spark: SparkSession, root: str, n: int = 4, seed: int = 17) ->
 
 def shard_balanced(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """Passage records dealt round-robin over ``n`` shards; sizes differ by at most one."""
-    records = read_table(spark, root, TOPIC).select("partition", "offset").dropDuplicates(["partition", "offset"])
-    return deal(records, n, ["partition", "offset"]).select("partition", "offset", "shard")
+    records = read_table(spark, root, TOPIC).select("partition", "offset")
+    return deal(records, n, ["partition", "offset"], collapse_copies=True).select("partition", "offset", "shard")

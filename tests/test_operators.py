@@ -289,3 +289,67 @@ def test_top_k_breaks_ties_by_key(spark):
 def test_valid_drops_status(spark):
     df = spark.createDataFrame([(1, "ok"), (2, "bad")], "x int, status string")
     assert valid(df).columns == ["x"] and [r.x for r in valid(df).collect()] == [1]
+
+
+def test_dense_index_distinct_collapses_copies(spark):
+    from keyflow.operators.ordered import dense_index_distinct
+
+    rows = [(p, o) for p in range(3) for o in range(500)] + [(1, 7), (1, 7), (2, 9)]
+    df = spark.createDataFrame(rows, "partition int, offset long")
+    bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(16))
+    out = dense_index_distinct(df, bucket, ["partition", "offset"], "i", bucket_bound=16).collect()
+    assert len(out) == 1500 and sorted(r.i for r in out) == list(range(1500))
+
+
+def test_sequence_source_includes_both_ends(spark):
+    from keyflow.sources.files import sequence
+
+    df = sequence(spark, 1, 10, partitions=3)
+    assert df.rdd.getNumPartitions() == 3 and sorted(r.x for r in df.collect()) == list(range(1, 11))
+
+
+def test_text_sink_writes_one_file_per_writer(spark, scratch):
+    from keyflow.sinks.files import write_text
+
+    path = os.path.join(scratch, "text")
+    write_text(spark.range(0, 20).withColumn("s", F.col("id").cast("string")), "s", path, writers=2)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 2
+    back = spark.read.text(path).collect()
+    assert sorted(int(r.value) for r in back) == list(range(20))
+
+
+def test_route_outputs_and_written_routes(spark, scratch):
+    from keyflow.operators.routing import route_outputs
+    from keyflow.sinks.files import write_routes
+
+    df = spark.createDataFrame([(x,) for x in [10, 55, 120, 101, 50]], "x long")
+    x = F.col("x")
+    routed = route(df, [("main", x > 100), ("gt", x > 50)], "lt")
+    outs = route_outputs(routed, ["main", "gt", "lt"])
+    assert {k: sorted(r.x for r in v.collect()) for k, v in outs.items()} == {
+        "main": [101, 120], "gt": [55], "lt": [10, 50]}
+    path = os.path.join(scratch, "routes")
+    write_routes(routed, path)
+    assert sorted(f for f in os.listdir(path) if f.startswith("route=")) == ["route=gt", "route=lt", "route=main"]
+
+
+def test_keyed_reduce_and_running_aggregates(spark):
+    from keyflow.operators.aggregates import keyed_reduce
+    from keyflow.operators.ordered import running_aggregates
+
+    df = spark.createDataFrame([("A", 1, 10), ("B", 2, 5), ("A", 3, 20)], "car_id string, seq int, speed long")
+    totals = keyed_reduce(df, ["car_id"], total=F.sum("speed"), readings=F.count(F.lit(1)))
+    assert sorted(map(tuple, totals.collect())) == [("A", 30, 2), ("B", 5, 1)]
+    running = running_aggregates(df, ["car_id"], ["seq"], total=F.sum("speed"), top=F.max("speed"))
+    assert sorted((r.car_id, r.seq, r.total, r.top) for r in running.collect()) == [
+        ("A", 1, 10, 10), ("A", 3, 30, 20), ("B", 2, 5, 5)]
+
+
+def test_connect_keeps_sides_apart(spark):
+    from keyflow.operators.combine import connect
+
+    left = spark.createDataFrame([("a",), ("a",)], "word string")
+    right = spark.createDataFrame([("a",)], "word string")
+    counts = count_by(connect(left, right), ["side", "word"], "n")
+    assert sorted(map(tuple, counts.collect())) == [("left", "a", 2), ("right", "a", 1)]
