@@ -200,37 +200,54 @@ def car_last_position(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def vehicle_routes_of(valid: DataFrame) -> DataFrame:
-    return full_routes(valid, ["car_id"], EVENT_ORDER, "monitor_id", hourly("event_time"))
+def vehicle_routes_of(valid: DataFrame, collapse_copies: bool = False) -> DataFrame:
+    return full_routes(
+        valid, ["car_id"], EVENT_ORDER, "monitor_id", hourly("event_time"), collapse_copies=collapse_copies
+    )
+
+
+def good_route_points(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed passages with broker copies still present; the route jobs collapse them per vehicle."""
+    return good_passages(read_table(spark, root, TOPIC)).select("partition", "offset", *ROUTE_COLUMNS)
 
 
 def vehicle_routes(spark: SparkSession, root: str) -> DataFrame:
-    """Every vehicle's whole route: monitors in event-time order, each followed by a TAB."""
-    return vehicle_routes_of(passages(spark, root, ROUTE_COLUMNS))
+    """Every vehicle's whole route: monitors in event-time order, each followed by a TAB.
+
+    Broker copies are identical rows; they meet in their vehicle's hour group
+    and count once there, so no separate de-duplicating shuffle runs.
+    """
+    return vehicle_routes_of(good_route_points(spark, root), collapse_copies=True)
 
 
 def vehicle_routes_windowed(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle's route within each tumbling event-time hour."""
     routes = segment_routes(
-        passages(spark, root, ROUTE_COLUMNS),
+        good_route_points(spark, root),
         ["car_id"],
         EVENT_ORDER,
         "monitor_id",
         truncate_ntz("event_time", "hour"),
         segment_name="window_start",
+        collapse_copies=True,
     )
     return routes.select("car_id", "window_start", "route", "points")
 
 
 def vehicle_route_updates(spark: SparkSession, root: str) -> DataFrame:
     """After each passage (in arrival order), the vehicle's route so far sorted by event time."""
-    updates = route_prefixes(passages(spark, root, ROUTE_COLUMNS), ["car_id"], ARRIVAL, EVENT_ORDER, "monitor_id")
+    updates = route_prefixes(
+        good_route_points(spark, root), ["car_id"], ARRIVAL, EVENT_ORDER, "monitor_id", collapse_copies=True
+    )
     return updates.select("partition", "offset", "car_id", "route")
 
 
 def car_monitor_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often vehicles go from one monitor directly to the next, in event-time order."""
-    pairs = transitions(passages(spark, root, ROUTE_COLUMNS), ["car_id"], EVENT_ORDER, "monitor_id", hourly("event_time"))
+    pairs = transitions(
+        good_route_points(spark, root), ["car_id"], EVENT_ORDER, "monitor_id", hourly("event_time"),
+        collapse_copies=True,
+    )
     return pairs.select(
         F.col("from_label").alias("from_monitor"), F.col("to_label").alias("to_monitor"), "n"
     )
