@@ -131,3 +131,35 @@ def lookup_current(
 def tag(df: DataFrame, column: str, value: str | Column) -> DataFrame:
     """Add a constant column."""
     return df.withColumn(column, value if isinstance(value, Column) else F.lit(value))
+
+
+def interval_match(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_id: Sequence[str],
+    time: str,
+    tolerance_seconds: int,
+    out: str = "matched",
+) -> DataFrame:
+    """Flag each left row that has a right row with equal ``keys`` within ``tolerance_seconds``.
+
+    A range join made an equi-join: times fall into buckets one tolerance
+    wide, each right row is offered to its own and both neighbouring buckets,
+    and candidates are joined on ``keys`` plus bucket, then checked exactly.
+    Only rows of the same keys within three tolerances ever meet, so no key's
+    rows are paired wholesale. ``left_id`` identifies left rows.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = F.timestamp_diff("SECOND", epoch, F.col(time))
+    bucket = F.floor(seconds / F.lit(tolerance_seconds))
+    lhs = left.select(*left_id, *keys, F.col(time).alias("_lt"), bucket.alias("_bucket"))
+    rhs = right.select(
+        *keys,
+        F.col(time).alias("_rt"),
+        F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_bucket"),
+    )
+    close = F.abs(F.timestamp_diff("MICROSECOND", F.col("_lt"), F.col("_rt"))) <= F.lit(tolerance_seconds * 1_000_000)
+    hits = lhs.join(rhs, on=[*keys, "_bucket"]).where(close).select(*left_id).distinct()
+    flagged = hits.withColumn(out, F.lit(True))
+    return left.join(flagged, on=list(left_id), how="left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))

@@ -225,10 +225,11 @@ def convert_export_lines(lines: DataFrame) -> DataFrame:
     return staged.select("line_id", _only_if_ok(F.col("status"), out_line, "out_line"), "status")
 
 
-def parse_passage_lines(lines: DataFrame, column: str = "out_line") -> DataFrame:
-    """Tab-separated passage lines (as published) back to typed columns."""
+def parse_passage_lines(lines: DataFrame, column: str = "out_line", keep: list[str] | None = None) -> DataFrame:
+    """Tab-separated passage lines (as published) back to typed columns, after the ``keep`` columns."""
     fields = F.split(F.col(column), "\t", -1)
     return lines.select(
+        *(keep or []),
         F.get(fields, 0).alias("monitor_id"),
         F.get(fields, 1).alias("car_id"),
         parse_datetime_text(F.get(fields, 2)).alias("event_time"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.combine import union_all
+from keyflow.operators.combine import interval_match, union_all
 from keyflow.operators.records import OK, convert_export_lines, export_files, parse_passage_lines, valid
 from keyflow.operators.sharding import shard_balanced as deal
 from keyflow.operators.sharding import shard_random as scatter
@@ -70,3 +70,26 @@ def shard_balanced(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """Passage records dealt round-robin over ``n`` shards; sizes differ by at most one."""
     records = read_table(spark, root, TOPIC).select("partition", "offset")
     return deal(records, n, ["partition", "offset"], collapse_copies=True).select("partition", "offset", "shard")
+
+
+# Largest event-time gap (seconds) between an export passage and the topic's copy of it.
+RECONCILE_SECONDS = 5
+
+
+def passage_source_reconcile(spark: SparkSession, root: str, tolerance_seconds: int = RECONCILE_SECONDS) -> DataFrame:
+    """Which passages both sources saw: every export and topic passage with ``matched``.
+
+    A passage is matched when the other source has a passage of the same car at
+    the same monitor within ``tolerance_seconds`` of its event time. The
+    unmatched rows are the gaps between the camera export and the topic.
+    """
+    exported = parse_passage_lines(passage_export_etl(spark, root).select("line_id", "out_line"), keep=["line_id"])
+    topic = passages(spark, root, ["monitor_id", "car_id", "event_time", "speed"])
+    keys = ["car_id", "monitor_id"]
+    export_side = interval_match(exported, topic, keys, ["line_id"], "event_time", tolerance_seconds)
+    topic_side = interval_match(topic, exported, keys, ["partition", "offset"], "event_time", tolerance_seconds)
+    columns = ["source", "monitor_id", "car_id", "event_time", "speed", "matched"]
+    return union_all(
+        export_side.withColumn("source", F.lit("export")).select(*columns),
+        topic_side.withColumn("source", F.lit("topic")).select(*columns),
+    )

@@ -353,3 +353,19 @@ def test_connect_keeps_sides_apart(spark):
     right = spark.createDataFrame([("a",)], "word string")
     counts = count_by(connect(left, right), ["side", "word"], "n")
     assert sorted(map(tuple, counts.collect())) == [("left", "a", 2), ("right", "a", 1)]
+
+
+def test_interval_match_boundaries(spark):
+    from keyflow.operators.combine import interval_match
+
+    base = dt.datetime(2024, 3, 31, 23, 59, 58)
+    left = spark.createDataFrame(
+        [(1, "A", "M1", base), (2, "A", "M1", base + dt.timedelta(seconds=20)), (3, "B", "M1", base),
+         (4, "A", "M2", base)],
+        "id long, car_id string, monitor_id string, event_time timestamp_ntz")
+    right = spark.createDataFrame(
+        [("A", "M1", base + dt.timedelta(seconds=5)), ("A", "M1", base + dt.timedelta(seconds=25, microseconds=1)),
+         ("B", "M1", base - dt.timedelta(seconds=4, microseconds=999999)), ("A", "M3", base)],
+        "car_id string, monitor_id string, event_time timestamp_ntz")
+    out = interval_match(left, right, ["car_id", "monitor_id"], ["id"], "event_time", 5)
+    assert sorted((r.id, r.matched) for r in out.collect()) == [(1, True), (2, False), (3, True), (4, False)]
