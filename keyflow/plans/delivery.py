@@ -14,7 +14,7 @@ from keyflow.plans.traffic import TOPIC, dedup_passages, monitor_minute_cells_of
 from keyflow.plans.words import lines, word_totals_of
 from keyflow.session import work_dir
 from keyflow.sinks.store import file_store, read_store, write_cells, write_hash_fields, write_through
-from keyflow.sinks.tables import merge_totals, upsert_table, write_version
+from keyflow.sinks.tables import latest_version, merge_totals, upsert_table, write_version
 from keyflow.sources.tables import read_table
 
 EXISTING_COUNTS = "word_totals"
@@ -31,8 +31,9 @@ def word_count_upsert(spark: SparkSession, root: str, table_path: str | None = N
     """
     existing = read_table(spark, root, EXISTING_COUNTS).select("word", "count")
     merged = merge_totals(existing, word_totals_of(lines(spark, root)), "word", "count")
-    path = write_version(merged, table_path or work_dir(spark, "word_counts"), 1)
-    return spark.read.parquet(path)
+    target = table_path or work_dir(spark, "word_counts")
+    _, version = latest_version(spark, target)
+    return spark.read.parquet(write_version(merged, target, version + 1))
 
 
 def word_count_hash(spark: SparkSession, root: str, store_dir: str | None = None, factory=None) -> DataFrame:

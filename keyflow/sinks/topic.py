@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.streaming.runner import attempt_path, one_attempt_per_batch
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -47,11 +49,11 @@ def publish_batch(records: DataFrame, target: TopicTarget, batch_id: int) -> Non
         writer.option("topic", target.topic).save()
         return
     stamped = records.withColumn("topic", F.lit(target.topic))
-    stamped.write.mode("overwrite").parquet(f"{target.path.rstrip('/')}/batch_id={batch_id}")
+    stamped.write.mode("errorifexists").parquet(attempt_path(target.path, batch_id))
 
 
 def latest_values(spark: SparkSession, target: FolderTopic) -> DataFrame:
     """The latest published value per key of a folder topic, decoded as text."""
-    rows = spark.read.parquet(target.path).where(F.col("topic") == target.topic)
+    rows = one_attempt_per_batch(spark.read.parquet(target.path)).where(F.col("topic") == target.topic)
     latest = rows.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
     return latest.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

@@ -5,11 +5,13 @@ sees new names. This job instead polls: a rate source serves as the clock, and
 on every tick ``foreachBatch`` lists the file's modification time (a metadata
 read). When it is newer than the last snapshot, the whole file is read as a
 batch and the snapshot built from it is written under
-``reloaded_at=<epoch ms>``. Readers take the newest complete version.
+``snapshot-<epoch ms>-<attempt>``. Readers take the newest complete version;
+nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +35,8 @@ def file_version(spark: SparkSession, path: str) -> int:
     return newest
 
 
-def snapshot_versions(spark: SparkSession, out_dir: str) -> list[int]:
-    """Versions written so far (each with a ``_SUCCESS`` marker), oldest first."""
+def _complete_snapshots(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
+    """``(version, path)`` of snapshots written completely (with a ``_SUCCESS`` marker), oldest first."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,11 +45,16 @@ def snapshot_versions(spark: SparkSession, out_dir: str) -> list[int]:
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("reloaded_at=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
+        if name.startswith("snapshot-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(name.split("-")[1]), status.getPath().toString()))
     return sorted(found)
 
 
+def snapshot_versions(spark: SparkSession, out_dir: str) -> list[int]:
+    """Versions written so far, oldest first."""
+    return sorted({version for version, _ in _complete_snapshots(spark, out_dir)})
+
+
 def reload_on_change(
     spark: SparkSession,
     source: str,
@@ -69,7 +76,8 @@ def reload_on_change(
         known = snapshot_versions(spark, out_dir)
         if version and (not known or version > known[-1]):
             lines = spark.read.option("lineSep", "\n").text(source)
-            build(lines).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/reloaded_at={version}")
+            target = f"{out_dir.rstrip('/')}/snapshot-{version}-{uuid.uuid4().hex[:12]}"
+            build(lines).write.mode("errorifexists").parquet(target)
 
     clock = (
         spark.readStream.format("rate")
@@ -95,7 +103,7 @@ def reload_on_change(
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete snapshot."""
-    versions = snapshot_versions(spark, out_dir)
-    if not versions:
+    snapshots = _complete_snapshots(spark, out_dir)
+    if not snapshots:
         raise FileNotFoundError(f"no snapshot under {out_dir}")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/reloaded_at={versions[-1]}")
+    return spark.read.parquet(snapshots[-1][1])

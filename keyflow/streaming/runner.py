@@ -1,14 +1,17 @@
 """Running stream queries to the end of their input and reading back what they delivered.
 
 Every stream job delivers through ``foreachBatch`` into a folder with one
-sub-folder per micro-batch (``batch_id=N``), overwritten when a batch is
-replayed after a failure; a replay therefore rewrites the same rows instead of
-adding to them. The latest delivered row per key is the job's current result.
+sub-folder per micro-batch and write attempt (``batch_id=N/attempt=...``).
+Nothing is overwritten: a batch replayed after a failure is written again as a
+new attempt with the same rows, and readers take exactly one complete attempt
+per batch, so a replay never adds rows. The latest delivered row per key is the
+job's current result.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +21,26 @@ from pyspark.sql.streaming import StreamingQuery
 DEFAULT_TIMEOUT_SECONDS = 900
 
 
+def attempt_path(path: str, batch_id: int) -> str:
+    """A new folder for one write attempt of one micro-batch."""
+    return f"{path.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+
+
 def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each micro-batch to ``path/batch_id=<id>``."""
+    """``foreachBatch`` function writing each micro-batch as a new attempt under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(attempt_path(path, batch_id))
 
     return write
 
 
+def one_attempt_per_batch(rows: DataFrame) -> DataFrame:
+    """Rows of one committed attempt per ``batch_id`` (replays of a batch hold the same rows)."""
+    chosen = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, on=["batch_id", "attempt"], how="left_semi").drop("attempt")
+
+
 def await_end(query: StreamingQuery, timeout: float = DEFAULT_TIMEOUT_SECONDS) -> None:
     """Wait for an ``availableNow`` query to finish; stop it and fail on timeout or error."""
     finished = query.awaitTermination(timeout)
@@ -104,8 +118,8 @@ def run_until_idle(
 
 
 def delivered(spark: SparkSession, path: str) -> DataFrame:
-    """Everything delivered into a batch folder, with its ``batch_id``."""
-    return spark.read.parquet(path)
+    """Everything delivered into a batch folder, once per batch, with its ``batch_id``."""
+    return one_attempt_per_batch(spark.read.parquet(path))
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
