@@ -20,7 +20,7 @@ from keyflow.plans.words import FEED as TEXT_FEED
 from keyflow.session import work_dir
 from keyflow.sinks.topic import FolderTopic, TopicTarget, latest_values, publish_batch, topic_records
 from keyflow.sources.tables import stream_table
-from keyflow.sources.topic import decode_records, distinct_records
+from keyflow.sources.topic import decode_records, distinct_records, distinct_records_within
 from keyflow.streaming.runner import (
     await_end,
     batch_folder_writer,
@@ -35,10 +35,19 @@ def _paths(spark: SparkSession, name: str, checkpoint: str | None, output: str |
     return checkpoint or f"{base}/checkpoint", output or f"{base}/output"
 
 
-def stream_passages(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Valid passages of the topic as a stream; seen broker positions are kept in state."""
-    records = stream_table(spark, root, TOPIC, max_files_per_trigger)
-    return distinct_records(valid(parse_passages(records)))
+def stream_passages(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, dedup_horizon: str | None = None
+) -> DataFrame:
+    """Valid passages of the topic as a stream, one per broker position.
+
+    Seen positions are kept in state: all of them by default, or only those
+    within ``dedup_horizon`` of the newest publish time (see
+    :func:`keyflow.sources.topic.distinct_records_within`).
+    """
+    good = valid(parse_passages(stream_table(spark, root, TOPIC, max_files_per_trigger)))
+    if dedup_horizon:
+        return distinct_records_within(good, "arrival", dedup_horizon)
+    return distinct_records(good)
 
 
 def passage_topic_decode_stream(
@@ -52,20 +61,30 @@ def passage_topic_decode_stream(
 
 
 def monitor_flow_stream(
-    spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Running passages per monitor, delivered as updated totals each trigger."""
     checkpoint, output = _paths(spark, "monitor_flow_stream", checkpoint, output)
-    run_until_caught_up(monitor_flow_of(stream_passages(spark, root)), batch_folder_writer(output), checkpoint)
+    counts = monitor_flow_of(stream_passages(spark, root, dedup_horizon=dedup_horizon))
+    run_until_caught_up(counts, batch_folder_writer(output), checkpoint)
     return latest_per_key(spark, output, ["monitor_id"], ["passages"])
 
 
 def minute_flow_stream(
-    spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Passages per event-time minute as a stream; late passages update their old minute."""
     checkpoint, output = _paths(spark, "minute_flow_stream", checkpoint, output)
-    run_until_caught_up(minute_flow_of(stream_passages(spark, root)), batch_folder_writer(output), checkpoint)
+    counts = minute_flow_of(stream_passages(spark, root, dedup_horizon=dedup_horizon))
+    run_until_caught_up(counts, batch_folder_writer(output), checkpoint)
     return latest_per_key(spark, output, ["minute"], ["passages"])
 
 
