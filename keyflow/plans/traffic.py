@@ -235,9 +235,19 @@ def vehicle_routes_windowed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_route_updates(spark: SparkSession, root: str) -> DataFrame:
-    """After each passage (in arrival order), the vehicle's route so far sorted by event time."""
+    """After each passage (in arrival order), the vehicle's route so far sorted by event time.
+
+    Prefixes are built per vehicle and arrival hour, each hour starting from the
+    vehicle's earlier passages as one sorted run.
+    """
     updates = route_prefixes(
-        good_route_points(spark, root), ["car_id"], ARRIVAL, EVENT_ORDER, "monitor_id", collapse_copies=True
+        good_route_points(spark, root),
+        ["car_id"],
+        ARRIVAL,
+        EVENT_ORDER,
+        "monitor_id",
+        collapse_copies=True,
+        segment=hourly("arrival"),
     )
     return updates.select("partition", "offset", "car_id", "route")
 

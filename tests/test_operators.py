@@ -369,3 +369,18 @@ def test_interval_match_boundaries(spark):
         "car_id string, monitor_id string, event_time timestamp_ntz")
     out = interval_match(left, right, ["car_id", "monitor_id"], ["id"], "event_time", 5)
     assert sorted((r.id, r.matched) for r in out.collect()) == [(1, True), (2, False), (3, True), (4, False)]
+
+
+def test_segmented_route_prefixes_match_plain(spark):
+    rows = []
+    for i in range(120):
+        # Made-up passages: late events (event time before arrival order) and copies included.
+        rows.append((f"c{i % 3}", f"M{(i * 5) % 7}", at(1000 * ((i * 7) % 40)), at(600 * i), i % 2, i))
+    rows.append(rows[10])
+    df = passages(spark, rows)
+    arrival = ["arrival", "partition", "offset"]
+    plain = route_prefixes(df, ["car_id"], arrival, ORDER, "monitor_id", collapse_copies=True)
+    split = route_prefixes(df, ["car_id"], arrival, ORDER, "monitor_id", collapse_copies=True, segment=hourly("arrival"))
+    pick = ["offset", "car_id", "route"]
+    assert sorted(map(tuple, plain.select(*pick).collect())) == sorted(map(tuple, split.select(*pick).collect()))
+    assert split.count() == 120
