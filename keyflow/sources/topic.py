@@ -43,12 +43,17 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """One row per broker position: copies with equal ``(partition, offset)`` collapse.
 
     Copies of a position are whole-row copies, so any one of them may stay.
-    With ``columns``, only those columns are kept and rows are grouped on all of
-    them (a hash aggregate on keys only, cheaper than keeping the first value
-    of every other column). On a stream the seen positions are kept in state.
+    In batch, rows are grouped on all their columns (or on ``partition``,
+    ``offset`` and ``columns`` only), a hash aggregate on keys only, cheaper
+    than keeping the first value of every other column. On a stream the seen
+    positions are kept in state.
     """
     if columns is None:
-        return df.dropDuplicates(["partition", "offset"])
+        if df.isStreaming:
+            return df.dropDuplicates(["partition", "offset"])
+        # Copies are whole-row copies, so grouping on every column (a hash
+        # aggregate on keys only) keeps one of each.
+        return df.distinct()
     keep = ["partition", "offset", *[c for c in columns if c not in ("partition", "offset")]]
     return df.select(*keep).distinct()
 
