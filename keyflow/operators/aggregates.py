@@ -54,7 +54,9 @@ def distinct_count_estimate(
     exactly; that recount shuffles at most about ``exact_below`` distinct
     items per small key.
     """
-    sketch = df.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias("_est"))
+    # One row per key, used twice below: saved once to the checkpoint folder
+    # so that the items are not scanned and sketched a second time.
+    sketch = df.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias("_est")).checkpoint(eager=True)
     small = sketch.where(F.col("_est") < exact_below).select(key)
     exact = df.join(small, on=key, how="left_semi").groupBy(key).agg(F.count_distinct(item).alias("_exact"))
     return sketch.join(exact, on=key, how="left").select(
