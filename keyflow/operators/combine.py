@@ -163,3 +163,51 @@ def interval_match(
     hits = lhs.join(rhs, on=[*keys, "_bucket"]).where(close).select(*left_id).distinct()
     flagged = hits.withColumn(out, F.lit(True))
     return left.join(flagged, on=list(left_id), how="left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
+
+
+def match_across_sources(
+    df: DataFrame,
+    source: str,
+    keys: Sequence[str],
+    time: str,
+    tolerance_seconds: int,
+    out: str = "matched",
+) -> DataFrame:
+    """Flag every row that has a row of another ``source`` with equal ``keys`` within the tolerance.
+
+    One shuffle and no join: each row goes to its own time bucket (one
+    tolerance wide) as a probe and to that bucket and both neighbours as an
+    offer; rows are grouped by ``keys`` and bucket, and each probe is checked
+    against the offers of its group. A group holds only rows of one key within
+    three tolerances, so groups stay small however large a key is overall.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    bucket = F.floor(F.timestamp_diff("SECOND", epoch, F.col(time)) / F.lit(tolerance_seconds))
+    columns = df.columns
+    row = F.struct(*[F.col(c) for c in columns])
+    placed = df.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        row.alias("_row"),
+        F.inline(
+            F.array(
+                F.struct((bucket - 1).alias("_bucket"), F.lit(False).alias("_probe")),
+                F.struct(bucket.alias("_bucket"), F.lit(True).alias("_probe")),
+                F.struct((bucket + 1).alias("_bucket"), F.lit(False).alias("_probe")),
+            )
+        ),
+    )
+    grouped = placed.groupBy(*[f"_k_{k}" for k in keys], "_bucket").agg(
+        F.collect_list(F.struct(F.col("_probe"), F.col("_row"))).alias("_items")
+    )
+    micros = tolerance_seconds * 1_000_000
+
+    def verdict(p: Column) -> Column:
+        near = F.exists(
+            F.col("_items"),
+            lambda o: (o["_row"][source] != p["_row"][source])
+            & (F.abs(F.timestamp_diff("MICROSECOND", o["_row"][time], p["_row"][time])) <= F.lit(micros)),
+        )
+        return F.struct(*[p["_row"][c].alias(c) for c in columns], near.alias(out))
+
+    probes = F.filter(F.col("_items"), lambda i: i["_probe"])
+    return grouped.select(F.inline(F.transform(probes, verdict)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.combine import interval_match, union_all
+from keyflow.operators.combine import match_across_sources, union_all
 from keyflow.operators.records import OK, convert_export_lines, export_files, parse_passage_lines, valid
 from keyflow.operators.sharding import shard_balanced as deal
 from keyflow.operators.sharding import shard_random as scatter
@@ -83,13 +83,9 @@ def passage_source_reconcile(spark: SparkSession, root: str, tolerance_seconds:
     the same monitor within ``tolerance_seconds`` of its event time. The
     unmatched rows are the gaps between the camera export and the topic.
     """
-    exported = parse_passage_lines(passage_export_etl(spark, root).select("line_id", "out_line"), keep=["line_id"])
-    topic = passages(spark, root, ["monitor_id", "car_id", "event_time", "speed"])
-    keys = ["car_id", "monitor_id"]
-    export_side = interval_match(exported, topic, keys, ["line_id"], "event_time", tolerance_seconds)
-    topic_side = interval_match(topic, exported, keys, ["partition", "offset"], "event_time", tolerance_seconds)
-    columns = ["source", "monitor_id", "car_id", "event_time", "speed", "matched"]
-    return union_all(
-        export_side.withColumn("source", F.lit("export")).select(*columns),
-        topic_side.withColumn("source", F.lit("topic")).select(*columns),
+    exported = parse_passage_lines(passage_export_etl(spark, root)).withColumn("source", F.lit("export"))
+    topic = passages(spark, root, ["monitor_id", "car_id", "event_time", "speed"]).select(
+        F.lit("topic").alias("source"), "monitor_id", "car_id", "event_time", "speed"
     )
+    both = union_all(exported.select("source", "monitor_id", "car_id", "event_time", "speed"), topic)
+    return match_across_sources(both, "source", ["car_id", "monitor_id"], "event_time", tolerance_seconds)

@@ -384,3 +384,26 @@ def test_segmented_route_prefixes_match_plain(spark):
     pick = ["offset", "car_id", "route"]
     assert sorted(map(tuple, plain.select(*pick).collect())) == sorted(map(tuple, split.select(*pick).collect()))
     assert split.count() == 120
+
+
+def test_match_across_sources_boundaries(spark):
+    from keyflow.operators.combine import match_across_sources
+
+    base = dt.datetime(2024, 3, 31, 23, 59, 58)
+    rows = [("export", "A", "M1", base), ("export", "A", "M1", base + dt.timedelta(seconds=20)),
+            ("export", "B", "M1", base), ("export", "A", "M2", base),
+            ("topic", "A", "M1", base + dt.timedelta(seconds=5)),
+            ("topic", "A", "M1", base + dt.timedelta(seconds=25, microseconds=1)),
+            ("topic", "B", "M1", base - dt.timedelta(seconds=4, microseconds=999999)),
+            ("topic", "A", "M3", base), ("export", "A", "M3", base + dt.timedelta(seconds=1))]
+    df = spark.createDataFrame(rows, "source string, car_id string, monitor_id string, event_time timestamp_ntz")
+    out = match_across_sources(df, "source", ["car_id", "monitor_id"], "event_time", 5)
+    got = sorted((r.source, r.car_id, r.monitor_id, r.event_time, r.matched) for r in out.collect())
+    expected = sorted([
+        ("export", "A", "M1", base, True), ("export", "A", "M1", base + dt.timedelta(seconds=20), False),
+        ("export", "B", "M1", base, True), ("export", "A", "M2", base, False),
+        ("topic", "A", "M1", base + dt.timedelta(seconds=5), True),
+        ("topic", "A", "M1", base + dt.timedelta(seconds=25, microseconds=1), False),
+        ("topic", "B", "M1", base - dt.timedelta(seconds=4, microseconds=999999), True),
+        ("topic", "A", "M3", base, True), ("export", "A", "M3", base + dt.timedelta(seconds=1), True)])
+    assert got == expected
