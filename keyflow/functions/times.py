@@ -58,3 +58,9 @@ def hours_since_epoch(col: Column | str) -> Column:
     """Whole hours since 1970-01-01 00:00:00: a cheap, order-preserving hour bucket."""
     c = F.col(col) if isinstance(col, str) else col
     return F.timestamp_diff("HOUR", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c)
+
+
+def days_since_epoch(col: Column | str) -> Column:
+    """Whole days since 1970-01-01: an order-preserving day bucket."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_diff("DAY", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c)

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.times import hours_since_epoch
+from keyflow.functions.times import days_since_epoch, hours_since_epoch
 
 _SEG = "_segment"
 
@@ -32,6 +32,11 @@ def hourly(column: str) -> Column:
     return hours_since_epoch(column)
 
 
+def daily(column: str) -> Column:
+    """A coarser segment: whole days since the epoch of a timestamp column."""
+    return days_since_epoch(column)
+
+
 def _ordering(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 

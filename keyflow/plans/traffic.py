@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import strip_chars
 from keyflow.functions.times import truncate_ntz
 from keyflow.operators.aggregates import count_by, distinct_count_estimate, top_k
-from keyflow.operators.ordered import hourly
+from keyflow.operators.ordered import daily, hourly
 from keyflow.operators.records import good_passages, parse_passages, rejects, valid_passages
 from keyflow.operators.routes import full_routes, route_prefixes, segment_routes, transitions
 from keyflow.sources.tables import read_table
@@ -237,8 +237,9 @@ def vehicle_routes_windowed(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_route_updates(spark: SparkSession, root: str) -> DataFrame:
     """After each passage (in arrival order), the vehicle's route so far sorted by event time.
 
-    Prefixes are built per vehicle and arrival hour, each hour starting from the
-    vehicle's earlier passages as one sorted run.
+    Prefixes are built per vehicle and arrival day, each day starting from the
+    vehicle's earlier passages as one sorted run (days rather than hours: every
+    segment repeats the carry, so fewer, larger segments cost less).
     """
     updates = route_prefixes(
         good_route_points(spark, root),
@@ -247,7 +248,7 @@ def vehicle_route_updates(spark: SparkSession, root: str) -> DataFrame:
         EVENT_ORDER,
         "monitor_id",
         collapse_copies=True,
-        segment=hourly("arrival"),
+        segment=daily("arrival"),
     )
     return updates.select("partition", "offset", "car_id", "route")
 
