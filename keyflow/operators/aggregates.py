@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.session import checkpoint_root
+
 
 def count_by(df: DataFrame, keys: Sequence[str | Column], out: str = "count") -> DataFrame:
     """Rows per key."""
@@ -56,6 +58,7 @@ def distinct_count_estimate(
     """
     # One row per key, used twice below: saved once to the checkpoint folder
     # so that the items are not scanned and sketched a second time.
+    checkpoint_root(df.sparkSession)
     sketch = df.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias("_est")).checkpoint(eager=True)
     small = sketch.where(F.col("_est") < exact_below).select(key)
     exact = df.join(small, on=key, how="left_semi").groupBy(key).agg(F.count_distinct(item).alias("_exact"))
