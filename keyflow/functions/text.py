@@ -4,8 +4,7 @@ Feeds are split the way a JVM ``String.split(regex)`` splits them: a leading
 separator gives a leading empty token, trailing empty pieces are dropped, a
 line made only of separators gives no token at all and an empty line gives one
 empty token. Spark's ``split`` keeps trailing empty pieces, so trailing
-separators are stripped first (anchored with ``\\z`` so a final line break is not
-special).
+separators are stripped first.
 """
 
 from __future__ import annotations
@@ -23,14 +22,15 @@ def strip_chars(col: Column | str, chars: str) -> Column:
     return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(chars))
 
 
-def split_like_java(col: Column | str, separator_regex: str) -> Column:
+def split_like_java(col: Column | str, separator_regex: str, separators: str) -> Column:
     """Split a string column the way ``String.split(separator_regex)`` does.
 
-    ``separator_regex`` must match whole separators (``" "`` or ``"[ \\t]+"``).
+    ``separator_regex`` matches one separator (``" "`` or ``"[ \\t]+"``) and
+    ``separators`` holds the characters that separators are made of.
     Returns ``array<string>``; null stays null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(c, f"(?:{separator_regex})+\\z", "")
+    stripped = F.rtrim(c, F.lit(separators))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -44,7 +44,7 @@ def tokens_on_whitespace(col: Column | str) -> Column:
     No-break and ideographic spaces are ordinary characters. Case, punctuation
     and Unicode form are kept.
     """
-    return split_like_java(col, _WHITESPACE_RUN)
+    return split_like_java(col, _WHITESPACE_RUN, JAVA_WHITESPACE)
 
 
 def tokens_on_space(col: Column | str) -> Column:
@@ -52,7 +52,7 @@ def tokens_on_space(col: Column | str) -> Column:
 
     Two spaces give an empty token between them; TAB and CR stay inside tokens.
     """
-    return split_like_java(col, " ")
+    return split_like_java(col, " ", " ")
 
 
 def is_integer_text(col: Column | str, *, allow_plus: bool = False, bits: int = 64) -> Column:
@@ -64,4 +64,4 @@ def is_integer_text(col: Column | str, *, allow_plus: bool = False, bits: int =
     c = F.col(col) if isinstance(col, str) else col
     sign = "[+-]?" if allow_plus else "-?"
     target = "bigint" if bits == 64 else "int"
-    return F.coalesce(c.rlike(f"^{sign}[0-9]+$") & c.try_cast(target).isNotNull(), F.lit(False))
+    return F.coalesce(c.rlike(f"\\A{sign}[0-9]+\\z") & c.try_cast(target).isNotNull(), F.lit(False))

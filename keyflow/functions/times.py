@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss with two-digit fields; hours 00-23, minutes and seconds 00-59.
-_DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+_DATETIME_PATTERN = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def parse_datetime_text(col: Column | str) -> Column:
@@ -41,6 +41,12 @@ def epoch_millis_utc(col: Column | str) -> Column:
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
+def minute_text(col: Column | str) -> Column:
+    """A ``timestamp_ntz`` as ``yyyy-MM-dd HH:mm``; its own text is cut, as formatting would go through the session zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 1, 16)
+
+
 def truncate_ntz(col: Column | str, unit: str) -> Column:
     """Truncate a ``timestamp_ntz`` to the ``'hour'`` or ``'minute'``, staying NTZ.
 

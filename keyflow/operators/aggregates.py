@@ -11,8 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.session import checkpoint_root
-
 
 def count_by(df: DataFrame, keys: Sequence[str | Column], out: str = "count") -> DataFrame:
     """Rows per key."""
@@ -45,23 +43,11 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") ->
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def distinct_count_estimate(
-    df: DataFrame, key: str, item: str, rsd: float = 0.01, exact_below: int = 200, out: str = "estimate"
-) -> DataFrame:
-    """Distinct ``item`` per ``key``: a HyperLogLog++ estimate, made exact for small keys.
+def distinct_count_estimate(df: DataFrame, key: str, item: str, precision: int = 14, out: str = "estimate") -> DataFrame:
+    """Distinct ``item`` per ``key`` from one HyperLogLog sketch each, with ``2**precision`` registers.
 
-    Every key gets a fixed-size sketch, merged across tasks without shuffling
-    the items. Sketches are least reliable for small sets (two items can share
-    a register), so keys estimated below ``exact_below`` are recounted
-    exactly; that recount shuffles at most about ``exact_below`` distinct
-    items per small key.
+    Sketches merge across tasks without shuffling the items. Small sets are
+    kept as lists of hashes, so their counts are practically exact.
     """
-    # One row per key, used twice below: saved once to the checkpoint folder
-    # so that the items are not scanned and sketched a second time.
-    checkpoint_root(df.sparkSession)
-    sketch = df.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias("_est")).checkpoint(eager=True)
-    small = sketch.where(F.col("_est") < exact_below).select(key)
-    exact = df.join(small, on=key, how="left_semi").groupBy(key).agg(F.count_distinct(item).alias("_exact"))
-    return sketch.join(exact, on=key, how="left").select(
-        key, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(item, precision)).cast("double")
+    return df.groupBy(key).agg(estimate.alias(out))

@@ -128,11 +128,6 @@ def lookup_current(
     )
 
 
-def tag(df: DataFrame, column: str, value: str | Column) -> DataFrame:
-    """Add a constant column."""
-    return df.withColumn(column, value if isinstance(value, Column) else F.lit(value))
-
-
 def interval_match(
     left: DataFrame,
     right: DataFrame,

@@ -256,16 +256,6 @@ def parse_click_records(records: DataFrame) -> DataFrame:
     return keep_rows(staged, click, ["url", "referer"])
 
 
-def map_project(df: DataFrame, **columns: Column) -> DataFrame:
-    """One row in, one row out: add or replace the named columns."""
-    return df.withColumns(columns)
-
-
-def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
-    """Keep rows that satisfy ``condition``; the predicate reaches the scan when it can."""
-    return df.where(condition)
-
-
 def drop_containing(df: DataFrame, column: str, needle: str) -> DataFrame:
     """Drop rows whose ``column`` contains ``needle``, compared by exact code points."""
     return df.where(~F.col(column).contains(needle))

@@ -26,13 +26,14 @@ CELL_TABLE = "car_flow"
 def word_count_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """The word-count table after merging this input's word totals into it.
 
-    The merged table is written as a new version of a folder table; merging the
-    same input again yields the same table.
+    The merged table is written as a new version of a folder table. The first
+    version starts from the input's stored counts, each later one from the
+    version before; merging the same input again yields the same table.
     """
-    existing = read_table(spark, root, EXISTING_COUNTS).select("word", "count")
-    merged = merge_totals(existing, word_totals_of(lines(spark, root)), "word", "count")
     target = table_path or work_dir(spark, "word_counts")
-    _, version = latest_version(spark, target)
+    current, version = latest_version(spark, target)
+    existing = read_table(spark, root, EXISTING_COUNTS) if current is None else current
+    merged = merge_totals(existing.select("word", "count"), word_totals_of(lines(spark, root)), "word", "count")
     return spark.read.parquet(write_version(merged, target, version + 1))
 
 
@@ -80,4 +81,4 @@ PASSAGE_KEY = ["monitor_id", "car_id", "event_time", "speed"]
 def upsert_distinct_passages(spark: SparkSession, root: str, table_path: str) -> DataFrame:
     """Distinct passages upserted into a table keyed by their four fields; replays change nothing."""
     distinct = dedup_passages(passages(spark, root, ["arrival", *PASSAGE_KEY]))
-    return upsert_table(spark, distinct, table_path, PASSAGE_KEY)
+    return upsert_table(spark, distinct, table_path, PASSAGE_KEY, "first_arrival")

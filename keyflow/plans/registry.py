@@ -64,9 +64,9 @@ def snapshot_of_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def acknowledgements(updates: DataFrame) -> DataFrame:
-    """One acknowledgement line per registry update, for callers that want them."""
-    return updates.select("line_id", F.concat(F.col("car_id"), F.lit(" "), F.col("name"), F.lit(ACK_SUFFIX)).alias("ack"))
+def acknowledgements(registry: DataFrame) -> DataFrame:
+    """One acknowledgement per line of the registry file: the whole line and a suffix."""
+    return registry.select("line_id", F.concat("line", F.lit(ACK_SUFFIX)).alias("ack"))
 
 
 def owner_lookup_asof(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import strip_chars
-from keyflow.functions.times import truncate_ntz
+from keyflow.functions.times import minute_text, truncate_ntz
 from keyflow.operators.aggregates import count_by, distinct_count_estimate, top_k
 from keyflow.operators.ordered import daily, hourly
 from keyflow.operators.records import good_passages, parse_passages, rejects, valid_passages
@@ -99,7 +99,7 @@ def monitor_flow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minute_flow_of(valid: DataFrame) -> DataFrame:
-    return count_by(valid, [F.date_format("event_time", "yyyy-MM-dd HH:mm").alias("minute")], "passages")
+    return count_by(valid, [minute_text("event_time").alias("minute")], "passages")
 
 
 def minute_flow(spark: SparkSession, root: str) -> DataFrame:
@@ -122,18 +122,14 @@ def top_monitors_by_flow(spark: SparkSession, root: str, k: int = 10) -> DataFra
     return ranked.select("rank", "monitor_id", "passages")
 
 
-def approx_distinct_cars_per_monitor(
-    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Estimated distinct plates per monitor (HyperLogLog++, relative standard deviation ``rsd``).
+def approx_distinct_cars_per_monitor(spark: SparkSession, root: str, precision: int = 14) -> DataFrame:
+    """Estimated distinct plates per monitor, from HyperLogLog sketches of ``2**precision`` registers.
 
-    Busy monitors are estimated from fixed-size sketches merged across tasks;
-    monitors estimated below ``exact_below`` plates are counted exactly.
     Copies of a record cannot raise a distinct count, so broker copies need no
     de-duplication here.
     """
     valid = good_passages(read_table(spark, root, TOPIC)).select("monitor_id", "car_id")
-    return distinct_count_estimate(valid, "monitor_id", "car_id", rsd, exact_below, out="cars")
+    return distinct_count_estimate(valid, "monitor_id", "car_id", precision, out="cars")
 
 
 def approx_speed_quantiles_per_monitor(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -159,10 +155,12 @@ def monitor_minute_cells_of(records: DataFrame) -> DataFrame:
     """
     monitor = strip_chars(F.get(F.split(F.col("value").cast("string"), "\t", -1), 0), " ")
     per_minute = count_by(
-        distinct_records(records)
-        .where(F.col("value").isNotNull())
-        .select(monitor.alias("row_key"), F.date_format("timestamp", "yyyyMMddHHmm").alias("qualifier"))
-        .where(F.col("row_key") != ""),
+        distinct_records(
+            records.where(F.col("value").isNotNull()).select(
+                "partition", "offset", monitor.alias("row_key"), F.translate(minute_text("timestamp"), "- :", "").alias("qualifier")
+            ),
+            ["row_key", "qualifier"],
+        ).where(F.col("row_key") != ""),
         ["row_key", "qualifier"],
         "_n",
     )
@@ -175,11 +173,6 @@ def monitor_minute_cells_of(records: DataFrame) -> DataFrame:
     )
 
 
-def monitor_minute_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Cells ``(row_key, family, qualifier, value)`` of cumulative counts per processing minute."""
-    return monitor_minute_cells_of(read_table(spark, root, TOPIC))
-
-
 # --- per-vehicle order ----------------------------------------------------------
 
 

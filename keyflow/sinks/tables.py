@@ -73,14 +73,15 @@ def jdbc_merge(
         connection.close()
 
 
-def merge_rows(existing: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The table after upserting ``rows`` into ``existing`` by ``keys``: new rows replace old ones.
+def merge_rows(existing: DataFrame, rows: DataFrame, keys: list[str], first_by: str) -> DataFrame:
+    """The table after adding ``rows`` by ``keys``: of several rows with a key, the one with the least ``first_by`` stays.
 
-    Both sides are shuffled by key once; merging the same rows again gives the
-    same table.
+    Rows with a key that the table has from no later than theirs change nothing, so replays are harmless.
     """
-    kept = existing.join(rows.select(*keys).distinct(), on=keys, how="left_anti")
-    return kept.unionByName(rows)
+    known = existing.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
+    whole = F.struct(*existing.columns)
+    first = known.groupBy(*[F.col(k) for k in keys]).agg(F.min_by(whole, F.struct(first_by, "_new")).alias("_row"))
+    return first.select("_row.*")
 
 
 def latest_version(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int]:
@@ -102,12 +103,12 @@ def latest_version(spark: SparkSession, table_path: str) -> tuple[DataFrame | No
     return spark.read.parquet(f"{table_path.rstrip('/')}/version={newest}"), newest
 
 
-def upsert_table(spark: SparkSession, rows: DataFrame, table_path: str, keys: list[str]) -> DataFrame:
+def upsert_table(spark: SparkSession, rows: DataFrame, table_path: str, keys: list[str], first_by: str) -> DataFrame:
     """Upsert ``rows`` into the folder table at ``table_path`` as a new version; returns it.
 
     Readers of the previous version are not disturbed, and a failed write
     leaves no ``_SUCCESS`` marker, so that version is never read.
     """
     current, version = latest_version(spark, table_path)
-    merged = rows if current is None else merge_rows(current, rows, keys)
+    merged = rows if current is None else merge_rows(current, rows, keys, first_by)
     return spark.read.parquet(write_version(merged, table_path, version + 1))

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.streaming.runner import attempt_path, one_attempt_per_batch
+from keyflow.streaming.runner import attempt_path, read_batches
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,6 @@ def publish_batch(records: DataFrame, target: TopicTarget, batch_id: int) -> Non
 
 def latest_values(spark: SparkSession, target: FolderTopic) -> DataFrame:
     """The latest published value per key of a folder topic, decoded as text."""
-    rows = one_attempt_per_batch(spark.read.parquet(target.path)).where(F.col("topic") == target.topic)
+    rows = read_batches(spark, target.path).where(F.col("topic") == target.topic)
     latest = rows.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
     return latest.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

@@ -1,9 +1,8 @@
-"""Readers for tables, text folders, topics and integer ranges."""
+"""Readers for tables, text folders and topics."""
 
 from keyflow.sources.files import (
     finished_file,
     scan_text_folder,
-    sequence,
     stream_text_folder,
     visible_file,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "read_kafka",
     "read_table",
     "scan_text_folder",
-    "sequence",
     "stream_table",
     "stream_text_folder",
     "table_path",

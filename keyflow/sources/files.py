@@ -49,8 +49,3 @@ def stream_text_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _with_file_name(reader.text(path)).where(finished_file("file_name"))
-
-
-def sequence(spark: SparkSession, start: int, end: int, partitions: int | None = None) -> DataFrame:
-    """Integers ``start..end``, both ends included, as column ``x``, generated in parallel."""
-    return spark.range(start, end + 1, numPartitions=partitions).select(F.col("id").alias("x"))

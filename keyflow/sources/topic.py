@@ -58,23 +58,6 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.select(*keep).distinct()
 
 
-def distinct_records_within(df: DataFrame, time_column: str, horizon: str) -> DataFrame:
-    """Stream form of :func:`distinct_records` whose state is bounded by ``horizon``.
-
-    A position is remembered until the watermark on ``time_column`` (the
-    publish time; copies carry the same one) passes it by ``horizon``, then
-    forgotten. Records published more than ``horizon`` behind the newest one
-    seen are treated as too late and dropped, so ``horizon`` must exceed the
-    source's disorder.
-    """
-    marked = df.withColumn("_published", F.col(time_column).cast("timestamp"))
-    return (
-        marked.withWatermark("_published", horizon)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
-        .drop("_published")
-    )
-
-
 def decode_records(df: DataFrame) -> DataFrame:
     """Key and value as UTF-8 strings, unchanged; null stays null."""
     return df.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import tokens_on_space, tokens_on_whitespace
+from keyflow.functions.times import minute_text
 from keyflow.operators.records import parse_passages, valid
 from keyflow.plans.exports import EXPORT, finished_export_lines
 from keyflow.plans.traffic import EVENT_ORDER, TOPIC, minute_flow_of, monitor_flow_of
@@ -20,7 +21,7 @@ from keyflow.plans.words import FEED as TEXT_FEED
 from keyflow.session import work_dir
 from keyflow.sinks.topic import FolderTopic, TopicTarget, latest_values, publish_batch, topic_records
 from keyflow.sources.tables import stream_table
-from keyflow.sources.topic import decode_records, distinct_records, distinct_records_within
+from keyflow.sources.topic import decode_records, distinct_records
 from keyflow.streaming.runner import (
     await_end,
     batch_folder_writer,
@@ -35,27 +36,21 @@ def _paths(spark: SparkSession, name: str, checkpoint: str | None, output: str |
     return checkpoint or f"{base}/checkpoint", output or f"{base}/output"
 
 
-def stream_passages(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, dedup_horizon: str | None = None
-) -> DataFrame:
-    """Valid passages of the topic as a stream, one per broker position.
-
-    Seen positions are kept in state: all of them by default, or only those
-    within ``dedup_horizon`` of the newest publish time (see
-    :func:`keyflow.sources.topic.distinct_records_within`).
-    """
-    good = valid(parse_passages(stream_table(spark, root, TOPIC, max_files_per_trigger)))
-    if dedup_horizon:
-        return distinct_records_within(good, "arrival", dedup_horizon)
-    return distinct_records(good)
+def stream_passages(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid passages of the topic as a stream, one per broker position; all seen positions stay in state."""
+    return distinct_records(valid(parse_passages(stream_table(spark, root, TOPIC, max_files_per_trigger))))
 
 
 def passage_topic_decode_stream(
-    spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Each topic record once across restarts, decoded; returns everything delivered so far."""
     checkpoint, output = _paths(spark, "passage_topic_decode", checkpoint, output)
-    stream = decode_records(distinct_records(stream_table(spark, root, TOPIC)))
+    stream = decode_records(distinct_records(stream_table(spark, root, TOPIC, max_files_per_trigger)))
     run_until_caught_up(stream, batch_folder_writer(output), checkpoint, output_mode="append")
     return delivered(spark, output).drop("batch_id")
 
@@ -65,11 +60,11 @@ def monitor_flow_stream(
     root: str,
     checkpoint: str | None = None,
     output: str | None = None,
-    dedup_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running passages per monitor, delivered as updated totals each trigger."""
     checkpoint, output = _paths(spark, "monitor_flow_stream", checkpoint, output)
-    counts = monitor_flow_of(stream_passages(spark, root, dedup_horizon=dedup_horizon))
+    counts = monitor_flow_of(stream_passages(spark, root, max_files_per_trigger))
     run_until_caught_up(counts, batch_folder_writer(output), checkpoint)
     return latest_per_key(spark, output, ["monitor_id"], ["passages"])
 
@@ -79,17 +74,21 @@ def minute_flow_stream(
     root: str,
     checkpoint: str | None = None,
     output: str | None = None,
-    dedup_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Passages per event-time minute as a stream; late passages update their old minute."""
     checkpoint, output = _paths(spark, "minute_flow_stream", checkpoint, output)
-    counts = minute_flow_of(stream_passages(spark, root, dedup_horizon=dedup_horizon))
+    counts = minute_flow_of(stream_passages(spark, root, max_files_per_trigger))
     run_until_caught_up(counts, batch_folder_writer(output), checkpoint)
     return latest_per_key(spark, output, ["minute"], ["passages"])
 
 
 def vehicle_route_stream(
-    spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Every vehicle's event-time route kept in state; changed routes are delivered each trigger.
 
@@ -98,7 +97,7 @@ def vehicle_route_stream(
     """
     checkpoint, output = _paths(spark, "vehicle_route_stream", checkpoint, output)
     items = F.collect_list(F.struct(*[F.col(c) for c in [*EVENT_ORDER, "monitor_id"]]))
-    lists = stream_passages(spark, root).groupBy("car_id").agg(
+    lists = stream_passages(spark, root, max_files_per_trigger).groupBy("car_id").agg(
         items.alias("_items"), F.count(F.lit(1)).alias("points")
     )
 
@@ -113,11 +112,15 @@ def vehicle_route_stream(
 
 
 def resumable_word_count(
-    spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Single-space word count over the text stream that keeps its totals across restarts."""
     checkpoint, output = _paths(spark, "resumable_word_count", checkpoint, output)
-    words = stream_table(spark, root, TEXT_FEED).select(F.explode(tokens_on_space("line")).alias("word"))
+    words = stream_table(spark, root, TEXT_FEED, max_files_per_trigger).select(F.explode(tokens_on_space("line")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     run_until_caught_up(counts, batch_folder_writer(output), checkpoint)
     return latest_per_key(spark, output, ["word"], ["count"])
@@ -151,11 +154,15 @@ def word_count_topic(
 
 
 def export_line_stream(
-    spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Each line of each finished export file once, across restarts."""
     checkpoint, output = _paths(spark, "export_line_stream", checkpoint, output)
-    lines = finished_export_lines(stream_table(spark, root, EXPORT))
+    lines = finished_export_lines(stream_table(spark, root, EXPORT, max_files_per_trigger))
     run_until_caught_up(lines, batch_folder_writer(output), checkpoint, output_mode="append")
     return delivered(spark, output).select("line_id", "file_name", "line")
 
@@ -179,7 +186,7 @@ def rolling_passage_files(
     checkpoint, output = _paths(spark, "rolling_passage_files", checkpoint, output)
     records = distinct_records(stream_table(spark, root, TOPIC)).where(F.col("value").isNotNull())
     lines = records.select(
-        F.date_format("timestamp", "yyyy-MM-dd--HH").alias("bucket"),
+        F.replace(F.substring(minute_text("timestamp"), 1, 13), F.lit(" "), F.lit("--")).alias("bucket"),
         F.col("value").cast("string").alias("value"),
     )
     writer = (

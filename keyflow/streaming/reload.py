@@ -71,13 +71,17 @@ def reload_on_change(
     written so far.
     """
 
+    done = 0
+
     def tick(batch: DataFrame, batch_id: int) -> None:
+        nonlocal done
         version = file_version(spark, source)
         known = snapshot_versions(spark, out_dir)
         if version and (not known or version > known[-1]):
             lines = spark.read.option("lineSep", "\n").text(source)
             target = f"{out_dir.rstrip('/')}/snapshot-{version}-{uuid.uuid4().hex[:12]}"
             build(lines).write.mode("errorifexists").parquet(target)
+        done += 1
 
     clock = (
         spark.readStream.format("rate")
@@ -92,7 +96,7 @@ def reload_on_change(
         .start()
     )
     try:
-        while len(query.recentProgress) < ticks:
+        while done < ticks:
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))
             query.awaitTermination(0.2)

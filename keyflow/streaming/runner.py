@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_SECONDS = 900
-
-
 def attempt_path(path: str, batch_id: int) -> str:
     """A new folder for one write attempt of one micro-batch."""
     return f"{path.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
@@ -35,21 +32,24 @@ def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def one_attempt_per_batch(rows: DataFrame) -> DataFrame:
-    """Rows of one committed attempt per ``batch_id`` (replays of a batch hold the same rows)."""
-    chosen = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, on=["batch_id", "attempt"], how="left_semi").drop("attempt")
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of one complete attempt per ``batch_id`` (replays of a batch hold the same rows).
 
+    An attempt is complete once Spark has put its ``_SUCCESS`` marker there.
+    """
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    attempts = sorted(mark.getPath().getParent().toString() for mark in found or [])
+    chosen = {attempt.rpartition("/")[0]: attempt for attempt in attempts}
+    if not chosen:
+        raise FileNotFoundError(f"no complete batch under {path}")
+    return spark.read.option("basePath", path).parquet(*chosen.values()).drop("attempt")
 
-def await_end(query: StreamingQuery, timeout: float = DEFAULT_TIMEOUT_SECONDS) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it and fail on timeout or error."""
-    finished = query.awaitTermination(timeout)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream query {query.name or query.id} did not finish in {timeout} s")
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(str(error))
+
+def await_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, however long its backlog; fail if it failed."""
+    query.awaitTermination()
 
 
 def run_until_caught_up(
@@ -58,7 +58,6 @@ def run_until_caught_up(
     checkpoint: str,
     output_mode: str = "update",
     name: str | None = None,
-    timeout: float = DEFAULT_TIMEOUT_SECONDS,
 ) -> None:
     """Process everything available now, deliver each micro-batch, commit, and stop.
 
@@ -73,7 +72,7 @@ def run_until_caught_up(
     )
     if name:
         writer = writer.queryName(name)
-    await_end(writer.start(), timeout)
+    await_end(writer.start())
 
 
 def run_until_idle(
@@ -83,7 +82,6 @@ def run_until_idle(
     output_mode: str = "append",
     trigger_seconds: int = 1,
     idle_batches: int = 2,
-    timeout: float = DEFAULT_TIMEOUT_SECONDS,
 ) -> None:
     """Run on a processing-time trigger until ``idle_batches`` batches in a row read no input.
 
@@ -98,15 +96,12 @@ def run_until_idle(
         .trigger(processingTime=f"{trigger_seconds} seconds")
         .start()
     )
-    deadline = time.monotonic() + timeout
     seen: set[int] = set()
     idle = 0
     try:
         while idle < idle_batches:
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"stream query {query.id} did not go idle in {timeout} s")
             for progress in query.recentProgress:
                 if progress["batchId"] in seen:
                     continue
@@ -119,7 +114,7 @@ def run_until_idle(
 
 def delivered(spark: SparkSession, path: str) -> DataFrame:
     """Everything delivered into a batch folder, once per batch, with its ``batch_id``."""
-    return one_attempt_per_batch(spark.read.parquet(path))
+    return read_batches(spark, path)
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

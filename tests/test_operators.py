@@ -301,13 +301,6 @@ def test_dense_index_distinct_collapses_copies(spark):
     assert len(out) == 1500 and sorted(r.i for r in out) == list(range(1500))
 
 
-def test_sequence_source_includes_both_ends(spark):
-    from keyflow.sources.files import sequence
-
-    df = sequence(spark, 1, 10, partitions=3)
-    assert df.rdd.getNumPartitions() == 3 and sorted(r.x for r in df.collect()) == list(range(1, 11))
-
-
 def test_text_sink_writes_one_file_per_writer(spark, scratch):
     from keyflow.sinks.files import write_text
 

@@ -180,10 +180,3 @@ def test_keyed_stream_restart_equals_batch(spark, scratch, stream_name, batch_jo
     final = job(spark, root, **state)
     expected = batch_job(spark, data_root("sf0.01"))
     assert spark_rows(final, expected.columns) == spark_rows(expected, expected.columns)
-
-
-def test_bounded_dedup_state_resumes(spark, scratch):
-    _, final = run_in_two_goes(spark, scratch, "passage_records", jobs.monitor_flow_stream,
-                               output=os.path.join(scratch, "out"), dedup_horizon="30 days")
-    batch = traffic.monitor_flow(spark, data_root("sf0.01"))
-    assert spark_rows(final, ["monitor_id", "passages"]) == spark_rows(batch, ["monitor_id", "passages"])
