@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -67,7 +68,15 @@ def kept_in_worker(name: str, build: Callable[[], object]) -> object:
     return getattr(store, name)
 
 
-def text_slices(texts: pa.Array, size: int = 8_000_000) -> Iterator[list[str]]:
+def give_back_memory() -> None:
+    """Returns freed memory to the system; idle workers otherwise keep what their largest batch took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # part of the GNU C library only
+    if trim:
+        trim(0)
+
+
+def text_slices(texts: pa.Array, size: int = 4_000_000) -> Iterator[list[str]]:
     """An Arrow column's texts as Python strings, in runs of about ``size`` bytes; nulls are empty."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     block = np.cumsum(sizes, dtype=np.int64) // size

@@ -27,10 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.frames import distinct_parts, kept_in_worker, text_slices
+from keyflow.llm.frames import distinct_parts, give_back_memory, kept_in_worker, text_slices
 
 BLOCK_TOKENS = 1 << 22  # tokens packed together
-MAX_REMEMBERED = 700_000  # words remembered per worker process
+MAX_REMEMBERED = 600_000  # words remembered per worker process
 # Texts with these are encoded in whole: strings that may be special tokens,
 # and separators that Python and the vocabulary's pattern treat differently.
 UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
@@ -181,5 +181,6 @@ def pack_documents(
                     keys, ids, tokens = [], [], 0
         if keys:
             yield packed(keys, ids, sequence)[0]
+        give_back_memory()
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(run, PIECE_SCHEMA)

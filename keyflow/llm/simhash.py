@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components
-from keyflow.llm.frames import stored, text_slices
+from keyflow.llm.frames import give_back_memory, stored, text_slices
 
 # Lower-cases A-Z and turns every separator into a space.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -63,6 +63,7 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
             found = [fingerprint(t, shingle) for part in text_slices(batch.column(1)) for t in part]
             bits = pa.array(np.array(found, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), bits], ["doc_id", "fingerprint"])
+        give_back_memory()
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(run, "doc_id long, fingerprint long")
 
@@ -167,6 +168,7 @@ def near_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
                 rows = table.num_rows - cut
         if waiting:
             yield link(pa.Table.from_batches(waiting))
+        give_back_memory()
 
     visits = distinct.select("fingerprint").mapInArrow(visit, "cell long, bits long, home boolean")
     return visits.repartition("cell").sortWithinPartitions("cell").mapInArrow(meet, "a long, b long")

@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.llm.frames import distinct_parts, kept_in_worker, text_slices
+from keyflow.llm.frames import distinct_parts, give_back_memory, kept_in_worker, text_slices
 
 SPACE = "▁"  # how sentencepiece writes a space
 RUN = re.compile(f"{SPACE}{{2,}}|{SPACE}$")
 MORE, END = "\ufdd0", "\ufdd1"  # further spaces of a run, end of text: code points that no character has
 NO_PAIR = np.int64(2**62)
 LONG = 256  # pre-tokens with more symbols are merged one by one, in n log n steps
-MAX_REMEMBERED = 1_000_000  # pre-tokens remembered per worker process
+MAX_REMEMBERED = 600_000  # pre-tokens remembered per worker process
 
 
 class PieceCounter:
@@ -194,6 +194,7 @@ def count_tokens(docs: DataFrame, model: str, text: str = "text", limit: int = 4
             counts = [counter.count(part) for part in text_slices(batch.column("text_to_count"))]
             column = pa.array(np.concatenate(counts) if counts else [], pa.int64())
             yield from table.drop_columns(["text_to_count"]).append_column("n_tokens", column).to_batches()
+        give_back_memory()
 
     given = docs.select(*[F.col(f"`{c}`") for c in kept], length.alias("n_bytes"), F.col(text).alias("text_to_count"))
     schema = T.StructType([*schema.fields[:-1], T.StructField("n_bytes", T.LongType()), schema.fields[-1]])
