@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.frames import stored
 
-BLOCK = 2048  # rows compared at once, and queries
+BLOCK = 2048  # rows that meet in one task, and queries
+QUERIES_AT_ONCE = 32  # queries of a block compared at once; all rows of a block may tie
 
 
 def proper(vector: Column) -> Column:
@@ -137,16 +138,20 @@ def search(
         wants = np.zeros((len(q), cells), bool)
         lists = queries.column("wanted").combine_chunks()
         wants[np.repeat(np.arange(len(q)), np.diff(np.asarray(lists.offsets))), lists.flatten().to_numpy()] = True
-        score = np.where(wants[:, cell] & (q_id[:, None] != x_id), q @ x.T, -np.inf)
-        # Matrix products round equal vectors differently, so ties at the end are kept until scores are exact.
-        least = np.partition(score, -k, axis=1)[:, -k] - 1e-9 if score.shape[1] > k else np.full(len(q), -np.inf)
-        i, j = np.nonzero((score >= least[:, None]) & (score > -np.inf))
-        exact = (q[i] * x[j]).sum(1)
-        order = np.lexsort((x_id[j], -exact, i))
-        i, j, exact = i[order], j[order], exact[order]
-        place_in_query = np.arange(len(i)) - np.searchsorted(i, i)
-        best = place_in_query < k
-        return pa.table({"query_id": q_id[i[best]], "vec_id": x_id[j[best]], "score": exact[best]})
+        found = []
+        for at in range(0, len(q), QUERIES_AT_ONCE):
+            some, some_id = q[at : at + QUERIES_AT_ONCE], q_id[at : at + QUERIES_AT_ONCE]
+            allowed = wants[at : at + QUERIES_AT_ONCE, cell] & (some_id[:, None] != x_id)
+            score = np.where(allowed, some @ x.T, -np.inf)
+            # Matrix products round equal vectors differently, so ties at the end are kept until scores are exact.
+            least = np.partition(score, -k, axis=1)[:, -k] - 1e-9 if score.shape[1] > k else np.full(len(some), -np.inf)
+            i, j = np.nonzero((score >= least[:, None]) & (score > -np.inf))
+            exact = (some[i] * x[j]).sum(1)
+            order = np.lexsort((x_id[j], -exact, i))
+            i, j, exact = i[order], j[order], exact[order]
+            best = np.arange(len(i)) - np.searchsorted(i, i) < k
+            found.append((some_id[i[best]], x_id[j[best]], exact[best]))
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found)))))
 
     keys = ["grp", "part", "query_part"]
     wanting = placed.where("q").select("id", "v").mapInArrow(
