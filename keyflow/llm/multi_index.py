@@ -88,11 +88,13 @@ def search(
     total, width = found[0], found[1] or 2
     rows = rows.where(F.size("v") == width)
     fraction = min(1.0, sample_rows / max(total, 1))
-    picked = rows.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)) < fraction * (1 << 20)).select("v").toPandas()
+    picked = rows.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)) < fraction * (1 << 20)).select("id", "v").toPandas()
     half = width // 2
     sample = np.array(picked["v"].tolist() or [[0.0] * width])
     books = [codebook(sample[:, :half], codes, seed), codebook(sample[:, half:], codes, seed + 1)]
     cells = len(books[0]) * len(books[1])
+    sample_id = picked["id"].to_numpy()
+    sample_cell = quantise(sample[:, :half], books[0]) * len(books[1]) + quantise(sample[:, half:], books[1])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,14 +109,23 @@ def search(
     group, parts = cell_groups(sizes)
     query_parts = -(-placed.where("q").count() // BLOCK) or 1
 
+    def sample_bound(x: np.ndarray, own: int, order: np.ndarray) -> float:
+        """A score that at least ``k`` rows of a query's cells reach, from those rows that are in the sample."""
+        wants = np.zeros(cells, bool)
+        wants[order] = True
+        score = sample[: len(sample_id)][wants[sample_cell[: len(sample_id)]] & (sample_id != own)] @ x
+        return float(np.partition(score, -k)[-k]) - 1e-9 if len(score) >= k else float("-inf")
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each query once for every part of every group that holds cells it wants."""
         for batch in batches:
             x = batch.column(1).flatten().to_numpy().reshape(-1, width)
             near_1, near_2 = x[:, :half] @ books[0].T, x[:, half:] @ books[1].T
-            row, groups, part, wanted = [], [], [], []
+            ids = batch.column(0).to_numpy()
+            row, groups, part, wanted, least = [], [], [], [], []
             for n in range(len(x)):
                 order = np.array(cells_by_nearness(near_1[n], near_2[n], sizes, share * total), np.int64)
+                bound = sample_bound(x[n], ids[n], order)
                 for g in np.unique(group[order]).tolist():
                     mine = order[group[order] == g]
                     for p in range(int(parts[g])):
@@ -122,10 +133,11 @@ def search(
                         groups.append(g)
                         part.append(p)
                         wanted.append(mine)
+                        least.append(bound)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(groups, pa.int64()), pa.array(part, pa.int64()), batch.column(0).take(pa.array(row, pa.int64())),
-                 batch.column(1).take(pa.array(row, pa.int64())), pa.array(wanted, pa.list_(pa.int64()))],
-                ["grp", "part", "id", "v", "wanted"],
+                 batch.column(1).take(pa.array(row, pa.int64())), pa.array(wanted, pa.list_(pa.int64())), pa.array(least, pa.float64())],
+                ["grp", "part", "id", "v", "wanted", "least"],
             )
 
     def compare(queries: pa.Table, block: pa.Table) -> pa.Table:
@@ -135,6 +147,7 @@ def search(
         q, x = (t.column("v").combine_chunks().flatten().to_numpy().reshape(-1, width) for t in (queries, block))
         q_id, x_id = queries.column("id").to_numpy(), block.column("id").to_numpy()
         cell = block.column("cell").to_numpy()
+        bound = queries.column("least").to_numpy()
         wants = np.zeros((len(q), cells), bool)
         lists = queries.column("wanted").combine_chunks()
         wants[np.repeat(np.arange(len(q)), np.diff(np.asarray(lists.offsets))), lists.flatten().to_numpy()] = True
@@ -145,6 +158,7 @@ def search(
             score = np.where(allowed, some @ x.T, -np.inf)
             # Matrix products round equal vectors differently, so ties at the end are kept until scores are exact.
             least = np.partition(score, -k, axis=1)[:, -k] - 1e-9 if score.shape[1] > k else np.full(len(some), -np.inf)
+            least = np.maximum(least, bound[at : at + QUERIES_AT_ONCE])
             i, j = np.nonzero((score >= least[:, None]) & (score > -np.inf))
             exact = (some[i] * x[j]).sum(1)
             order = np.lexsort((x_id[j], -exact, i))
@@ -155,7 +169,7 @@ def search(
 
     keys = ["grp", "part", "query_part"]
     wanting = placed.where("q").select("id", "v").mapInArrow(
-        visit, "grp long, part long, id long, v array<double>, wanted array<long>"
+        visit, "grp long, part long, id long, v array<double>, wanted array<long>, least double"
     ).withColumn("query_part", F.pmod(F.xxhash64("id"), F.lit(query_parts)))
     of_group = F.array(*[F.lit(int(g)) for g in group])
     of_parts = F.array(*[F.lit(int(p)) for p in parts])
