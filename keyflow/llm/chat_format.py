@@ -54,7 +54,13 @@ def content(role: Column, text: Column) -> Column:
 def read_turns(rendered: Column) -> Column:
     """The turns ``array<struct<role, text>>`` of a rendered text; null if it breaks the grammar."""
     marks = F.regexp_extract_all(rendered, F.lit(CONTROL), F.lit(0))
-    parts = F.split(rendered, CONTROL)
+    split = F.struct(marks.alias("marks"), F.split(rendered, CONTROL).alias("parts"))
+    # As a lambda's argument the text is split once, not once for every turn.
+    return F.get(F.transform(F.array(split), lambda s: turns_between(s["marks"], s["parts"])), 0)
+
+
+def turns_between(marks: Column, parts: Column) -> Column:
+    """Turns from the control strings of a text and the parts between them."""
     pairs = F.create_map(*[F.lit(x) for pair in [*MARKS.values(), OTHER] for x in pair])
     roles = F.create_map(*[F.lit(x) for role, (first, _) in MARKS.items() for x in (first, role)])
     steps = F.when(F.size(marks) > 1, F.sequence(F.lit(0), F.size(marks) - 2, F.lit(2))).otherwise(F.array().cast("array<int>"))
