@@ -67,7 +67,7 @@ def remove_boilerplate(
     docs: DataFrame, min_sites: int = 8, min_words: int = 5, doc_id: str = "doc_id", text: str = "text", site: str = "source"
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, plus ``n_lines`` and ``n_removed_lines``."""
-    lines = text_lines(docs, doc_id, text, site, min_words)
+    lines = stored(text_lines(docs, doc_id, text, site, min_words), "lines")
     found = stored(boilerplate_lines(lines, min_sites), "boilerplate")
     removed = (
         lines.join(found, ["h1", "h2"])
