@@ -128,36 +128,34 @@ def lookup_current(
     )
 
 
-def interval_match(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_id: Sequence[str],
-    time: str,
-    tolerance_seconds: int,
-    out: str = "matched",
+def without_match(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, tolerance_seconds: int, bucket_seconds: int = 60
 ) -> DataFrame:
-    """Flag each left row that has a right row with equal ``keys`` within ``tolerance_seconds``.
+    """The left rows that no right row with equal ``keys`` comes within ``tolerance_seconds`` of.
 
-    A range join made an equi-join: times fall into buckets one tolerance
-    wide, each right row is offered to its own and both neighbouring buckets,
-    and candidates are joined on ``keys`` plus bucket, then checked exactly.
-    Only rows of the same keys within three tolerances ever meet, so no key's
-    rows are paired wholesale. ``left_id`` identifies left rows.
+    A range join made an equi-join: times fall into buckets, and each right row
+    is offered to every bucket that its tolerance reaches, mostly one. Rows
+    meet on ``keys`` plus bucket and are then checked exactly, so no key's rows
+    are paired wholesale.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", epoch, F.col(time))
-    bucket = F.floor(seconds / F.lit(tolerance_seconds))
-    lhs = left.select(*left_id, *keys, F.col(time).alias("_lt"), bucket.alias("_bucket"))
-    rhs = right.select(
-        *keys,
-        F.col(time).alias("_rt"),
-        F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_bucket"),
+    bucket_seconds = max(bucket_seconds, 2 * tolerance_seconds + 1)
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time))
+
+    def bucket(shift: int) -> Column:
+        return F.floor((seconds + F.lit(shift)) / F.lit(bucket_seconds))
+
+    # One more second on each side covers the fractions that whole seconds cut off.
+    reach = tolerance_seconds + 1
+    offers = right.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys],
+        F.col(time).alias("_r_time"),
+        F.explode(F.array_distinct(F.array(bucket(-reach), bucket(reach)))).alias("_r_bucket"),
     )
-    close = F.abs(F.timestamp_diff("MICROSECOND", F.col("_lt"), F.col("_rt"))) <= F.lit(tolerance_seconds * 1_000_000)
-    hits = lhs.join(rhs, on=[*keys, "_bucket"]).where(close).select(*left_id).distinct()
-    flagged = hits.withColumn(out, F.lit(True))
-    return left.join(flagged, on=list(left_id), how="left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
+    close = F.abs(F.timestamp_diff("MICROSECOND", F.col(time), F.col("_r_time"))) <= F.lit(tolerance_seconds * 1_000_000)
+    same = F.col("_bucket") == F.col("_r_bucket")
+    for k in keys:
+        same = same & (F.col(k) == F.col(f"_r_{k}"))
+    return left.withColumn("_bucket", bucket(0)).join(offers, same & close, "left_anti").drop("_bucket")
 
 
 def match_across_sources(

@@ -10,17 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.operators.combine import materialize, without_match
+from keyflow.operators.records import good_passages, parse_passage_lines
+from keyflow.plans.exports import RECONCILE_SECONDS, passage_export_etl
 from keyflow.plans.traffic import TOPIC, dedup_passages, monitor_minute_cells_of, passages
 from keyflow.plans.words import lines, word_totals_of
 from keyflow.session import work_dir
 from keyflow.sinks.store import file_store, read_store, write_cells, write_hash_fields, write_through
 from keyflow.sinks.tables import latest_version, merge_totals, upsert_table, write_version
+from keyflow.sinks.topic import FolderTopic, TopicTarget, publish_batch, topic_records
 from keyflow.sources.tables import read_table
 
 EXISTING_COUNTS = "word_totals"
 HASH_NAME = "wc"
 WRITE_THROUGH_DB = 3
 CELL_TABLE = "car_flow"
+RECORDER_EXPORT = "recorder_lines"
 
 
 def word_count_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
@@ -82,3 +87,31 @@ def upsert_distinct_passages(spark: SparkSession, root: str, table_path: str) ->
     """Distinct passages upserted into a table keyed by their four fields; replays change nothing."""
     distinct = dedup_passages(passages(spark, root, ["arrival", *PASSAGE_KEY]))
     return upsert_table(spark, distinct, table_path, PASSAGE_KEY, "first_arrival")
+
+
+def topic_gap_backfill(
+    spark: SparkSession,
+    root: str,
+    quarantine: str | None = None,
+    target: TopicTarget | None = None,
+    batch_id: int = 0,
+) -> DataFrame:
+    """Publishes the recorders' passages that the topic lost; returns ``line_id, out_line`` of each.
+
+    The topic has a passage when it holds one of the same car at the same
+    monitor within a few seconds, as recorder clocks differ. What is missing is
+    written to a table first, so exactly the returned lines are published.
+    ``batch_id`` numbers the backfills of one folder topic; a retry keeps its
+    number. Lines that cannot be converted go to ``quarantine``.
+    """
+    base = work_dir(spark, "topic_gap_backfill")
+    converted = passage_export_etl(spark, root, quarantine or f"{base}/quarantine", RECORDER_EXPORT)
+    kept = parse_passage_lines(
+        converted.groupBy("out_line").agg(F.min("line_id").alias("line_id")), keep=["line_id", "out_line"]
+    )
+    topic = good_passages(read_table(spark, root, TOPIC)).select("monitor_id", "car_id", "event_time")
+    lost = without_match(kept, topic, ["monitor_id", "car_id"], "event_time", RECONCILE_SECONDS)
+    missing, _ = materialize(spark, lost.select("line_id", "out_line"), f"{base}/missing")
+    records = topic_records(missing, F.lit(None), "out_line")
+    publish_batch(records, target or FolderTopic(f"{base}/topic", "passages"), batch_id)
+    return missing

@@ -33,18 +33,13 @@ def finished_export_lines(lines: DataFrame) -> DataFrame:
     return lines.where(finished_file("file_name")).select("line_id", "file_name", "line")
 
 
-def export_conversion(spark: SparkSession, root: str) -> DataFrame:
-    """Every export line with its conversion status and, when converted, ``out_line``."""
-    return convert_export_lines(export_files(read_table(spark, root, EXPORT)))
-
-
-def passage_export_etl(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+def passage_export_etl(spark: SparkSession, root: str, quarantine: str | None = None, table: str = EXPORT) -> DataFrame:
     """Converted export lines as ``monitor TAB plate TAB time TAB speed``, ready to publish.
 
     With ``quarantine`` set, lines that could not be converted (not headers)
     are written there with their ``line_id`` and reason.
     """
-    converted = export_conversion(spark, root)
+    converted = convert_export_lines(export_files(read_table(spark, root, table)))
     if quarantine:
         bad = converted.where((F.col("status") != OK) & (F.col("status") != "header"))
         bad.select("line_id", "status").write.mode("errorifexists").parquet(quarantine)

@@ -16,6 +16,7 @@ from keyflow.operators.combine import lookup_asof, lookup_current, materialize
 from keyflow.operators.ordered import hourly
 from keyflow.operators.records import parse_plate_queries, parse_registry_lines
 from keyflow.plans.speed import readings, warnings_of
+from keyflow.plans.traffic import sightings_in_order
 from keyflow.session import work_dir
 from keyflow.sources.tables import read_table
 
@@ -129,3 +130,20 @@ def speeding_owner_notices(spark: SparkSession, root: str) -> DataFrame:
         default=NOT_FOUND,
     )
     return answered.select("car_id", "fire_at", "name", "found")
+
+
+def cloned_plate_sightings(spark: SparkSession, root: str, max_gap_seconds: int = 60) -> DataFrame:
+    """Plates seen at two monitors too soon after each other for one car, with the registered owner."""
+    gap = F.timestamp_diff("SECOND", F.col("previous.event_time"), F.col("event_time"))
+    jumps = sightings_in_order(spark, root).where(
+        (F.col("previous.monitor_id") != F.col("monitor_id")) & (gap <= max_gap_seconds)
+    )
+    owners = owner_registry_snapshot(spark, root).select("car_id", "name")
+    return jumps.join(owners, "car_id", "left").select(
+        "car_id",
+        F.col("previous.monitor_id").alias("from_monitor"),
+        F.col("previous.event_time").alias("from_time"),
+        F.col("monitor_id").alias("to_monitor"),
+        F.col("event_time").alias("to_time"),
+        F.coalesce("name", F.lit(NOT_FOUND)).alias("owner"),
+    )

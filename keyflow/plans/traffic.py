@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import strip_chars
 from keyflow.functions.times import minute_text, truncate_ntz
 from keyflow.operators.aggregates import count_by, distinct_count_estimate, top_k
-from keyflow.operators.ordered import daily, hourly
+from keyflow.operators.combine import materialize
+from keyflow.operators.ordered import daily, hourly, last_known, previous_value
 from keyflow.operators.records import good_passages, parse_passages, rejects, valid_passages
-from keyflow.operators.routes import full_routes, route_prefixes, segment_routes, transitions
+from keyflow.operators.routes import drop_adjacent_copies, full_routes, route_prefixes, segment_routes, transitions
+from keyflow.session import work_dir
 from keyflow.sources.tables import read_table
 from keyflow.sources.topic import decode_records, distinct_records
 
@@ -25,6 +27,7 @@ TOPIC = "passage_records"
 ARRIVAL = ["arrival", "partition", "offset"]
 EVENT_ORDER = ["event_time", *ARRIVAL]
 ROUTE_COLUMNS = ["arrival", "car_id", "monitor_id", "event_time"]
+SIGHTING = ["event_time", "monitor_id"]
 
 
 def passages(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
@@ -255,3 +258,37 @@ def car_monitor_transitions(spark: SparkSession, root: str) -> DataFrame:
     return pairs.select(
         F.col("from_label").alias("from_monitor"), F.col("to_label").alias("to_monitor"), "n"
     )
+
+
+def sightings_in_order(spark: SparkSession, root: str) -> DataFrame:
+    """``car_id, event_time, monitor_id, hour, sighting, previous``: each car's distinct sightings in event-time order.
+
+    ``previous`` is the sighting (time and monitor) before this one. Copies and
+    re-sent passages sort next to each other and count once.
+    """
+    points = good_passages(read_table(spark, root, TOPIC)).select("car_id", *SIGHTING).withColumn("hour", hourly("event_time"))
+    distinct = drop_adjacent_copies(points, ["car_id", "hour"], SIGHTING).withColumn("sighting", F.struct(*SIGHTING))
+    return previous_value(distinct, ["car_id"], SIGHTING, "sighting", "previous", F.col("hour"))
+
+
+def trip_origin_destination(spark: SparkSession, root: str, max_pause_minutes: int = 30) -> DataFrame:
+    """Trips between each origin and destination monitor, and their mean duration.
+
+    A pause longer than ``max_pause_minutes`` between two sightings of a car
+    ends its trip; a single sighting is no trip.
+    """
+    pause = F.timestamp_diff("SECOND", F.col("previous.event_time"), F.col("event_time"))
+    starts = F.col("previous").isNull() | (pause > max_pause_minutes * 60)
+    marked = sightings_in_order(spark, root).withColumn("_start", F.when(starts, F.col("sighting"))).drop("previous")
+    # Written once, as the trips below read it twice.
+    marked, _ = materialize(spark, marked, work_dir(spark, "sightings"))
+    trips = (
+        last_known(marked, ["car_id"], SIGHTING, "_start", "first", F.col("hour"))
+        .groupBy("car_id", "first")
+        .agg(F.max("sighting").alias("last"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+    )
+    return trips.groupBy(F.col("first.monitor_id").alias("origin"), F.col("last.monitor_id").alias("destination")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(F.timestamp_diff("SECOND", F.col("first.event_time"), F.col("last.event_time"))).alias("mean_seconds"),
+    )

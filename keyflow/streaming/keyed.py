@@ -131,8 +131,10 @@ def speeding_warnings_stream(
     use_rocksdb_state(spark)
     checkpoint, output = _paths(spark, "speeding_warnings_stream", checkpoint, output)
     timers = _fired_timers(stream_readings(spark, root), WARNING_DELAY_SECONDS)
-    run_until_idle(warning_lines(timers), batch_folder_writer(output), checkpoint)
-    return delivered(spark, output).select("car_id", "fire_at", "message")
+    # Idle for longer than the delay, so that timers of the last readings fire too.
+    run_until_idle(warning_lines(timers), batch_folder_writer(output), checkpoint, idle_batches=WARNING_DELAY_SECONDS + 2)
+    # Equal timers armed in different runs fire in both.
+    return delivered(spark, output).select("car_id", "fire_at", "message").distinct()
 
 
 def speeding_notices_stream(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 INPUT_TABLES = (
     "passage_records",
-    "camera_lines",
+    "camera_lines", "recorder_lines",
     "speed_lines",
     "owner_lines",
     "plate_queries",

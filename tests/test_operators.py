@@ -348,8 +348,8 @@ def test_connect_keeps_sides_apart(spark):
     assert sorted(map(tuple, counts.collect())) == [("left", "a", 2), ("right", "a", 1)]
 
 
-def test_interval_match_boundaries(spark):
-    from keyflow.operators.combine import interval_match
+def test_without_match_boundaries(spark):
+    from keyflow.operators.combine import without_match
 
     base = dt.datetime(2024, 3, 31, 23, 59, 58)
     left = spark.createDataFrame(
@@ -360,8 +360,10 @@ def test_interval_match_boundaries(spark):
         [("A", "M1", base + dt.timedelta(seconds=5)), ("A", "M1", base + dt.timedelta(seconds=25, microseconds=1)),
          ("B", "M1", base - dt.timedelta(seconds=4, microseconds=999999)), ("A", "M3", base)],
         "car_id string, monitor_id string, event_time timestamp_ntz")
-    out = interval_match(left, right, ["car_id", "monitor_id"], ["id"], "event_time", 5)
-    assert sorted((r.id, r.matched) for r in out.collect()) == [(1, True), (2, False), (3, True), (4, False)]
+    for width in (1, 60):
+        out = without_match(left, right, ["car_id", "monitor_id"], "event_time", 5, bucket_seconds=width)
+        assert out.columns == left.columns
+        assert sorted(r.id for r in out.collect()) == [2, 4]
 
 
 def test_segmented_route_prefixes_match_plain(spark):
