@@ -32,13 +32,25 @@ def parse_datetime_text(col: Column | str) -> Column:
     )
 
 
-def epoch_millis_utc(col: Column | str) -> Column:
-    """Milliseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, read as UTC."""
+def seconds_since_epoch(col: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, read as UTC.
+
+    Built from the fields: Spark's ``timestampdiff`` passes through the session
+    zone and moves times in the hour that daylight saving skips.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return days_since_epoch(c) * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` (``timestamp_ntz``) with six decimals, whatever the session zone."""
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return (b - a).cast("interval second").cast("decimal(18,6)")
+
+
+def epoch_millis_utc(col: Column | str) -> Column:
+    """Whole milliseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, read as UTC."""
+    return F.floor(seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col) * 1000).cast("bigint")
 
 
 def minute_text(col: Column | str) -> Column:
@@ -63,10 +75,10 @@ def truncate_ntz(col: Column | str, unit: str) -> Column:
 def hours_since_epoch(col: Column | str) -> Column:
     """Whole hours since 1970-01-01 00:00:00: a cheap, order-preserving hour bucket."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("HOUR", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c)
+    return days_since_epoch(c) * 24 + F.hour(c)
 
 
 def days_since_epoch(col: Column | str) -> Column:
     """Whole days since 1970-01-01: an order-preserving day bucket."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("DAY", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c)
+    return F.unix_date(c.cast("date")).cast("bigint")

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.times import seconds_between, seconds_since_epoch
 from keyflow.operators.ordered import last_known
 
 # Decompressed rows take several times their Parquet size in memory.
@@ -139,7 +140,7 @@ def without_match(
     are paired wholesale.
     """
     bucket_seconds = max(bucket_seconds, 2 * tolerance_seconds + 1)
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time))
+    seconds = seconds_since_epoch(time)
 
     def bucket(shift: int) -> Column:
         return F.floor((seconds + F.lit(shift)) / F.lit(bucket_seconds))
@@ -151,7 +152,7 @@ def without_match(
         F.col(time).alias("_r_time"),
         F.explode(F.array_distinct(F.array(bucket(-reach), bucket(reach)))).alias("_r_bucket"),
     )
-    close = F.abs(F.timestamp_diff("MICROSECOND", F.col(time), F.col("_r_time"))) <= F.lit(tolerance_seconds * 1_000_000)
+    close = F.abs(seconds_between(time, "_r_time")) <= tolerance_seconds
     same = F.col("_bucket") == F.col("_r_bucket")
     for k in keys:
         same = same & (F.col(k) == F.col(f"_r_{k}"))
@@ -174,8 +175,7 @@ def match_across_sources(
     against the offers of its group. A group holds only rows of one key within
     three tolerances, so groups stay small however large a key is overall.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    bucket = F.floor(F.timestamp_diff("SECOND", epoch, F.col(time)) / F.lit(tolerance_seconds))
+    bucket = F.floor(seconds_since_epoch(time) / F.lit(tolerance_seconds))
     columns = df.columns
     row = F.struct(*[F.col(c) for c in columns])
     placed = df.select(
@@ -192,13 +192,12 @@ def match_across_sources(
     grouped = placed.groupBy(*[f"_k_{k}" for k in keys], "_bucket").agg(
         F.collect_list(F.struct(F.col("_probe"), F.col("_row"))).alias("_items")
     )
-    micros = tolerance_seconds * 1_000_000
 
     def verdict(p: Column) -> Column:
         near = F.exists(
             F.col("_items"),
             lambda o: (o["_row"][source] != p["_row"][source])
-            & (F.abs(F.timestamp_diff("MICROSECOND", o["_row"][time], p["_row"][time])) <= F.lit(micros)),
+            & (F.abs(seconds_between(p["_row"][time], o["_row"][time])) <= tolerance_seconds),
         )
         return F.struct(*[p["_row"][c].alias(c) for c in columns], near.alias(out))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.times import seconds_between
 from keyflow.operators.combine import lookup_asof, lookup_current, materialize
 from keyflow.operators.ordered import hourly
 from keyflow.operators.records import parse_plate_queries, parse_registry_lines
@@ -134,7 +135,7 @@ def speeding_owner_notices(spark: SparkSession, root: str) -> DataFrame:
 
 def cloned_plate_sightings(spark: SparkSession, root: str, max_gap_seconds: int = 60) -> DataFrame:
     """Plates seen at two monitors too soon after each other for one car, with the registered owner."""
-    gap = F.timestamp_diff("SECOND", F.col("previous.event_time"), F.col("event_time"))
+    gap = seconds_between("previous.event_time", "event_time")
     jumps = sightings_in_order(spark, root).where(
         (F.col("previous.monitor_id") != F.col("monitor_id")) & (gap <= max_gap_seconds)
     )

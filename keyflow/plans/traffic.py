@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import strip_chars
-from keyflow.functions.times import minute_text, truncate_ntz
+from keyflow.functions.times import minute_text, seconds_between, seconds_since_epoch, truncate_ntz
 from keyflow.operators.aggregates import count_by, distinct_count_estimate, top_k
 from keyflow.operators.combine import materialize
 from keyflow.operators.ordered import daily, hourly, last_known, previous_value
@@ -277,7 +277,7 @@ def trip_origin_destination(spark: SparkSession, root: str, max_pause_minutes: i
     A pause longer than ``max_pause_minutes`` between two sightings of a car
     ends its trip; a single sighting is no trip.
     """
-    pause = F.timestamp_diff("SECOND", F.col("previous.event_time"), F.col("event_time"))
+    pause = seconds_between("previous.event_time", "event_time")
     starts = F.col("previous").isNull() | (pause > max_pause_minutes * 60)
     marked = sightings_in_order(spark, root).withColumn("_start", F.when(starts, F.col("sighting"))).drop("previous")
     # Written once, as the trips below read it twice.
@@ -290,5 +290,5 @@ def trip_origin_destination(spark: SparkSession, root: str, max_pause_minutes: i
     )
     return trips.groupBy(F.col("first.monitor_id").alias("origin"), F.col("last.monitor_id").alias("destination")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.avg(F.timestamp_diff("SECOND", F.col("first.event_time"), F.col("last.event_time"))).alias("mean_seconds"),
+        F.avg(seconds_since_epoch("last.event_time") - seconds_since_epoch("first.event_time")).alias("mean_seconds"),
     )

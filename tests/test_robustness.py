@@ -8,7 +8,13 @@ import time
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import is_integer_text, tokens_on_space, tokens_on_whitespace
-from keyflow.functions.times import parse_datetime_text
+from keyflow.functions.times import (
+    epoch_millis_utc,
+    hours_since_epoch,
+    parse_datetime_text,
+    seconds_between,
+    seconds_since_epoch,
+)
 from keyflow.operators.routes import segment_routes
 from keyflow.plans import delivery, registry, traffic
 from keyflow.plans.words import lines, word_totals_of
@@ -36,6 +42,21 @@ def test_minute_flow_is_the_same_in_every_session_zone(spark):
     assert results[0] == results[1]
 
 
+def test_elapsed_times_are_the_same_in_every_session_zone(spark):
+    # Berlin clocks skip the hour after 02:00 on this day.
+    df = spark.sql("SELECT timestamp_ntz'2024-03-31 01:59:59.75' AS a, timestamp_ntz'2024-03-31 02:30:00.0009' AS b")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(
+                seconds_between("a", "b").cast("double"), epoch_millis_utc("b"), seconds_since_epoch("b"), hours_since_epoch("b")
+            ).first()
+            assert tuple(row) == (1800.2509, 1711852200000, 1711852200, 475514)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_long_runs_of_spaces_and_busy_vehicles_take_linear_time(spark):
     start = time.monotonic()
     line = spark.range(1).select(F.concat(F.lit("a"), F.repeat(F.lit(" "), 60_000), F.lit("b"), F.repeat(F.lit(" "), 60_000)).alias("x"))
