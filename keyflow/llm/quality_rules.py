@@ -4,7 +4,8 @@ Each document is measured on its own (length, symbols, repeated lines and
 repeated phrases). How often a host's documents fail these base rules is then
 shrunk towards what is usual across hosts, with a beta prior fitted to all
 hosts, so that one bad page does not condemn a small host. A host whose shrunk
-failure rate is above the limit takes its remaining documents down with it.
+failure rate is above the limit takes its remaining documents down with it, if
+its own rate is above the limit too: other hosts' failures condemn no host.
 
 Everything runs as DataFrame expressions. One host may hold a third of all
 documents: its rows meet only as partial sums, and the join back leaves the
@@ -81,7 +82,8 @@ def judge_hosts(measured: DataFrame, host: str = "source", max_failure_rate: flo
     found = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var"), F.avg(1 / F.col("n_docs")).alias("noise")).first()
     mean, spread = found["mean"] or 0.0, mean_spread(found["mean"], found["var"], found["noise"])
     shrunk = (F.col("n_failed") + F.lit(mean * spread)) / (F.col("n_docs") + F.lit(spread))
-    return hosts.withColumn("failure_rate", shrunk).withColumn("host_failed", F.col("failure_rate") > max_failure_rate)
+    failed = (F.col("failure_rate") > max_failure_rate) & (rate > max_failure_rate)
+    return hosts.withColumn("failure_rate", shrunk).withColumn("host_failed", failed)
 
 
 def mean_spread(mean: float | None, var: float | None, noise: float | None) -> float:

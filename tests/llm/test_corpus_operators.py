@@ -54,6 +54,14 @@ def test_a_failing_host_takes_its_documents_down(spark):
     assert {r.source for r in kept} == {"host0", "host1", "host2"} and len(kept) == 300
 
 
+def test_clean_hosts_stay_among_many_poor_ones(spark):
+    good = " ".join(f"w{n}" for n in range(60))
+    rows = [(n, "short" if n % 5 < 3 else good, f"host{n}") for n in range(200)]
+    measured = quality_rules.measure_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    kept = quality_rules.apply_host_verdicts(measured, quality_rules.judge_hosts(measured)).where("kept").collect()
+    assert {r.doc_id for r in kept} == {n for n in range(200) if n % 5 >= 3}
+
+
 def test_token_counts_equal_the_library(docs):
     import sentencepiece
 
