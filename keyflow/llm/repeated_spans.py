@@ -15,8 +15,9 @@ enough for a task:
    The suffixes are then sorted for one alignment at a time, and long common
    beginnings are settled by the ranks instead of being compared.
 
-Anchors with very many different segments are split further by a hash of the
-bytes that neighbouring windows have in common.
+Anchors with very many segments, such as those in a passage that stands in
+countless documents, are not sorted. There the 128-bit hashes of all windows are
+counted, which Spark aggregates in parts, so no task holds an anchor's segments.
 
 Defined cases: null and empty texts have no bytes and lose none; documents
 shorter than a window stay whole; repeated rows repeat each other, so long ones
@@ -26,7 +27,6 @@ columns are not needed and not returned.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,8 +40,7 @@ WINDOW, GRAM, STEP = 400, 64, 16
 GRAMS = WINDOW - GRAM + 1
 PIECE = 1 << 21  # bytes of a document looked at together
 ROWS_AT_ONCE = 8192  # segments sorted together; a larger bucket is sorted alone
-HOT = 50_000  # different segments from which an anchor's bucket is split further
-RUN = 8  # windows of a hot anchor that stay together
+HOT = 50_000  # segments of an anchor from which its windows are counted instead of sorted
 BASE = 0x9E3779B97F4A7C15 | 1
 SEGMENT = "id long, t long, start long, windows int, lead int, a long, c long"
 
@@ -116,29 +115,37 @@ def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of wanted segments; those of crowded anchors in short runs of windows, by what the run has in common."""
+    """The bytes of wanted segments, with their anchor as the bucket."""
     for batch in batches:
         rows = []
         for text, wanted in zip(batch.column(0), batch.column(1)):
             data = memoryview(text.as_buffer())
             for w in wanted.as_py():
-                lead, count, start = w["lead"], w["windows"], w["start"]
-                cuts = [0, count]
-                if w["others"] > HOT:
-                    # Runs end at fixed distances from the anchor, so that they fall alike in all segments.
-                    cuts = [0, *(k for k in range(1, count) if (lead - k) % RUN == RUN - 1), count]
-                for b, e in zip(cuts, cuts[1:]):
-                    key = w["a"]
-                    if w["others"] > HOT:
-                        shared = start + lead - (lead - b) // RUN * RUN
-                        digest = hashlib.blake2b(data[shared : shared + WINDOW - RUN + 1], digest_size=8).digest()
-                        key = int.from_bytes(digest, "little", signed=True)
-                    rows.append((key, w["id"], w["t"], start + b, lead - b, bytes(data[start + b : start + e - 1 + WINDOW])))
+                start, end = w["start"], w["start"] + w["windows"] - 1 + WINDOW
+                rows.append((w["a"], w["id"], w["t"], start, w["lead"], bytes(data[start:end])))
         columns = list(zip(*rows)) or [[]] * 6
         types = [pa.int64()] * 5 + [pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "id", "t", "start", "lead", "bytes"])
 
 
+def count_windows(parts: DataFrame) -> DataFrame:
+    """Spans ``id, t, start, end`` of the windows that occur in several of the segments ``parts``."""
+    parts = stored(parts.select("id", "t", "start", "bytes"), "crowded-segments")
+    window = F.substring("bytes", F.col("k") + 1, F.lit(WINDOW))
+    windows = parts.select("*", F.explode(F.sequence(F.lit(0), F.length("bytes") - WINDOW)).alias("k")).select(
+        "id", "t", "start", "k", F.xxhash64(window).alias("h1"), F.xxhash64(F.lit(1), window).alias("h2")
+    )
+    again = stored(windows.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2"), "repeated-windows")
+    # Neighbouring windows of a segment become one span: their numbers grow in step with their places.
+    number = F.dense_rank().over(Window.partitionBy("id", "t", "start").orderBy("k"))
+    runs = windows.join(again, ["h1", "h2"], "left_semi").withColumn("run", F.col("k") - number)
+    return (
+        runs.groupBy("id", "t", "start", "run")
+        .agg(F.min("k").alias("first"), F.max("k").alias("last"))
+        .select("id", "t", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + WINDOW).alias("end"))
+    )
+
+
 def ranks(*keys: np.ndarray) -> np.ndarray:
     """Ranks of rows by several keys, equal for equal rows."""
     order = np.lexsort(keys[::-1])
@@ -251,28 +258,31 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     keyed = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("t"), content.alias("text"))
     found = stored(keyed.mapInArrow(find_segments, SEGMENT), "segments")
+    crowded = stored(found.groupBy("a").count().where(F.col("count") > HOT).select(F.col("a").alias("of_a")), "crowded-anchors")
     place = F.min(F.struct("id", "t", "start", "windows", "lead")).alias("place")
     classes = found.groupBy("a", "c").agg(F.count("*").alias("n"), place)
-    others = F.count("*").over(Window.partitionBy("a"))
-    classes = stored(classes.withColumn("others", others).where("n > 1 or others > 1"), "segment-classes")
+    classes = classes.join(crowded, F.col("a") == F.col("of_a"), "left").withColumn("crowded", F.col("of_a").isNotNull()).drop("of_a")
+    # Nobody asks how many segments a crowded anchor has, so they need not meet for this count.
+    others = F.count("*").over(Window.partitionBy("a", F.when(F.col("crowded"), F.col("c"))))
+    classes = stored(classes.withColumn("others", others).where("n > 1 or others > 1 or crowded"), "segment-classes")
     copies = found.join(classes.where("n > 1").select("a", "c"), ["a", "c"], "left_semi").select(
         "id", "t", "start", (F.col("start") + F.col("windows") - 1 + WINDOW).alias("end")
     )
-    wanted = (
-        classes.where("others > 1")
-        .select("place.*", "a", "others")
-        .groupBy(F.col("id").alias("of_id"), F.col("t").alias("of_t"))
-        .agg(F.collect_list(F.struct("a", "id", "t", "start", "windows", "lead", "others")).alias("wanted"))
-    )
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("t") == F.col("of_t"))
-    buckets = (
-        keyed.join(wanted, same)
-        .select("text", "wanted")
-        .mapInArrow(cut_segments, "bucket long, id long, t long, start long, lead long, bytes binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-    )
+
+    def cut(chosen: DataFrame) -> DataFrame:
+        wanted = (
+            chosen.select("place.*", "a")
+            .groupBy(F.col("id").alias("of_id"), F.col("t").alias("of_t"))
+            .agg(F.collect_list(F.struct("a", "id", "t", "start", "windows", "lead")).alias("wanted"))
+        )
+        schema = "bucket long, id long, t long, start long, lead long, bytes binary"
+        return keyed.join(wanted, same).select("text", "wanted").mapInArrow(cut_segments, schema)
+
+    buckets = cut(classes.where("others > 1 and not crowded")).repartition("bucket").sortWithinPartitions("bucket")
     spans = buckets.mapInArrow(sort_buckets, "id long, t long, start long, end long").union(copies)
+    if not crowded.isEmpty():
+        spans = spans.union(count_windows(cut(classes.where("crowded"))))
     by_document = spans.groupBy(F.col("id").alias("of_id"), F.col("t").alias("of_t")).agg(
         F.collect_set(F.struct("start", "end")).alias("spans")
     )

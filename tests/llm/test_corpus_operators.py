@@ -124,6 +124,28 @@ def test_repeated_strings_match_a_plain_count(spark, monkeypatch, hot):
         assert (r.n_removed, bytes(r.kept)) == (sum(gone), bytes(x for x, g in zip(data, gone) if not g))
 
 
+def test_a_passage_in_many_documents_never_fills_a_bucket(spark, monkeypatch):
+    sort = repeated_spans.sort_buckets
+
+    def watched(batches):
+        def small():
+            for batch in batches:
+                assert max(Counter(batch.column(0).to_pylist()).values(), default=0) <= 20
+                yield batch
+
+        yield from sort(small())
+
+    monkeypatch.setattr(repeated_spans, "HOT", 20)
+    monkeypatch.setattr(repeated_spans, "sort_buckets", watched)
+    rng = random.Random(4)
+    made = lambda n: "".join(rng.choices("abcdefg ", k=n))
+    passage = "<" + made(500) + ">"
+    # The numbers beside the passage differ, so at most three of their digits repeat with it.
+    rows = [(n, f"{made(300)}{n:03}{passage}{n:03}{made(300)}") for n in range(80)]
+    found = repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 80 and all(r.n_spans == 1 and passage.encode() not in r.kept and 502 <= r.n_removed <= 505 for r in found)
+
+
 def test_boilerplate_goes_and_one_copy_stays(spark):
     shared = "all rights reserved by the owner"
     rows = [(n, f"own text number {n} is here\n{shared}", f"site{n}") for n in range(12)] + [(20, None, None), (21, "", "site1")]
