@@ -6,8 +6,8 @@ aggregates; where an estimate is too near the threshold to be trusted, the
 sites are counted exactly. A boilerplate line stays in the document with the
 smallest id that has it, so that no content vanishes with its last copy.
 
-Lines are compared by a 128-bit hash of their trimmed text. Lines of few words
-occur everywhere by chance and are never boilerplate.
+Lines are compared by a 128-bit hash of their trimmed text. Short lines count like
+long ones, as notices and menu entries are short; blank lines are layout and stay.
 
 Defined cases: a null text stays null and has no lines; a null site is no site;
 a null id counts as larger than any other; repeated rows are treated alike; an
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.frames import SPACES, free_names, stored, word_count
+from keyflow.llm.frames import SPACES, free_names, stored
 
 MARGIN = 0.1  # estimates within this share of the threshold are counted exactly; six standard errors of a sketch
 
@@ -30,13 +30,13 @@ def line_keys(line: Column) -> tuple[Column, Column]:
     return F.xxhash64(trimmed).alias("h1"), F.xxhash64(F.lit(1), trimmed).alias("h2")
 
 
-def text_lines(docs: DataFrame, doc_id: str, text: str, site: str, min_words: int) -> DataFrame:
-    """``id, site, t, pos, h1, h2`` of every line that is long enough; ``t`` is a hash of the whole text."""
+def text_lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
+    """``id, site, t, pos, h1, h2`` of every line that is not blank; ``t`` is a hash of the whole text."""
     split = docs.select(
         F.col(doc_id).cast("long").alias("id"), F.col(site).alias("site"), F.xxhash64(text).alias("t"), F.split(text, "\n").alias("lines")
     )
     lines = split.select("id", "site", "t", F.posexplode("lines").alias("pos", "line"))
-    return lines.where(word_count(F.col("line")) >= min_words).select("id", "site", "t", "pos", *line_keys(F.col("line")))
+    return lines.where(F.length(F.btrim("line", F.lit(SPACES))) > 0).select("id", "site", "t", "pos", *line_keys(F.col("line")))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -64,10 +64,10 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 8, min_words: int = 5, doc_id: str = "doc_id", text: str = "text", site: str = "source"
+    docs: DataFrame, min_sites: int = 8, doc_id: str = "doc_id", text: str = "text", site: str = "source"
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, plus ``n_lines`` and ``n_removed_lines``."""
-    lines = stored(text_lines(docs, doc_id, text, site, min_words), "lines")
+    lines = stored(text_lines(docs, doc_id, text, site), "lines")
     found = stored(boilerplate_lines(lines, min_sites), "boilerplate")
     removed = (
         lines.join(found, ["h1", "h2"])

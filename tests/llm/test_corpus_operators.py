@@ -154,6 +154,12 @@ def test_boilerplate_goes_and_one_copy_stays(spark):
     assert out[20].text is None and out[21].text == "" and len(out) == 14
 
 
+def test_short_boilerplate_goes_and_blank_lines_stay(spark):
+    rows = [(n, f"text {n}\n \nAll rights reserved.\nend {n}", f"site{n}") for n in range(12)]
+    out = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in out} == {n: t if n == 0 else f"text {n}\n \nend {n}" for n, t, _ in rows}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(n, 1 + n * 37 % 400, None if n % 5 == 4 else f"s{n % 5}") for n in range(9000)]
     sized = spark.createDataFrame(rows, "doc_id long, size long, source string")
