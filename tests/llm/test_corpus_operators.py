@@ -188,6 +188,25 @@ def test_page_layout():
     assert html_text.page_text(None) == "" and html_text.page_text("<div>" * 5000 + "deep</p></b>") == "deep"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<p>a<table>b<tr>c <i>d</i><td>x<td>y</table>", "a\n\nbc d\n\nx  y"),
+        ("<table><tr><td>x</td><b>beside</b><td>y</td></tr></table>", "beside\n\nx  y"),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds", "so x=1 holds"),
+        ("<svg><title>no</title><g>no<text>one</text><text>two</text></g></svg>", "one two"),
+        ("<p>in <select><option>red<option selected>blue</select> ink", "in blue ink"),
+        ("<select><option disabled>no<option>first<option>second</select>", "first"),
+        ("<select multiple><option>a<option>b</select>", "a b"),
+        ("<head><title>no</title>seen <b>too</b><p>body", "seen too\n\nbody"),
+        ("<pre><code>if <b>x</b>:\n    y\n\n    z</code></pre>", "if x:\n    y\n\n    z"),
+        ("<td>stray", "stray"),
+    ],
+)
+def test_all_visible_text_is_shown(page, text):
+    assert html_text.page_text(page) == text
+
+
 def test_search_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(600, 8))
