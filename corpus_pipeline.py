@@ -40,12 +40,12 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    # Documents without an id are told apart by their text.
-    known = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    rows = with_row(docs).withColumn("doc_id", known)
-    found = simhash.near_duplicates(rows)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    return rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    # Different texts may share an id or have none, so a document is known by a hash of both.
+    rows = with_row(docs).withColumn("id", F.col("doc_id").cast("long")).withColumn("doc_id", F.xxhash64("id", "text"))
+    found = simhash.near_duplicates(rows).select("doc_id", "component_id").distinct()
+    ranked = F.struct(F.col("id").isNull(), "id", "doc_id")
+    first = found.join(rows.select("doc_id", "id"), "doc_id").groupBy("component_id").agg(F.min(ranked).alias("first"))
+    return rows.join(first.select("first.doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

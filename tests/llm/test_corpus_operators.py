@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyflow.llm import chat_format, html_text, line_dedup, multi_index, packing, quality_rules, repeated_spans, simhash, source_mix, token_counts
 
 SCHEMA = "doc_id long, text string, source string, n_words string, _words int"  # the last two clash with names in use
@@ -104,6 +105,14 @@ def test_near_duplicates_match_all_pairs(docs):
     assert [r.component_id for r in found] == [smallest[g] for g in root]
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    a, b = (" ".join(f"{x}{n}" for n in range(60)) for x in "ab")
+    rows = [(2, a, "s"), (1, a, "s"), (1, b, "s"), (1, b, "s"), (3, b, "s"), (None, a, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, a), (1, b)]
+
+
 @pytest.mark.parametrize("hot", [50_000, 1])
 def test_repeated_strings_match_a_plain_count(spark, monkeypatch, hot):
     monkeypatch.setattr(repeated_spans, "HOT", hot)
