@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm import chat_format, html_text, line_dedup, multi_index, packing, quality_rules, repeated_spans, simhash, source_mix, token_counts
+from keyflow.llm import (
+    benchmark_overlap,
+    chat_format,
+    html_text,
+    line_dedup,
+    multi_index,
+    packing,
+    quality_rules,
+    repeated_spans,
+    simhash,
+    source_mix,
+    token_alignment,
+    token_counts,
+    whitening,
+)
 from keyflow.llm.frames import stored, word_count
 from keyflow.sources.tables import read_table
 
@@ -104,3 +118,38 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats, in strings of 400 bytes, and a digest of what remains."""
     found = repeated_spans.remove_repeated_spans(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The sixteen whitened components of every embedding, one row each."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(vectors, components=16).select(
+        "vec_id",
+        F.posexplode("whitened").alias("at", "whitened"),
+        "n", "deviation", "explained", "identity_error",
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", F.col("at")).alias("explained"), "identity_error",
+    )
+
+
+def documents_with_benchmark_text(spark: SparkSession, root: str) -> DataFrame:
+    """Which benchmark items every document repeats in ten or more words, and how much of it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = benchmark_overlap.find_items(docs, read_table(spark, root, "benchmark"))
+    ids = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def aligned_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
