@@ -21,9 +21,8 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -35,37 +34,72 @@ from keyflow.llm.frames import free_names, give_back_memory, kept_in_worker, sto
 
 # Ends before a space or line break that follows a visible character.
 PART = re.compile(r"\s*\S*(?:[^\S \n]\s*\S*)*")
-ID_BITS = 22  # two ids and a row number within a batch fit one integer
+ID_BITS = 22  # two ids fit one integer
 MAX_REMEMBERED = 60_000_000  # characters of parts and alignments remembered per worker process
 RESULT = "groups string, n_a long, n_b long, n_groups long, n_links long, links array<struct<pair:long,times:int>>"
 
 
-def gallop(short: list[int], long: list[int]) -> list[int]:
-    """For each number of ``short``, how many numbers of ``long`` are smaller; both ascend."""
-    ranks, at = [], 0
-    for end in short:
-        step = 1
-        while at + step <= len(long) and long[at + step - 1] < end:
-            step *= 2
-        at = bisect_left(long, end, at + step // 2, min(at + step, len(long)))
-        ranks.append(at)
-    return ranks
-
-
-def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Where groups end, as counts of tokens of each list, and the links as positions in the lists."""
-    swapped = len(ends_b) < len(ends_a)
-    short, long = (ends_b, ends_a) if swapped else (ends_a, ends_b)
-    cuts, links, first = [], [], 0
-    for i, (end, rank) in enumerate(zip(short, gallop(short, long))):
-        links += [(i, j) for j in range(first, rank + 1)]
-        first = rank
-        if long[rank] == end:
-            first += 1
-            cuts.append((i + 1, first))
-    if swapped:
-        cuts, links = [(b, a) for a, b in cuts], [(b, a) for a, b in links]
-    return cuts, links
+def gallop(short: np.ndarray, long: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """For each number of ``short``, how many numbers of ``long`` are smaller; both ascend.
+
+    ``rank`` holds lower bounds of the answers, from which the searches start,
+    all of them at the same time. No number of ``short`` is beyond the last of ``long``.
+    """
+    low, high = rank.copy(), rank.copy()
+    open_, step = np.arange(len(short)), 1
+    while len(open_):
+        high[open_] = np.minimum(low[open_] + step - 1, len(long) - 1)
+        open_ = open_[long[high[open_]] < short[open_]]
+        low[open_] = high[open_] + 1
+        step *= 2
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) // 2
+        smaller = long[middle] < short[open_]
+        low[open_[smaller]] = middle[smaller] + 1
+        high[open_[~smaller]] = middle[~smaller]
+        open_ = open_[low[open_] < high[open_]]
+    return low
+
+
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``starts[0], starts[0] + 1, ...`` for ``sizes[0]`` numbers, then from ``starts[1]``, and so on."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def align(ends_a: np.ndarray, ends_b: np.ndarray, begins_a: np.ndarray, begins_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Aligns two token lists by where tokens end.
+
+    ``begins_a`` and ``begins_b`` hold, for each token, how many tokens of the
+    *other* list certainly end before it. Returns whether each token ends a
+    group, for either list, and the links as positions in both lists.
+    """
+    if len(ends_b) < len(ends_a):
+        last_b, last_a, link_b, link_a = align(ends_b, ends_a, begins_b, begins_a)
+        return last_a, last_b, link_a, link_b
+    rank = gallop(ends_a, ends_b, begins_a)
+    last_a = ends_b[rank] == ends_a
+    last_b = np.zeros(len(ends_b), bool)
+    last_b[rank[last_a]] = True
+    # A token overlaps what lies between its predecessor's end and its own.
+    first = np.append(0, (rank + last_a)[:-1])[: len(rank)]
+    size = rank - first + 1
+    return last_a, last_b, np.repeat(np.arange(len(rank)), size), ragged(first, size)
+
+
+class Vocabulary:
+    """What the ids of one vocabulary stand for."""
+
+    def __init__(self, tokens: list[bytes], within: str, last: str) -> None:
+        self.tokens = tokens
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        # Each id as it is written inside a group and at the end of its list there.
+        self.within = np.array([f"{i}{within}" for i in range(len(tokens))], object)
+        self.last = np.array([f"{i}{last}" for i in range(len(tokens))], object)
+
+    def gives_back(self, ids: list[list[int]], texts: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each list, joined, are the text."""
+        return np.array([b"".join([self.tokens[i] for i in of_text]) == text for of_text, text in zip(ids, texts)], bool)
 
 
 class Aligner:
@@ -73,57 +107,63 @@ class Aligner:
 
     def __init__(self, a: str, b: str) -> None:
         import sentencepiece
-        from tokenizers import Tokenizer, decoders
+        from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a, self.b = Tokenizer.from_file(a), sentencepiece.SentencePieceProcessor(model_file=b)
         self.a.encode_special_tokens = True
         of_char = {c: bytes([n]) for n, c in byte_characters()}
-        self.bytes_a = {i: b"".join(of_char.get(c, c.encode()) for c in t) for t, i in self.a.get_vocab().items()}
-        piece = lambda i: self.b.id_to_piece(i)
-        self.bytes_b = [
-            bytes([int(piece(i)[1:-1], 16)]) if self.b.is_byte(i) else piece(i).replace("▁", " ").encode()
-            for i in range(self.b.get_piece_size())
-        ]
+        names = {i: t for t, i in self.a.get_vocab().items()}
+        tokens = [b"".join(of_char.get(c, c.encode()) for c in names.get(i, "")) for i in range(max(names) + 1)]
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.of_a = Vocabulary(tokens, ",", "|")
+        tokens = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.of_b = Vocabulary(tokens, ",", ";")
         newline = self.b.encode("\n", out_type=str)
-        if newline != ["▁", "<0x0A>"] or any("▁" in piece(i).lstrip("▁") for i in range(len(self.bytes_b))):
+        if newline != ["▁", "<0x0A>"] or any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("only vocabularies that cut texts at spaces and line breaks are supported")
-        if max(max(self.bytes_a), len(self.bytes_b)) >> ID_BITS:
+        if max(len(names), len(pieces)) >> ID_BITS:
             raise ValueError(f"only vocabularies of up to {1 << ID_BITS} ids are supported")
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[str] = []
+        self.groups: list[str] = []  # of each part, every one with the mark that ends it
         self.size = 0
         self.counts = np.empty((0, 5), np.int64)  # tokens of a, of b, groups, links, whether the bytes are the text's
         self.links = np.empty(0, np.int64)  # of all known parts, one after another
 
     def learn(self, parts: list[str]) -> None:
-        """Aligns parts that are not known yet."""
+        """Aligns parts that are not known yet, all in one go: their bytes follow each other."""
         ids_a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
         # A line break before the part keeps the space that belongs to a text's beginning away from it.
         ids_b = [ids[2:] for ids in self.b.encode(["\n" + p for p in parts], num_threads=1)]
-        counts, found = [], []
-        for part, a, b in zip(parts, ids_a, ids_b):
-            bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            text = part.encode()
-            if b"".join(bytes_a) != text or b"".join(bytes_b) != text:
-                counts.append((0, 0, 0, 0, 0))
-                groups = ""
-            else:
-                cuts, links = align(list(accumulate(map(len, bytes_a))), list(accumulate(map(len, bytes_b))))
-                names_a, names_b = list(map(str, a)), list(map(str, b))
-                groups = ";".join(
-                    ",".join(names_a[i0:i]) + "|" + ",".join(names_b[j0:j]) for (i0, j0), (i, j) in zip([(0, 0), *cuts], cuts)
-                )
-                found.append([a[i] << ID_BITS | b[j] for i, j in links])
-                counts.append((len(a), len(b), len(cuts), len(links), 1))
-            self.known[part] = len(self.groups)
-            self.groups.append(groups)
-            self.size += len(part) + len(groups) + 200
-        self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
-        self.links = np.concatenate([self.links, np.fromiter(chain.from_iterable(found), np.int64)])
+        texts = [p.encode() for p in parts]
+        whole = self.of_a.gives_back(ids_a, texts) & self.of_b.gives_back(ids_b, texts)
+        n_a, n_b = (np.where(whole, np.fromiter(map(len, ids), np.int64, len(ids)), 0) for ids in (ids_a, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(compress(ids, whole)), np.int64) for ids in (ids_a, ids_b))
+        before_a, before_b = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
+        last_a, last_b, link_a, link_b = align(
+            np.cumsum(self.of_a.lengths[a]), np.cumsum(self.of_b.lengths[b]), np.repeat(before_b, n_a), np.repeat(before_a, n_b)
+        )
+        part_a = np.repeat(np.arange(len(parts)), n_a)
+        per_part = lambda rows: np.bincount(rows, minlength=len(parts))
+        # Written out, a token follows all tokens of its own list before it, and the other list's of earlier groups;
+        # tokens of b follow those of a in their own group too.
+        ends_a, ends_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        written = np.empty(len(a) + len(b), object)
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        written[np.arange(len(a)) + np.append(0, ends_b)[group_a]] = np.where(last_a, self.of_a.last[a], self.of_a.within[a])
+        written[np.arange(len(b)) + ends_a[group_b]] = np.where(last_b, self.of_b.last[b], self.of_b.within[b])
+        ends = np.cumsum(n_a + n_b)
+        written = written.tolist()
+        groups = ["".join(written[s:e]) for s, e in zip((ends - n_a - n_b).tolist(), ends.tolist())]
+        self.known.update(zip(parts, range(len(self.groups), len(self.groups) + len(parts))))
+        self.groups += groups
+        self.size += sum(map(len, parts)) + sum(map(len, groups)) + 200 * len(parts)
+        counts = np.stack([n_a, n_b, per_part(part_a[last_a]), per_part(part_a[link_a]), whole], axis=1)
+        self.counts = np.concatenate([self.counts, counts])
+        self.links = np.concatenate([self.links, a[link_a] << ID_BITS | b[link_b]])
 
     def align_texts(self, texts: list[str]) -> pa.StructArray:
         """The alignment of each text, in the order of ``RESULT``."""
@@ -141,12 +181,10 @@ class Aligner:
         whole[row[self.counts[flat, 4] == 0]] = False
         flat, row = flat[whole[row]], row[whole[row]]
         totals = [np.bincount(row, self.counts[flat, k], len(texts)).astype(np.int64) for k in range(4)]
-        text = [";".join([groups[c] for c in of_text]) if w else "" for of_text, w in zip(codes, whole.tolist())]
+        text = ["".join([groups[c] for c in of_text])[:-1] if w else "" for of_text, w in zip(codes, whole.tolist())]
         # Every part's links, copied to where the part stands, then counted by row and pair.
         n_links = self.counts[flat, 3]
-        begins = (np.cumsum(self.counts[:, 3]) - self.counts[:, 3])[flat]
-        before = np.cumsum(n_links) - n_links
-        pairs = self.links[np.arange(n_links.sum()) + np.repeat(begins - before, n_links)]
+        pairs = self.links[ragged((np.cumsum(self.counts[:, 3]) - self.counts[:, 3])[flat], n_links)]
         row = np.repeat(row, n_links)
         # Pairs by rank, so that row and pair share an integer.
         distinct, rank = np.unique(pairs, return_inverse=True)
@@ -206,7 +244,8 @@ def link_table(aligned: DataFrame) -> DataFrame:
 def score_links(aligned: DataFrame) -> DataFrame:
     """``aligned`` plus ``n_best`` (links that are their first id's commonest) and ``count_sum`` (of all links' counts).
 
-    ``aligned`` is read several times, so it should be a stored table.
+    The links are shuffled by pair whatever the table's size: the number of
+    pairs grows with the corpus for long, so a broadcast would only do for a while.
     """
     (row,) = free_names(aligned, "row")
     numbered = stored(aligned.withColumn(row, F.monotonically_increasing_id()), "aligned")
@@ -214,7 +253,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
     times, best = F.col("times").cast("long"), F.col("best").cast("long")
     scores = (
         numbered.select(F.col(row).alias("row"), F.inline("links"))
-        .join(table, "pair")
+        .join(table.hint("merge"), "pair")
         .groupBy("row")
         .agg(F.sum(times * best).alias("n_best"), F.sum(times * F.col("count")).alias("count_sum"))
         .withColumnRenamed("row", row)

@@ -80,7 +80,9 @@ def test_galloping_search_finds_every_rank():
     for _ in range(300):
         long = sorted(rng.sample(range(400), rng.randint(1, 300)))
         short = sorted(rng.sample(range(long[-1] + 1), min(long[-1] + 1, rng.randint(1, 20))))
-        assert token_alignment.gallop(short, long) == [sum(x < s for x in long) for s in short]
+        ranks = [sum(x < s for x in long) for s in short]
+        known = np.array([rng.randint(0, r) for r in ranks])
+        assert token_alignment.gallop(np.array(short), np.array(long), known).tolist() == ranks
 
 
 def test_whitening_matches_exact_covariance(spark):
