@@ -9,8 +9,9 @@ shingle then fixes where the window would begin and end; those that would reach
 beyond the document go, and the rest are compared word by word.
 
 Everything runs as DataFrame expressions. A frequent shingle meets the
-benchmark in joins of a few columns, whose small side Spark broadcasts only if
-its stored size allows; otherwise adaptive execution splits skewed partitions.
+benchmark in joins of a few columns. The benchmark's shingles are counted and
+broadcast up to a fixed number; beyond it, adaptive execution splits the
+partitions of frequent ones.
 
 Defined cases: null texts and texts without words hold nothing and are in
 nothing; items shorter than a window are one window; items of the same id count
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.frames import free_names, stored
 
 SHINGLE = 3  # words
+MAX_BROADCAST = 2_000_000  # shingles, of 8 bytes each
 UPPER = "".join(map(chr, range(65, 91)))
 MARKS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 
@@ -69,10 +71,12 @@ def find_items(
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in made]
     key, words, found = free_names(docs, "key", "words", "found")
     # Should two documents share this hash, both are compared with the windows of either.
-    keyed = docs.select(*kept, F.xxhash64(f"`{doc}`", f"`{text}`").alias(key), plain_words(F.col(f"`{text}`")).alias(words))
+    identity, worded = F.xxhash64(f"`{doc}`", f"`{text}`"), plain_words(F.col(f"`{text}`"))
     windows = stored(item_windows(items, item, item_text, window), "windows")
-    given = keyed.select(F.col(key).alias("key"), F.col(words).alias("words"))
-    return verified(keyed.join(candidates(given, windows).toDF(key, found), key, "left"), words, found).drop(key, words, found)
+    begins = candidates(docs.select(identity.alias("key"), worded.alias("words")), windows).toDF(key, found)
+    # The join moves texts, which are smaller than their words.
+    matched = docs.select(*kept, identity.alias(key)).join(begins, key, "left").withColumn(words, worded)
+    return verified(matched, words, found).drop(key, words, found)
 
 
 def placed_shingles(texts: DataFrame, size: int, *columns: Column | str) -> DataFrame:
@@ -87,8 +91,10 @@ def candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     parts = [placed_shingles(windows.where(size == n), n, "words") for n in sizes]
     sought = stored(reduce(DataFrame.unionByName, parts), "shingles")
     parts = [placed_shingles(docs, n, "key", F.size("words").alias("n")) for n in sizes]
-    places = reduce(DataFrame.unionByName, parts).join(sought.select("shingle").distinct(), "shingle")
-    places = stored(places, "places")
+    wanted = stored(sought.select("shingle").distinct(), "wanted")
+    if wanted.count() <= MAX_BROADCAST:
+        wanted = F.broadcast(wanted)
+    places = stored(reduce(DataFrame.unionByName, parts).join(wanted, "shingle"), "places")
     counted = places.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarest = (
         sought.join(counted, "shingle", "left")
