@@ -1,5 +1,5 @@
-"""Stream forms of the per-record state jobs: previous speed, running totals,
-as-of owner lookups and delayed speeding warnings.
+"""Stream forms of the per-record state jobs: previous speed, running totals
+and delayed speeding warnings.
 
 Rows are grouped by vehicle and handed to a stateful processor
 (:mod:`keyflow.streaming.state`), so only one shuffle by plate happens and the
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.times import epoch_millis_utc
-from keyflow.operators.records import parse_plate_queries, parse_registry_lines, parse_speed_lines, valid
-from keyflow.plans.registry import NOT_FOUND, QUERIES, REGISTRY
+from keyflow.operators.records import parse_speed_lines, valid
 from keyflow.plans.speed import (
     ARRIVAL,
     FEED,
@@ -36,7 +35,7 @@ from keyflow.streaming.runner import (
     run_until_caught_up,
     run_until_idle,
 )
-from keyflow.streaming.state import DelayedAlerts, LatestKnown, PreviousValue, RunningSum, use_rocksdb_state
+from keyflow.streaming.state import DelayedAlerts, PreviousValue, RunningSum, use_rocksdb_state
 
 READING = "line_id long, received_at timestamp_ntz, car_id string, speed long"
 EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -90,36 +89,6 @@ def car_speed_totals_stream(
     return latest_per_key(spark, output, ["car_id"], ["readings", "total"])
 
 
-def owner_lookup_asof_stream(
-    spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None
-) -> DataFrame:
-    """Plate queries answered with the owner known when they arrived; the map is keyed state.
-
-    Registry lines and queries are one stream per plate; an update arriving at
-    the same instant as a query counts as earlier.
-    """
-    use_rocksdb_state(spark)
-    checkpoint, output = _paths(spark, "owner_lookup_asof_stream", checkpoint, output)
-    updates = parse_registry_lines(stream_table(spark, root, REGISTRY)).select(
-        "car_id", "received_at", "line_id", F.lit(0).alias("kind"), F.col("name").alias("value")
-    )
-    questions = parse_plate_queries(stream_table(spark, root, QUERIES)).select(
-        "car_id", "received_at", "line_id", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("value")
-    )
-    schema = "car_id string, received_at timestamp_ntz, line_id long, kind int, value string, known string"
-    answered = updates.unionByName(questions).groupBy("car_id").transformWithStateInPandas(
-        LatestKnown(["received_at", "kind", "line_id"], "value", "known"), schema, "Append", "None"
-    )
-    rows = answered.select(
-        "line_id",
-        "car_id",
-        F.coalesce("known", F.lit(NOT_FOUND)).alias("name"),
-        F.col("known").isNotNull().alias("found"),
-    )
-    run_until_caught_up(rows, batch_folder_writer(output), checkpoint, output_mode="append")
-    return delivered(spark, output).select("line_id", "car_id", "name", "found")
-
-
 def speeding_warnings_stream(
     spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -146,7 +115,7 @@ def speeding_notices_stream(
     timers = _fired_timers(notice_readings(stream_table(spark, root, FEED)), NOTICE_DELAY_SECONDS)
     message = F.concat(F.lit(NOTICE_PREFIX), F.col("car_id"), F.lit(NOTICE_SUFFIX))
     notices = timers.select("car_id", "fire_at", message.alias("message"))
-    run_until_idle(notices, batch_folder_writer(output), checkpoint)
+    run_until_idle(notices, batch_folder_writer(output), checkpoint, idle_batches=NOTICE_DELAY_SECONDS + 2)
     return delivered(spark, output).select("car_id", "fire_at", "message")
 
 

@@ -12,6 +12,7 @@ query's checkpoint.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -75,38 +76,72 @@ class RunningSum(StatefulProcessor):
         pass
 
 
-class LatestKnown(StatefulProcessor):
-    """As-of lookup: rows with ``kind`` 0 update the key's value, rows with 1 ask for it.
+class CorrectedLookup(StatefulProcessor):
+    """As-of lookup that corrects itself: rows with a ``value`` are dated updates, the others questions.
 
-    Updates and questions are ordered by ``order`` (an update at the same time
-    as a question counts as earlier when ``kind`` follows the time in
-    ``order``); each question gets ``out`` = the latest value so far, or null.
-    """
+    ``at`` alone decides what came first, not the order of reading. A question
+    gets the latest update at or before it (of equals, the one with the highest
+    ``line_id``). An update that is read later than a question which it precedes
+    changes the answer, and the question is answered once more with a higher
+    ``revision``. ``number`` counts the key's questions, so equal ones stay apart.
 
-    def __init__(self, order: Sequence[str], value: str, out: str) -> None:
-        self.order, self.value, self.out = list(order), value, out
+    The state holds all updates and questions of a key. Questions are only read
+    back for an update that is older than the newest of them.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.known = handle.getValueState("known", "value string")
+        self.updates = handle.getListState("updates", "at long, line_id long, value string")
+        self.questions = handle.getListState("questions", "number long, line_id long, at long")
+        self.seen = handle.getValueState("seen", "questions long, revisions long, newest long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, self.order)
-        start = self.known.get()[0] if self.known.exists() else None
-        filled = pdf[self.value].where(pdf["kind"] == 0).ffill()
-        if start is not None:
-            filled = filled.fillna(start)
-        pdf[self.out] = filled.astype(object)
-        updates = pdf[self.value][pdf["kind"] == 0]
-        if len(updates):
-            self.known.update((str(updates.iloc[-1]),))
-        questions = pdf[pdf["kind"] == 1].reset_index(drop=True)
-        questions[self.value] = questions[self.value].astype(object)
-        yield questions
+        known = sorted(self.updates.get()) if self.updates.exists() else []
+        count, revision, newest = self.seen.get() if self.seen.exists() else (0, 0, -(2**63))
+        for frame in rows:
+            is_update = frame["value"].notna()
+            told = frame[is_update]
+            fresh = set(zip(told["at"].tolist(), told["line_id"].tolist(), told["value"].tolist())).difference(known)
+            if fresh:
+                before, known = known, sorted([*known, *fresh])
+                self.updates.appendList(list(fresh))
+                if min(fresh)[0] <= newest:
+                    revision += 1
+                    yield from self.corrections(key, before, known, min(fresh)[0], revision)
+            asked = frame[~is_update]
+            if len(asked):
+                numbers = range(count, count + len(asked))
+                questions = list(zip(numbers, asked["line_id"].tolist(), asked["at"].tolist()))
+                self.questions.appendList(questions)
+                count, newest = count + len(asked), max(newest, int(asked["at"].max()))
+                yield self.answered(key, questions, latest_values(known, asked["at"]), revision)
+        self.seen.update((count, revision, newest))
+
+    def corrections(self, key, before: list, after: list, since: int, revision: int) -> Iterator[pd.DataFrame]:
+        """New answers for past questions from ``since`` on, where the updates ``after`` change them."""
+        past = (q for q in self.questions.get() if q[2] >= since)
+        while chunk := list(islice(past, 10_000)):
+            times = [q[2] for q in chunk]
+            pairs = zip(chunk, latest_values(before, times), latest_values(after, times))
+            changed = [(q, new) for q, old, new in pairs if old != new]
+            if changed:
+                yield self.answered(key, [q for q, _ in changed], [new for _, new in changed], revision)
+
+    @staticmethod
+    def answered(key, questions: list, values: list, revision: int) -> pd.DataFrame:
+        numbers, lines, _ = zip(*questions)
+        found = {"number": numbers, "line_id": lines, "revision": revision, "value": pd.Series(values, dtype=object)}
+        return pd.DataFrame({"key": key[0], "share": key[1], **found})
 
     def close(self) -> None:
         pass
 
 
+def latest_values(updates: list[tuple], times) -> list:
+    """For each time, the value of the last of the sorted ``updates`` at or before it, or none."""
+    places = np.searchsorted(np.array([u[0] for u in updates], np.int64), np.asarray(times, np.int64), side="right")
+    return [updates[p - 1][2] if p else None for p in places.tolist()]
+
+
 class DelayedAlerts(StatefulProcessor):
     """Arms a processing-time timer ``delay_ms`` after each reading above ``limit``.
 

@@ -163,7 +163,6 @@ def split_by_time(source_root: str, name: str, target_root: str, cuts: list) ->
         ("car_speed_totals_stream", speed.car_speed_totals, ["speed_lines"]),
         ("speeding_warnings_stream", speed.speeding_warnings, ["speed_lines"]),
         ("speeding_notices_stream", speed.speeding_notices, ["speed_lines"]),
-        ("owner_lookup_asof_stream", registry.owner_lookup_asof, ["owner_lines", "plate_queries"]),
     ],
 )
 def test_keyed_stream_restart_equals_batch(spark, scratch, stream_name, batch_job, tables):
