@@ -1,12 +1,13 @@
-"""Jobs that deliver totals to external stores and return the store's final state.
+"""Jobs that deliver totals to stores and topics and return what is stored there then.
 
-Without a store given, each job writes to a fresh location under the shared
-checkpoint folder (a versioned Parquet table, or a :class:`FileStore` folder)
-and reads it back.
+Without a location given, each job writes to a fresh one under the shared
+checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from keyflow.plans.exports import RECONCILE_SECONDS, passage_export_etl
 from keyflow.plans.traffic import TOPIC, dedup_passages, monitor_minute_cells_of, passages
 from keyflow.plans.words import lines, word_totals_of
 from keyflow.session import work_dir
-from keyflow.sinks.store import file_store, read_store, write_cells, write_hash_fields, write_through
+from keyflow.sinks.store import Connection, write_rows
 from keyflow.sinks.tables import latest_version, merge_totals, upsert_table, write_version
 from keyflow.sinks.topic import FolderTopic, TopicTarget, publish_batch, topic_records
 from keyflow.sources.tables import read_table
@@ -24,7 +25,6 @@ from keyflow.sources.tables import read_table
 EXISTING_COUNTS = "word_totals"
 HASH_NAME = "wc"
 WRITE_THROUGH_DB = 3
-CELL_TABLE = "car_flow"
 RECORDER_EXPORT = "recorder_lines"
 
 
@@ -42,42 +42,71 @@ def word_count_upsert(spark: SparkSession, root: str, table_path: str | None = N
     return spark.read.parquet(write_version(merged, target, version + 1))
 
 
-def word_count_hash(spark: SparkSession, root: str, store_dir: str | None = None, factory=None) -> DataFrame:
-    """Word totals written as fields of hash ``wc``, in bulk per task; returns the final hash."""
-    folder = store_dir or work_dir(spark, "kv_store")
-    write_hash_fields(word_totals_of(lines(spark, root)), factory or file_store(folder), HASH_NAME, "word", "count")
-    state = read_store(spark, folder, "hash").where(F.col("space") == HASH_NAME)
-    return state.select(F.col("space").alias("hash"), F.col("key").alias("field"), "value")
+def put_fields(
+    rows: DataFrame, keys: list[str], table: str, connect: Callable[[], Connection] | None, *columns: str
+) -> DataFrame:
+    """The stored fields after writing ``rows``: a field's last write wins, all others stay.
 
+    They are kept as a versioned table, written and committed by Spark. With
+    ``connect``, the rows' ``columns`` then go from there to the external store.
+    """
+    spark = rows.sparkSession
+    written, count = latest_version(spark, f"{table}/written")
+    stored, version = latest_version(spark, f"{table}/fields")
+    fields = spark.read.parquet(write_version(rows, f"{table}/written", count + 1))
+    if connect:
+        write_rows(fields.select(*columns), connect)
+    before = written if stored is None else stored
+    if before is None:
+        return fields
+    merged = fields.unionByName(before.join(fields, keys, "left_anti"))
+    return spark.read.parquet(write_version(merged, f"{table}/fields", version + 1))
+
+
+def word_count_hash(
+    spark: SparkSession, root: str, table: str | None = None, connect: Callable[[], Connection] | None = None
+) -> DataFrame:
+    """Word totals written as fields of the hash ``wc``; returns the whole hash.
 
-def word_count_write_through(spark: SparkSession, root: str, store_dir: str | None = None, factory=None) -> DataFrame:
-    """Word totals stored under their own keys in database 3, then the words handed on.
+    ``connect`` opens connections that take rows ``(field, value)``, such as
+    :class:`~keyflow.sinks.store.RedisHash`.
+    """
+    totals = word_totals_of(lines(spark, root))
+    fields = totals.select(F.lit(HASH_NAME).alias("hash"), F.col("word").alias("field"), F.col("count").cast("string").alias("value"))
+    return put_fields(fields, ["field"], table or work_dir(spark, "word_hash"), connect, "field", "value")
 
-    Returns the store's final state; the handed-on words are counted to drive
-    the writes.
+
+def word_count_write_through(
+    spark: SparkSession,
+    root: str,
+    table: str | None = None,
+    connect: Callable[[], Connection] | None = None,
+    downstream: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Word totals stored under their own keys in database 3; returns the whole database.
+
+    Once they are stored, ``downstream`` is given the written words (column
+    ``word``). ``connect`` opens connections that take rows ``(key, value)``.
     """
-    folder = store_dir or work_dir(spark, "kv_store")
-    emitted = write_through(
-        word_totals_of(lines(spark, root)), factory or file_store(folder), WRITE_THROUGH_DB, "word", "count"
-    )
-    emitted.count()
-    state = read_store(spark, folder, "db").where(F.col("space") == str(WRITE_THROUGH_DB))
-    return state.select(F.col("space").cast("int").alias("db"), "key", "value")
-
-
-def monitor_minute_cells(spark: SparkSession, root: str, store_dir: str | None = None, factory=None) -> DataFrame:
-    """Cumulative passage counts per monitor put as wide-column cells; returns the cells."""
-    folder = store_dir or work_dir(spark, "cell_store")
-    cells = monitor_minute_cells_of(read_table(spark, root, TOPIC))
-    write_cells(cells, factory or file_store(folder), CELL_TABLE)
-    state = read_store(spark, folder, "cell").where(F.col("space") == CELL_TABLE)
-    coords = F.from_json("key", "array<string>")
-    return state.select(
-        coords[0].alias("row_key"),
-        coords[1].alias("family"),
-        coords[2].alias("qualifier"),
-        F.col("value").cast("bigint").alias("value"),
-    )
+    table = table or work_dir(spark, "word_keys")
+    totals = word_totals_of(lines(spark, root))
+    keys = totals.select(F.lit(WRITE_THROUGH_DB).alias("db"), F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
+    state = put_fields(keys, ["key"], table, connect, "key", "value")
+    if downstream:
+        downstream(latest_version(spark, f"{table}/written")[0].select(F.col("key").alias("word")))
+    return state
+
+
+def monitor_minute_cells(
+    spark: SparkSession, root: str, table: str | None = None, connect: Callable[[], Connection] | None = None
+) -> DataFrame:
+    """Cumulative passage counts per monitor put as wide-column cells; returns all cells.
+
+    ``connect`` opens connections that take rows ``(row_key, family, qualifier, value)``.
+    """
+    cells = monitor_minute_cells_of(read_table(spark, root, TOPIC)).withColumn("value", F.col("value").cast("long"))
+    coordinates = ["row_key", "family", "qualifier"]
+    return put_fields(cells, coordinates, table or work_dir(spark, "cells"), connect, *coordinates, "value")
 
 
 PASSAGE_KEY = ["monitor_id", "car_id", "event_time", "speed"]

@@ -1,177 +1,100 @@
-"""Bulk writers for key-value and wide-column stores.
-
-Writers run inside the tasks on Arrow batches: each task opens one client,
-writes its rows in bulk and closes the client, so there is one connection per
-task and one round trip per batch rather than per row. Values are absolute
-totals, so a retried task or a replayed batch rewrites the same values (last
-write wins).
-
-Clients come from a factory called on the executors. :func:`redis_factory`
-builds Redis clients when the ``redis`` package is installed. :class:`FileStore`
-appends every write to JSON-lines files in a folder reachable from all tasks
-(a mounted shared folder, or a local one in local mode); it records exactly
-what a store would receive and can be read back with :func:`read_store`.
+"""Delivery to key-value and wide-column stores.
+
+Rows leave through a Spark data source writer: every task opens one connection,
+hands over its rows in Arrow batches and commits them together at its end, so a
+task that fails leaves nothing behind. Values are absolute totals, so a task
+that runs again, or a whole job that does, writes the same values once more.
+
+``connect`` builds the connection on the executors. :class:`RedisHash` and
+:class:`RedisKeys` are connections for Redis; any class with the methods of
+:class:`Connection` will do for other stores.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import time
-import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import Protocol
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-class StoreClient(Protocol):
-    def hset(self, name: str, mapping: dict[str, str]) -> None: ...
-
-    def set_many(self, db: int, mapping: dict[str, str]) -> None: ...
-
-    def put_cells(self, table: str, cells: list[tuple[str, str, str, str]]) -> None: ...
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-    def close(self) -> None: ...
 
+class Connection(Protocol):
+    def put(self, rows: list[tuple]) -> None:
+        """Takes rows, which stay invisible until :meth:`commit`."""
 
-def local_path(folder: str) -> str:
-    """A ``file:`` URI or plain path as a path the tasks can open."""
-    if folder.startswith("file:"):
-        return "/" + folder[len("file:"):].lstrip("/")
-    if "://" in folder:
-        raise ValueError(f"FileStore needs a mounted folder, not {folder!r}")
-    return folder
+    def commit(self) -> None:
+        """Makes all rows taken so far visible at once."""
 
+    def close(self) -> None:
+        """Ends the connection; rows that were not committed are dropped."""
 
-class FileStore:
-    """A store client that appends each write as one JSON line to its own file."""
 
-    def __init__(self, folder: str) -> None:
-        folder = local_path(folder)
-        os.makedirs(folder, exist_ok=True)
-        self._path = os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl")
-        self._out = open(self._path, "a", encoding="utf-8")
-        self._seq = 0
+class RedisHash:
+    """Fields of one hash: rows ``(field, value)``. Needs the ``redis`` package on the executors."""
 
-    def _write(self, record: dict) -> None:
-        self._seq += 1
-        record["written_at"] = time.time_ns()
-        record["seq"] = self._seq
-        self._out.write(json.dumps(record, ensure_ascii=False) + "\n")
+    def __init__(self, name: str, **options) -> None:
+        import redis
 
-    def hset(self, name: str, mapping: dict[str, str]) -> None:
-        for key, value in mapping.items():
-            self._write({"kind": "hash", "space": name, "key": key, "value": value})
+        self.name = name
+        self.client = redis.Redis(**options)
+        self.pipeline = self.client.pipeline(transaction=True)
 
-    def set_many(self, db: int, mapping: dict[str, str]) -> None:
-        for key, value in mapping.items():
-            self._write({"kind": "db", "space": str(db), "key": key, "value": value})
+    def put(self, rows: list[tuple]) -> None:
+        if rows:
+            self.pipeline.hset(self.name, mapping=dict(rows))
 
-    def put_cells(self, table: str, cells: list[tuple[str, str, str, str]]) -> None:
-        for row_key, family, qualifier, value in cells:
-            key = json.dumps([row_key, family, qualifier], ensure_ascii=False)
-            self._write({"kind": "cell", "space": table, "key": key, "value": value})
+    def commit(self) -> None:
+        self.pipeline.execute()
 
     def close(self) -> None:
-        self._out.close()
-
-
-def file_store(folder: str) -> Callable[[], StoreClient]:
-    """Factory of :class:`FileStore` clients writing under ``folder``."""
-    return lambda: FileStore(folder)
-
-
-def redis_factory(host: str, port: int = 6379, **options) -> Callable[[], StoreClient]:
-    """Factory of Redis-backed clients (needs the ``redis`` package on the executors)."""
+        self.client.close()
 
-    def make() -> StoreClient:
-        import redis
-
-        class _Redis:
-            def __init__(self) -> None:
-                self._clients: dict[int, object] = {}
-
-            def _db(self, db: int):
-                if db not in self._clients:
-                    self._clients[db] = redis.Redis(host=host, port=port, db=db, **options)
-                return self._clients[db]
 
-            def hset(self, name: str, mapping: dict[str, str]) -> None:
-                if mapping:
-                    self._db(0).hset(name, mapping=mapping)
+class RedisKeys(RedisHash):
+    """Keys of one database: rows ``(key, value)``."""
 
-            def set_many(self, db: int, mapping: dict[str, str]) -> None:
-                if mapping:
-                    self._db(db).mset(mapping)
+    def __init__(self, db: int, **options) -> None:
+        super().__init__("", db=db, **options)
 
-            def put_cells(self, table: str, cells: list[tuple[str, str, str, str]]) -> None:
-                raise NotImplementedError("Redis has no wide-column cells")
+    def put(self, rows: list[tuple]) -> None:
+        if rows:
+            self.pipeline.mset(dict(rows))
 
-            def close(self) -> None:
-                for client in self._clients.values():
-                    client.close()
 
-        return _Redis()
+@dataclass
+class Written(WriterCommitMessage):
+    rows: int
 
-    return make
 
+class StoreWriter(DataSourceArrowWriter):
+    def __init__(self, connect: Callable[[], Connection]) -> None:
+        self.connect = connect
 
-def _write_in_tasks(df: DataFrame, write: Callable[[StoreClient, pd.DataFrame], None], factory) -> int:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = factory()
-        written = 0
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
+        connection, rows = self.connect(), 0
         try:
-            for pdf in batches:
-                write(client, pdf)
-                written += len(pdf)
+            for batch in iterator:
+                connection.put(list(zip(*(column.to_pylist() for column in batch.columns))))
+                rows += len(batch)
+            connection.commit()
         finally:
-            client.close()
-        yield pd.DataFrame({"written": [written]})
-
-    result = df.mapInPandas(run, "written long").agg(F.sum("written")).first()
-    return int(result[0] or 0)
-
-
-def write_hash_fields(df: DataFrame, factory, hash_name: str, field: str, value: str) -> int:
-    """``HSET hash_name field value`` for every row, in bulk per task; returns the row count."""
-    rows = df.select(F.col(field).alias("f"), F.col(value).cast("string").alias("v"))
-    return _write_in_tasks(rows, lambda c, pdf: c.hset(hash_name, dict(zip(pdf["f"], pdf["v"]))), factory)
+            connection.close()
+        return Written(rows)
 
 
-def write_cells(df: DataFrame, factory, table: str) -> int:
-    """Put ``(row_key, family, qualifier, value)`` cells, overwriting by coordinates."""
-    rows = df.select("row_key", "family", "qualifier", F.col("value").cast("string").alias("value"))
-    return _write_in_tasks(
-        rows, lambda c, pdf: c.put_cells(table, list(pdf.itertuples(index=False, name=None))), factory
-    )
-
-
-def write_through(df: DataFrame, factory, db: int, key: str, value: str) -> DataFrame:
-    """Store ``key -> value`` in database ``db``, then hand the keys on.
-
-    Each task writes its batch before yielding the batch's keys, so a key is
-    emitted only after its value is stored. Lazy: runs when the result is used.
-    """
-    rows = df.select(F.col(key).alias("k"), F.col(value).cast("string").alias("v"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = factory()
-        try:
-            for pdf in batches:
-                client.set_many(db, dict(zip(pdf["k"], pdf["v"])))
-                yield pd.DataFrame({key: pdf["k"]})
-        finally:
-            client.close()
+def write_rows(df: DataFrame, connect: Callable[[], Connection]) -> None:
+    """Puts every row of ``df``, as a tuple of its columns, into the store; returns when all are visible."""
 
-    return rows.mapInPandas(run, f"`{key}` string")
+    class Store(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "keyflow_store"
 
+        def writer(self, schema, overwrite) -> StoreWriter:
+            return StoreWriter(connect)
 
-def read_store(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The final state of a :class:`FileStore` folder: the last write per ``(space, key)``."""
-    schema = "kind string, space string, key string, value string, written_at long, seq long"
-    rows = spark.read.schema(schema).json(folder).where(F.col("kind") == kind)
-    latest = F.max_by("value", F.struct("written_at", "seq")).alias("value")
-    return rows.groupBy("space", "key").agg(latest)
+    df.sparkSession.dataSource.register(Store)
+    df.write.format("keyflow_store").mode("append").save()

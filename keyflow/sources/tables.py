@@ -25,8 +25,12 @@ def stream_table(
     root: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of the same table, with the schema taken from its footer."""
+    """Streaming read of the same table, with the schema taken from its footer.
+
+    At most one of the two limits may be given.
+    """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     # The last character as a one-letter class turns the path into a glob
@@ -36,4 +40,6 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(glob)

@@ -19,6 +19,7 @@ from keyflow.plans.exports import EXPORT, finished_export_lines
 from keyflow.plans.traffic import EVENT_ORDER, TOPIC, minute_flow_of, monitor_flow_of
 from keyflow.plans.words import FEED as TEXT_FEED
 from keyflow.session import work_dir
+from keyflow.sinks.files import number_files
 from keyflow.sinks.topic import FolderTopic, TopicTarget, latest_values, publish_batch, topic_records
 from keyflow.sources.tables import stream_table
 from keyflow.sources.topic import decode_records, distinct_records
@@ -172,35 +173,45 @@ def rolling_passage_files(
     root: str,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_records_per_file: int = 100_000,
+    max_file_bytes: int = 256 << 20,
     roll_seconds: int | None = None,
+    max_trigger_bytes: int = 64 << 30,
 ) -> DataFrame:
     """Topic values written as UTF-8 lines into one folder per publish hour, read back.
 
-    Files close at the end of every micro-batch, so a processing-time trigger
-    of ``roll_seconds`` bounds the time a file covers; ``max_records_per_file``
-    bounds its size (values here are at most a few kilobytes, which keeps files
-    far below 256 MiB). The file sink's commit log makes readers see finished
-    files only, and a restart neither loses nor repeats lines.
+    A file ends when the next line would take it beyond ``max_file_bytes``, and
+    at the end of its micro-batch. Micro-batches take at most
+    ``max_trigger_bytes`` of input, which should be what the cluster writes
+    within the time that a file may cover; ``roll_seconds`` starts one that
+    often, otherwise they follow each other at once. Either way the job returns
+    when all input is written. Readers see finished files only, and a restart
+    neither loses nor repeats lines.
     """
     checkpoint, output = _paths(spark, "rolling_passage_files", checkpoint, output)
-    records = distinct_records(stream_table(spark, root, TOPIC)).where(F.col("value").isNotNull())
+    topic = stream_table(spark, root, TOPIC, max_bytes_per_trigger=max_trigger_bytes)
+    records = distinct_records(topic).where(F.col("value").isNotNull())
     lines = records.select(
         F.replace(F.substring(minute_text("timestamp"), 1, 13), F.lit(" "), F.lit("--")).alias("bucket"),
         F.col("value").cast("string").alias("value"),
     )
     writer = (
-        lines.writeStream.format("text")
+        number_files(lines, "bucket", "value", max_file_bytes)
+        .writeStream.format("text")
         .option("checkpointLocation", checkpoint)
-        .option("maxRecordsPerFile", str(max_records_per_file))
-        .partitionBy("bucket")
+        .partitionBy("bucket", "file")
     )
-    writer = writer.trigger(processingTime=f"{roll_seconds} seconds") if roll_seconds else writer.trigger(availableNow=True)
-    await_end(writer.start(output))
+    if roll_seconds:
+        query = writer.trigger(processingTime=f"{roll_seconds} seconds").start(output)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    else:
+        await_end(writer.trigger(availableNow=True).start(output))
     return read_rolled_files(spark, output)
 
 
 def read_rolled_files(spark: SparkSession, path: str) -> DataFrame:
     """``bucket, line`` from the committed files of a rolling text folder."""
-    rows = spark.read.schema("value string, bucket string").option("lineSep", "\n").text(path)
+    rows = spark.read.schema("value string, bucket string, file string").option("lineSep", "\n").text(path)
     return rows.select("bucket", F.col("value").alias("line"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
+
+import pytest
 
 from keyflow.plans import delivery, registry, traffic
-from keyflow.sinks.store import file_store, read_store, write_hash_fields
+from keyflow.sinks.store import write_rows
 from keyflow.streaming import jobs
 from keyflow.streaming.reload import latest_snapshot, reload_on_change
 from tests.compare import spark_rows
@@ -23,15 +27,63 @@ def test_passage_upsert_replay_changes_nothing(spark, scratch):
     assert first.count() == traffic.passage_dedup(spark, root).count()
 
 
-def test_store_keeps_last_write(spark, scratch):
-    folder = os.path.join(scratch, "store")
-    df1 = spark.createDataFrame([("a", 1), ("b", 1)], "word string, n long")
-    df2 = spark.createDataFrame([("a", 2)], "word string, n long")
-    write_hash_fields(df1, file_store(folder), "wc", "word", "n")
-    write_hash_fields(df2, file_store(folder), "wc", "word", "n")
-    write_hash_fields(df2, file_store(folder), "wc", "word", "n")
-    got = sorted((r.key, r.value) for r in read_store(spark, folder, "hash").collect())
-    assert got == [("a", "2"), ("b", "1")]
+class FolderConnection:
+    """Stands in for a store: what is committed becomes one file of a folder."""
+
+    def __init__(self, folder, fails_at=None):
+        self.folder, self.fails_at, self.rows = folder, fails_at, []
+
+    def put(self, rows):
+        self.rows += rows
+        if self.fails_at in [r[0] for r in rows]:
+            raise ConnectionError("made up for the test")
+
+    def commit(self):
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w", encoding="utf-8") as file:
+            json.dump(self.rows, file)
+
+    def close(self):
+        self.rows = None
+
+
+def received(folder):
+    rows = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            rows += map(tuple, json.load(file))
+    return sorted(rows)
+
+
+def test_a_store_receives_every_row_and_none_of_a_failed_task(spark, scratch):
+    rows = spark.range(1000, numPartitions=4).selectExpr("cast(id as string) AS k", "id AS v")
+    write_rows(rows, lambda: FolderConnection(scratch))
+    assert received(scratch) == sorted((str(n), n) for n in range(1000)) and len(os.listdir(scratch)) == 4
+    partial = os.path.join(scratch, "partial")
+    os.mkdir(partial)
+    with pytest.raises(Exception, match="made up for the test"):
+        write_rows(rows, lambda: FolderConnection(partial, fails_at="990"))
+    # Whole tasks or nothing, and never the one that failed.
+    assert len(received(partial)) % 250 == 0 and not {str(n) for n in range(750, 1000)} & {k for k, _ in received(partial)}
+
+
+def test_word_counts_reach_store_and_downstream(spark, scratch):
+    root, store, heard = data_root("sf0.001"), os.path.join(scratch, "store"), []
+    os.mkdir(store)
+    state = delivery.word_count_write_through(
+        spark, root, os.path.join(scratch, "table"), lambda: FolderConnection(store),
+        downstream=lambda words: heard.extend((r.word, len(received(store))) for r in words.collect()),
+    )
+    totals = sorted((r.key, r.value) for r in state.collect())
+    assert totals == received(store)
+    # Words are handed on after all of them were stored.
+    assert sorted(heard) == [(word, len(totals)) for word, _ in totals]
+
+
+def test_fields_keep_their_last_write(spark, scratch):
+    table = os.path.join(scratch, "hash")
+    for rows in ([("a", "1"), ("b", "1")], [("a", "2")], [("c", "3"), ("a", "2")]):
+        state = delivery.put_fields(spark.createDataFrame(rows, "field string, value string"), ["field"], table, None)
+    assert sorted(map(tuple, state.collect())) == [("a", "2"), ("b", "1"), ("c", "3")]
 
 
 def test_registry_reload_versions(spark, scratch):

@@ -7,11 +7,14 @@ restart sees the rest as new files.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.plans import registry, speed, traffic, words
+from keyflow.sinks.files import number_files
 from keyflow.sources.files import stream_text_folder
 from keyflow.streaming import jobs, keyed
 from keyflow.streaming.runner import batch_folder_writer, delivered, run_until_caught_up
@@ -74,23 +77,32 @@ def test_resumable_word_count(spark, scratch):
     _, final = run_in_two_goes(spark, scratch, "text_lines", jobs.resumable_word_count,
                                output=os.path.join(scratch, "out"))
     from keyflow.functions.text import tokens_on_space
-    from pyspark.sql import functions as F
 
     batch = (words.lines(spark, data_root("sf0.01")).select(F.explode(tokens_on_space("line")).alias("word"))
              .groupBy("word").count())
     assert spark_rows(final, ["word", "count"]) == spark_rows(batch, ["word", "count"])
 
 
-def test_rolling_files_restart_keeps_multiset(spark, scratch):
+def test_rolling_files_stay_small_and_restart_keeps_lines(spark, scratch):
+    limit = 20_000  # some junk values of the table have several kilobytes
     _, final = run_in_two_goes(spark, scratch, "passage_records", jobs.rolling_passage_files,
-                               output=os.path.join(scratch, "files"), max_records_per_file=1000)
-    once = jobs.rolling_passage_files(spark, data_root("sf0.01"), max_records_per_file=1000)
+                               output=os.path.join(scratch, "files"), max_file_bytes=limit, roll_seconds=1)
+    once = jobs.rolling_passage_files(spark, data_root("sf0.01"))
     assert spark_rows(final, ["bucket", "line"]) == spark_rows(once, ["bucket", "line"])
-    for dirpath, _, files in os.walk(os.path.join(scratch, "files")):
-        for f in files:
-            if f.endswith(".txt"):
-                with open(os.path.join(dirpath, f), "rb") as fh:
-                    assert fh.read().count(b"\n") <= 1000
+    sizes = [os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(os.path.join(scratch, "files")) for f in files if f.endswith(".txt")]
+    assert max(sizes) <= limit
+
+
+def test_files_end_before_the_byte_limit(spark, scratch):
+    sizes = [10, 600, 10, 499, 499, 2000, 700, 1, 1, 300, 300, 300, 300]
+    rows = [(n % 2 and "a" or None, "é" * (s // 2)) for n, s in enumerate(sizes * 4)]
+    numbered = number_files(spark.createDataFrame(rows, "bucket string, value string").repartition(2), "bucket", "value", 1000)
+    with_task = numbered.withColumn("task", F.spark_partition_id()).collect()
+    files = defaultdict(list)
+    for r in with_task:
+        files[r.task, r.bucket, r.file].append(len(r.value.encode()) + 1)
+    assert len(with_task) == len(rows) and all(sum(f) <= 1000 or len(f) == 1 for f in files.values())
+    assert len(files) < len(rows)
 
 
 def test_text_folder_stream_skips_hidden_and_in_flight(spark, scratch):
