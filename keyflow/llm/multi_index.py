@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.frames import stored
 
 BLOCK = 2048  # rows that meet in one task, and queries
+ROUNDING = 1e-12  # more than an inner product can round off, as a share of both vectors' lengths
 QUERIES_AT_ONCE = 32  # queries of a block compared at once; all rows of a block may tie
 
 
@@ -107,6 +108,7 @@ def search(
     for row in placed.groupBy("cell").count().collect():  # at most one row per cell
         sizes[row["cell"]] = row["count"]
     group, parts = cell_groups(sizes)
+    enough = max(share * total, k + 1)  # small tables: all neighbours and the query itself
     query_parts = -(-placed.where("q").count() // BLOCK) or 1
 
     def sample_bound(x: np.ndarray, own: int, order: np.ndarray) -> float:
@@ -114,7 +116,7 @@ def search(
         wants = np.zeros(cells, bool)
         wants[order] = True
         score = sample[: len(sample_id)][wants[sample_cell[: len(sample_id)]] & (sample_id != own)] @ x
-        return float(np.partition(score, -k)[-k]) - 1e-9 if len(score) >= k else float("-inf")
+        return float(np.partition(score, -k)[-k]) if len(score) >= k else float("-inf")
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each query once for every part of every group that holds cells it wants."""
@@ -124,7 +126,7 @@ def search(
             ids = batch.column(0).to_numpy()
             row, groups, part, wanted, least = [], [], [], [], []
             for n in range(len(x)):
-                order = np.array(cells_by_nearness(near_1[n], near_2[n], sizes, share * total), np.int64)
+                order = np.array(cells_by_nearness(near_1[n], near_2[n], sizes, enough), np.int64)
                 bound = sample_bound(x[n], ids[n], order)
                 for g in np.unique(group[order]).tolist():
                     mine = order[group[order] == g]
@@ -148,6 +150,7 @@ def search(
         q_id, x_id = queries.column("id").to_numpy(), block.column("id").to_numpy()
         cell = block.column("cell").to_numpy()
         bound = queries.column("least").to_numpy()
+        longest = np.linalg.norm(x, axis=1).max()
         wants = np.zeros((len(q), cells), bool)
         lists = queries.column("wanted").combine_chunks()
         wants[np.repeat(np.arange(len(q)), np.diff(np.asarray(lists.offsets))), lists.flatten().to_numpy()] = True
@@ -157,8 +160,8 @@ def search(
             allowed = wants[at : at + QUERIES_AT_ONCE, cell] & (some_id[:, None] != x_id)
             score = np.where(allowed, some @ x.T, -np.inf)
             # Matrix products round equal vectors differently, so ties at the end are kept until scores are exact.
-            least = np.partition(score, -k, axis=1)[:, -k] - 1e-9 if score.shape[1] > k else np.full(len(some), -np.inf)
-            least = np.maximum(least, bound[at : at + QUERIES_AT_ONCE])
+            least = np.partition(score, -k, axis=1)[:, -k] if score.shape[1] > k else np.full(len(some), -np.inf)
+            least = np.maximum(least, bound[at : at + QUERIES_AT_ONCE]) - ROUNDING * longest * np.linalg.norm(some, axis=1)
             i, j = np.nonzero((score >= least[:, None]) & (score > -np.inf))
             exact = (some[i] * x[j]).sum(1)
             order = np.lexsort((x_id[j], -exact, i))

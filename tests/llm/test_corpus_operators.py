@@ -179,6 +179,41 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert abs(r.n - r.t) <= 400
 
 
+def plain_targets(sizes: dict, weights: dict) -> dict:
+    """All words shared out by weight; what a source cannot take goes to the others."""
+    total, full, open_ = sum(sizes.values()), {}, dict(weights)
+    while open_:
+        rate = (total - sum(full.values())) / sum(open_.values())
+        over = {s: 3 * sizes[s] for s, w in open_.items() if w * rate > 3 * sizes[s]}
+        if not over:
+            return full | {s: w * rate for s, w in open_.items()}
+        full |= over
+        open_ = {s: w for s, w in open_.items() if s not in over}
+    return full
+
+
+def test_mix_of_uneven_documents_comes_near_its_targets(spark):
+    rng = random.Random(12)
+    rows = [(None if n % 9 == 0 else n, int(12 * 1.8 ** rng.uniform(0, 9)), f"s{n % 7 * n % 5}") for n in range(1500)]
+    rows += [(9000 + n, 4000 if n < 3 else 15, "few") for n in range(30)]
+    sized = spark.createDataFrame(rows, "doc_id long, size long, source string")
+    sizes = Counter()
+    for _, size, source in rows:
+        sizes[source] += size
+    weights = {s: n % 3 + 1 for n, s in enumerate(sorted(sizes))}
+    found = Counter()
+    for seed in range(3):
+        mixed = source_mix.mix_sources(sized, spark.createDataFrame(list(weights.items()), "source string, weight int"), seed=seed).collect()
+        taken = Counter()
+        for r in mixed:
+            taken[r.source] += r.copies * r["size"]
+            found[r.source, r.copies] += 1
+        assert len(mixed) == len(rows) and max(r.copies for r in mixed) <= 3
+        for source, target in plain_targets(sizes, weights).items():
+            assert abs(taken[source] - target) <= max(0.01 * target, 30), source
+    assert len(found) > len(sizes)
+
+
 def test_conversations_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "[\\INST] <\\\\s>", None, "", "5:x", "[ROLE]a[/ROLE]", "plain"]
     rows = [(c, t, role, text) for c, role in enumerate(["user", "assistant", "system", "tool", "a</s>:[INST]", None]) for t, text in enumerate(texts)]
@@ -233,6 +268,17 @@ def test_search_recall_and_odd_vectors(spark):
     assert set(found) == set(range(0, 600, 20)) and hits >= 0.9 * 300
 
 
+def test_search_of_few_rows_and_of_long_equal_vectors(spark):
+    few = spark.createDataFrame([(n, [float(n % 3), 1.0, float(-n)]) for n in range(10)], "vec_id long, embedding array<double>")
+    found = multi_index.search(few, F.lit(True), k=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [9] * 10
+    rng = np.random.default_rng(3)
+    long = (rng.normal(size=64) * 1e9).tolist()
+    equal = spark.createDataFrame([(n, long) for n in range(300)], "vec_id long, embedding array<double>")
+    found = multi_index.search(equal, F.col("vec_id") == 5, k=6).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [0, 1, 2, 3, 4, 6]
+
+
 def test_empty_tables(spark, docs):
     none, folder = docs.limit(0), os.environ["TOKENIZER_DIR"]
     measured = quality_rules.measure_documents(none)
