@@ -6,8 +6,10 @@ aggregates; where an estimate is too near the threshold to be trusted, the
 sites are counted exactly. A boilerplate line stays in the document with the
 smallest id that has it, so that no content vanishes with its last copy.
 
-Lines are compared by a 128-bit hash of their trimmed text. Short lines count like
-long ones, as notices and menu entries are short; blank lines are layout and stay.
+Lines are compared by a 128-bit hash of their trimmed text. A sentence that eight
+sites share was hardly written eight times, but a short line may well have been,
+so short ones must in addition be on a large share of all sites. Lines without a
+letter, such as brackets and rules, are layout and stay.
 
 Defined cases: a null text stays null and has no lines; a null site is no site;
 a null id counts as larger than any other; repeated rows are treated alike; an
@@ -17,11 +19,15 @@ like the results are replaced.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.frames import SPACES, free_names, stored
 
+SHORT = 30  # characters
+SHORT_SHARE = 0.5  # of all sites, that a short line must be on
 MARGIN = 0.1  # estimates within this share of the threshold are counted exactly; six standard errors of a sketch
 
 
@@ -31,36 +37,40 @@ def line_keys(line: Column) -> tuple[Column, Column]:
 
 
 def text_lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
-    """``id, site, t, pos, h1, h2`` of every line that is not blank; ``t`` is a hash of the whole text."""
+    """``id, site, t, pos, short, h1, h2`` of every line with a letter; ``t`` is a hash of the whole text."""
     split = docs.select(
         F.col(doc_id).cast("long").alias("id"), F.col(site).alias("site"), F.xxhash64(text).alias("t"), F.split(text, "\n").alias("lines")
     )
     lines = split.select("id", "site", "t", F.posexplode("lines").alias("pos", "line"))
-    return lines.where(F.length(F.btrim("line", F.lit(SPACES))) > 0).select("id", "site", "t", "pos", *line_keys(F.col("line")))
+    short = F.length(F.btrim("line", F.lit(SPACES))) < SHORT
+    return lines.where(F.col("line").rlike(r"\p{L}")).select("id", "site", "t", "pos", short.alias("short"), *line_keys(F.col("line")))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``h1, h2, keeper``: lines on at least ``min_sites`` sites and the smallest document id that has them."""
+    """``h1, h2, keeper``: lines on enough sites and the smallest document id that has them."""
+    n_sites = lines.select("site").distinct().where("site is not null").count()
+    needed = F.when(F.col("short"), max(min_sites, math.ceil(SHORT_SHARE * n_sites))).otherwise(min_sites)
     spread = stored(
         lines.groupBy("h1", "h2")
-        .agg(F.hll_sketch_agg(F.xxhash64("site")).alias("sites"), F.min("id").alias("keeper"), F.count("site").alias("n"))
-        .where(F.col("n") >= min_sites)
-        .select("h1", "h2", "keeper", F.hll_sketch_estimate("sites").alias("sites"))
-        .where(F.col("sites") >= min_sites * (1 - MARGIN)),
+        .agg(F.hll_sketch_agg(F.xxhash64("site")).alias("sites"), F.min("id").alias("keeper"), F.count("site").alias("n"), F.first("short").alias("short"))
+        .withColumn("needed", needed)
+        .where("n >= needed")
+        .select("h1", "h2", "keeper", "needed", F.hll_sketch_estimate("sites").alias("sites"))
+        .where(F.col("sites") >= F.col("needed") * (1 - MARGIN)),
         "line-spread",
     )
-    sure = F.col("sites") > min_sites * (1 + MARGIN)
+    sure = F.col("sites") > F.col("needed") * (1 + MARGIN)
     near = spread.where(~sure)
     counted = (
-        lines.join(near.select("h1", "h2"), ["h1", "h2"], "left_semi")
+        lines.join(near.select("h1", "h2", "needed"), ["h1", "h2"])
         .where("site is not null")
-        .select("h1", "h2", "site")
+        .select("h1", "h2", "needed", "site")
         .distinct()
-        .groupBy("h1", "h2")
+        .groupBy("h1", "h2", "needed")
         .count()
-        .where(F.col("count") >= min_sites)
+        .where("count >= needed")
     )
-    return spread.where(sure).union(near.join(counted.select("h1", "h2"), ["h1", "h2"], "left_semi").select(spread.columns)).drop("sites")
+    return spread.where(sure).union(near.join(counted, ["h1", "h2"], "left_semi")).select("h1", "h2", "keeper")
 
 
 def remove_boilerplate(
@@ -75,17 +85,17 @@ def remove_boilerplate(
         .groupBy("id", "t")
         .agg(F.collect_set("pos").alias("removed"))
     )
-    removed = removed.withColumnsRenamed({"id": "_removed_id_", "t": "_removed_t_", "removed": "_removed_"})
-    (parts,) = free_names(docs, "parts")
+    parts, of_id, of_text, gone = free_names(docs, "parts", "of_id", "of_text", "gone")
+    removed = removed.withColumnsRenamed({"id": of_id, "t": of_text, "removed": gone})
     kept = F.expr(
-        f"transform(array_except(sequence(0, size({parts}) - 1), _removed_), i -> get({parts}, i))"
+        f"transform(array_except(sequence(0, size({parts}) - 1), {gone}), i -> get({parts}, i))"
     )
-    changed = F.col("_removed_").isNotNull()
+    changed = F.col(gone).isNotNull()
     return (
         docs.drop("n_lines", "n_removed_lines")
         .join(
             removed,
-            F.col(doc_id).cast("long").eqNullSafe(F.col("_removed_id_")) & (F.xxhash64(text) == F.col("_removed_t_")),
+            F.col(doc_id).cast("long").eqNullSafe(F.col(of_id)) & (F.xxhash64(text) == F.col(of_text)),
             "left",
         )
         .withColumn(parts, F.split(text, "\n"))
@@ -93,8 +103,8 @@ def remove_boilerplate(
             {
                 text: F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(text)),
                 "n_lines": F.coalesce(F.size(parts), F.lit(0)).cast("long"),
-                "n_removed_lines": F.coalesce(F.size("_removed_"), F.lit(0)).cast("long"),
+                "n_removed_lines": F.coalesce(F.size(gone), F.lit(0)).cast("long"),
             }
         )
-        .drop(parts, "_removed_id_", "_removed_t_", "_removed_")
+        .drop(parts, of_id, of_text, gone)
     )

@@ -179,6 +179,29 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert abs(r.n - r.t) <= 400
 
 
+def test_removed_lines_match_a_plain_count(spark):
+    rng = random.Random(21)
+    shared = [f"shared sentence number {n} of the made-up notices" for n in range(12)]
+    # On every second site at most, as in code and dialogue.
+    common = ["return x;", "Thank you."]
+    rows = []
+    for n in range(400):
+        site = None if n % 37 == 0 else f"site{n % 24}"
+        lines = [f"own line {n}", "}", "----", *rng.sample(shared[: 1 + n % 24 // 2], 1), "All rights reserved."]
+        rows.append((n, "\n".join(lines + (common if n % 24 < 11 else [])), site, 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _removed_ int")
+    sites, first = defaultdict(set), {}
+    for n, text, site, _ in rows:
+        for line in text.split("\n"):
+            sites[line].add(site)
+            first.setdefault(line, n)
+    gone = {t for t, s in sites.items() if re.search("[a-z]", t) and len(s - {None}) >= (8 if len(t) >= 30 else 12)}
+    assert "All rights reserved." in gone and not gone & {*common, "}", "----"} and gone & set(shared) and set(shared) - gone
+    for r in line_dedup.remove_boilerplate(docs).collect():
+        lines = rows[r.doc_id][1].split("\n")
+        assert r.text.split("\n") == [t for t in lines if t not in gone or first[t] == r.doc_id]
+
+
 def plain_targets(sizes: dict, weights: dict) -> dict:
     """All words shared out by weight; what a source cannot take goes to the others."""
     total, full, open_ = sum(sizes.values()), {}, dict(weights)
