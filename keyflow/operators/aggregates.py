@@ -17,11 +17,6 @@ def count_by(df: DataFrame, keys: Sequence[str | Column], out: str = "count") ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def keyed_reduce(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Fold each key's rows with built-in aggregates, e.g. ``total=F.sum("speed")``."""
-    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggregates.items()])
-
-
 def explode_tokens(df: DataFrame, tokens: Column, keep: Sequence[str], pos: str = "pos", token: str = "token") -> DataFrame:
     """One row per token with its 0-based position."""
     return df.select(*keep, F.posexplode(tokens).alias(pos, token))

@@ -10,14 +10,17 @@ leading timestamp), and work in two levels:
 2. a small table with one row per ``(key, segment)`` carries the effect of all
    earlier segments (a sum, a last value), and is joined back.
 
-The join reuses the ``(key, segment)`` hash partitioning of step 1, so the big
-side is shuffled once. Key columns must not be null, and ordering columns are
-ascending; ``segment`` must never decrease along the ordering.
+The table comes from the last row of each segment, so it needs the columns that
+the rows need anyway, and Spark reads and shuffles the input once for both,
+unless rows carry further columns. Key columns must not be null, and ordering
+columns are ascending; ``segment`` must never decrease along the ordering.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,36 +40,76 @@ def daily(column: str) -> Column:
     return days_since_epoch(column)
 
 
-def _ordering(order: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
+def _segmented(df: DataFrame, keys: Sequence[str], segment: Column) -> tuple[DataFrame, list[str]]:
+    part = [*keys, _SEG]
+    return _without_nulls(df.withColumn(_SEG, segment), part), part
 
 
-def _segmented(df: DataFrame, keys: Sequence[str], segment: Column) -> tuple[DataFrame, list[str]]:
-    return df.withColumn(_SEG, segment), [*keys, _SEG]
+def _without_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drops what the join with the carried values would drop, before the shuffle and alike for both of its sides."""
+    return df.where(reduce(and_, [F.col(c).isNotNull() for c in columns]))
 
 
-def running_total(
+def _ends_segment(part: Sequence[str], order: Sequence[str]) -> Column:
+    """Whether a row is the last of its segment.
+
+    Taking what a segment carries on from this row, rather than from an
+    aggregate, needs the same columns as the rows themselves, so Spark shuffles
+    and reads the input once for both.
+    """
+    return F.lead(F.lit(1)).over(Window.partitionBy(*part).orderBy(*order)).isNull()
+
+
+def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: Column | str,
-    out: str,
     segment: Column,
+    sums: Mapping[str, Column | str] | None = None,
+    maxima: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one."""
-    v = F.col(value) if isinstance(value, str) else value
-    seg_df, part = _segmented(df.withColumn("_v", v), keys, segment)
+    """Add each named sum and maximum over the key's rows up to and including this one.
+
+    Both can be merged, so a segment takes over what all earlier ones came to.
+    So can whatever follows from sums: a mean from a sum and a count, distinct
+    values from a count of first occurrences (:func:`first_occurrence`).
+    """
+    named = {**(sums or {}), **(maxima or {})}
+    merge = {name: F.sum if name in (sums or {}) else F.max for name in named}
+    inputs = [c if isinstance(c, str) else f"_v{n}" for n, c in enumerate(named.values())]
+    computed = {name: c for name, c in zip(inputs, named.values()) if not isinstance(c, str)}
+    seg_df, part = _segmented(df.withColumns(computed), keys, segment)
     upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = seg_df.withColumn("_inner", F.sum("_v").over(upto))
     before = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        inner.groupBy(*part)
-        .agg(F.sum("_v").alias("_seg_total"))
-        .select(*part, F.sum("_seg_total").over(before).alias("_carry"))
+    inner = seg_df.withColumns({f"_in{n}": f(v).over(upto) for n, (v, f) in enumerate(zip(inputs, merge.values()))})
+    carry = inner.withColumn("_end", _ends_segment(part, order)).where("_end").select(
+        *part, *[f(f"_in{n}").over(before).alias(f"_carry{n}") for n, f in enumerate(merge.values())]
     )
     joined = inner.join(carry, on=part)
-    total = F.col("_inner") + F.coalesce(F.col("_carry"), F.lit(0).cast(joined.schema["_inner"].dataType))
-    return joined.withColumn(out, total).drop("_v", "_inner", "_carry", _SEG)
+    out = {}
+    for n, (name, f) in enumerate(merge.items()):
+        here, earlier = F.col(f"_in{n}"), F.col(f"_carry{n}").cast(inner.schema[f"_in{n}"].dataType)
+        out[name] = F.coalesce(here + earlier, here, earlier) if f is F.sum else F.greatest(here, earlier)
+    made = [f"{c}{n}" for n in range(len(named)) for c in ("_in", "_carry")]
+    return joined.withColumns(out).drop(_SEG, *computed, *made)
+
+
+def first_occurrence(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out`` = 1 for the first row of each distinct ``keys``, 0 for all others."""
+    first = F.lag(F.lit(1)).over(Window.partitionBy(*keys).orderBy(*order)).isNull()
+    return df.withColumn(out, first.cast("long"))
+
+
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column | str,
+    out: str,
+    segment: Column,
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one."""
+    return running_aggregates(df, keys, order, segment, sums={out: value})
 
 
 def running_count(
@@ -92,11 +135,8 @@ def previous_value(
         "_first", F.lag(F.lit(1)).over(w).isNull()
     )
     before = Window.partitionBy(*keys).orderBy(_SEG)
-    carry = (
-        inner.groupBy(*part)
-        .agg(F.max_by(value, _ordering(order)).alias("_last"))
-        .select(*part, F.lag("_last").over(before).alias("_carry"))
-    )
+    ends = inner.withColumn("_end", _ends_segment(part, order)).where("_end")
+    carry = ends.select(*part, F.lag(value).over(before).alias("_carry"))
     joined = inner.join(carry, on=part)
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_in"))
     if default is not None:
@@ -121,12 +161,8 @@ def last_known(
     upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inner = seg_df.withColumn("_last_in", F.last(value, ignorenulls=True).over(upto))
     before = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
-    with_value = F.when(F.col(value).isNotNull(), _ordering(order))
-    carry = (
-        inner.groupBy(*part)
-        .agg(F.max_by(value, with_value).alias("_seg_last"))
-        .select(*part, F.last("_seg_last", ignorenulls=True).over(before).alias("_carry"))
-    )
+    ends = inner.withColumn("_end", _ends_segment(part, order)).where("_end")
+    carry = ends.select(*part, F.last("_last_in", ignorenulls=True).over(before).alias("_carry"))
     joined = inner.join(carry, on=part)
     return joined.withColumn(out, F.coalesce("_last_in", "_carry")).drop("_last_in", "_carry", _SEG)
 
@@ -145,14 +181,11 @@ def dense_index(
     ``bucket_bound`` caps the number of buckets it is broadcast, otherwise the
     join is left to adaptive execution, which measures it first.
     """
-    staged = df.withColumn("_b", bucket)
+    staged = _without_nulls(df.withColumn("_b", bucket), ["_b"])
     inner = staged.withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*order)) - 1)
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        inner.groupBy("_b")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    )
+    ends = inner.withColumn("_end", _ends_segment(["_b"], order)).where("_end")
+    offsets = ends.select("_b", F.coalesce(F.sum(F.col("_local") + 1).over(earlier), F.lit(0)).alias("_offset"))
     if bucket_bound is not None:
         offsets = F.broadcast(offsets)
     return (
@@ -194,30 +227,3 @@ def dense_index_distinct(
         numbered.join(offsets, on="_b")
         .select(*ids, (F.col("_offset") + F.col("_local")).alias(out))
     )
-
-
-def first_of_each(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the listed columns of its first row in ``order`` (one partial-aggregated shuffle)."""
-    first = F.min(F.struct(*[F.col(c) for c in [*order, *columns]])).alias("_first")
-    return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns])
-
-
-def last_of_each(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the listed columns of its last row in ``order``."""
-    last = F.max(F.struct(*[F.col(c) for c in [*order, *columns]])).alias("_last")
-    return df.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns])
-
-
-def running_aggregates(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
-) -> DataFrame:
-    """Add each named aggregate over the key's rows up to and including this one.
-
-    The general accumulator form: any built-in aggregate (``F.max``,
-    ``F.avg``, ``F.collect_list`` ...) or a finishing expression over them.
-    Unlike :func:`running_total`, non-decomposable aggregates cannot be carried
-    across segments, so each key is one window partition; use
-    :func:`running_total` for sums and counts of hot keys.
-    """
-    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumns({name: expr.over(upto) for name, expr in aggregates.items()})

@@ -75,11 +75,6 @@ def shard_rescale(
     )
 
 
-def merge_shards(df: DataFrame, factor: int, shard: str = "shard", out: str = "out_shard") -> DataFrame:
-    """Merge every ``factor`` neighbouring shards into one: ``shard div factor``."""
-    return df.withColumn(out, F.floor(F.col(shard) / F.lit(factor)).cast("int"))
-
-
 def shard_by_key(df: DataFrame, key: str, n: int, out: str = "shard") -> DataFrame:
     """The shard the key selects: ``key mod n``, taken non-negative."""
     return df.withColumn(out, F.pmod(F.col(key), F.lit(n)).cast("int"))

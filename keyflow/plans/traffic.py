@@ -16,7 +16,7 @@ from keyflow.functions.text import strip_chars
 from keyflow.functions.times import minute_text, seconds_between, seconds_since_epoch, truncate_ntz
 from keyflow.operators.aggregates import count_by, distinct_count_estimate, top_k
 from keyflow.operators.combine import materialize
-from keyflow.operators.ordered import daily, hourly, last_known, previous_value
+from keyflow.operators.ordered import daily, first_occurrence, hourly, last_known, previous_value, running_aggregates
 from keyflow.operators.records import good_passages, parse_passages, rejects, valid_passages
 from keyflow.operators.routes import drop_adjacent_copies, full_routes, route_prefixes, segment_routes, transitions
 from keyflow.session import work_dir
@@ -114,6 +114,22 @@ def monitor_minute_flow_of(valid: DataFrame) -> DataFrame:
     return count_by(valid, ["monitor_id", truncate_ntz("event_time", "minute").alias("minute_start")], "passages")
 
 
+def monitor_live_stats(spark: SparkSession, root: str) -> DataFrame:
+    """After each passage: its monitor's mean and top speed and number of different vehicles so far.
+
+    All values are exact. A vehicle counts with its first passage at the
+    monitor, so the number of vehicles is a running sum like the others.
+    """
+    rows = passages(spark, root, [*ARRIVAL, "monitor_id", "car_id", "speed"])
+    marked = first_occurrence(rows, ["monitor_id", "car_id"], ARRIVAL, "new_car").drop("car_id")
+    stats = running_aggregates(
+        marked, ["monitor_id"], ARRIVAL, hourly("arrival"),
+        sums={"total": "speed", "passages": F.lit(1).cast("long"), "cars": "new_car"}, maxima={"max_speed": "speed"},
+    )
+    mean = (F.col("total") / F.col("passages")).alias("mean_speed")
+    return stats.select("partition", "offset", "monitor_id", mean, "max_speed", F.col("cars").cast("double").alias("cars"))
+
+
 def monitor_minute_flow(spark: SparkSession, root: str) -> DataFrame:
     """Passages per monitor per event-time minute."""
     return monitor_minute_flow_of(passages(spark, root, ["monitor_id", "event_time"]))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import tokens_on_space, tokens_on_whitespace
@@ -15,7 +16,7 @@ from keyflow.functions.times import epoch_millis_utc, parse_datetime_text
 from keyflow.operators.aggregates import count_by, fan_out, top_k
 from keyflow.operators.combine import lookup_asof, union_all
 from keyflow.operators.iterate import countdown_step, iterate_until, still_positive
-from keyflow.operators.ordered import dense_index, hourly, last_known, previous_value, running_total
+from keyflow.operators.ordered import dense_index, hourly, last_known, previous_value, running_aggregates, running_total
 from keyflow.operators.records import (
     convert_export_lines,
     parse_number_lines,
@@ -327,16 +328,31 @@ def test_route_outputs_and_written_routes(spark, scratch):
     assert sorted(f for f in os.listdir(path) if f.startswith("route=")) == ["route=gt", "route=lt", "route=main"]
 
 
-def test_keyed_reduce_and_running_aggregates(spark):
-    from keyflow.operators.aggregates import keyed_reduce
-    from keyflow.operators.ordered import running_aggregates
-
-    df = spark.createDataFrame([("A", 1, 10), ("B", 2, 5), ("A", 3, 20)], "car_id string, seq int, speed long")
-    totals = keyed_reduce(df, ["car_id"], total=F.sum("speed"), readings=F.count(F.lit(1)))
-    assert sorted(map(tuple, totals.collect())) == [("A", 30, 2), ("B", 5, 1)]
-    running = running_aggregates(df, ["car_id"], ["seq"], total=F.sum("speed"), top=F.max("speed"))
-    assert sorted((r.car_id, r.seq, r.total, r.top) for r in running.collect()) == [
-        ("A", 1, 10, 10), ("A", 3, 30, 20), ("B", 2, 5, 5)]
+def test_running_aggregates_match_one_window_per_key(spark):
+    df = spark.range(400).selectExpr(
+        "id", "cast(if(id % 3 = 0, 1, id % 7) AS string) AS k", "pmod(hash(id), 50) AS t", "if(id % 5 = 0, null, pmod(hash(id, 1), 90)) AS v"
+    ).withColumn("v", F.col("v").cast("long"))
+    running = running_aggregates(df, ["k"], ["t", "id"], F.floor(F.col("t") / 9), sums={"total": "v"}, maxima={"top": "v"})
+    window = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+    plain = df.withColumns({"total": F.sum("v").over(window), "top": F.max("v").over(window)})
+    assert sorted(map(str, running.select(plain.columns).collect())) == sorted(map(str, plain.collect()))
+
+
+def test_running_values_read_their_input_once(spark, scratch):
+    path = os.path.join(scratch, "readings")
+    spark.range(3000).selectExpr("id AS line_id", "cast(id % 5 AS string) AS car_id", "id AS t", "id % 90 AS speed").write.parquet(path)
+    df = spark.read.parquet(path)
+    segment = F.floor(F.col("t") / 100)
+    order = ["t", "line_id"]
+    for out in (
+        running_total(df, ["car_id"], order, "speed", "total", segment),
+        previous_value(df, ["car_id"], order, "speed", "prev", segment),
+        last_known(df, ["car_id"], order, "speed", "known", segment),
+        dense_index(df.select(*order), segment, order, "i"),
+    ):
+        out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("FileScan") == 1, plan
 
 
 def test_connect_keeps_sides_apart(spark):
