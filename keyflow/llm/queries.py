@@ -117,7 +117,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats, in strings of 400 bytes, and a digest of what remains."""
     found = repeated_spans.remove_repeated_spans(read_table(spark, root, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.octet_length("kept").cast("long").alias("n_kept")
+    )
 
 
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
