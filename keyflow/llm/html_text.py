@@ -15,6 +15,7 @@ repeated rows return as often as they occur; other columns pass through.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -67,6 +68,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("")
         self.open = [self.root]
+        self.n_open: Counter[str] = Counter()  # by tag, so that stray end tags cost no search
         self.chosen: Node | None = None  # the option that the current drop-down list shows
         self.lists_all = False
 
@@ -90,10 +92,17 @@ class TreeBuilder(HTMLParser):
                 self.chosen.shown = False
             self.chosen = option
 
+    def close_from(self, depth: int) -> None:
+        self.n_open.subtract(node.tag for node in self.open[depth:])
+        del self.open[depth:]
+
     def end(self, tags: set[str] | frozenset[str], stops: set[str] | frozenset[str]) -> None:
+        """Ends the innermost open element with one of these tags, unless a stop is open inside it."""
+        if not any(self.n_open[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
-                del self.open[depth:]
+                self.close_from(depth)
                 return
             if self.open[depth].tag in stops:
                 return
@@ -106,10 +115,10 @@ class TreeBuilder(HTMLParser):
         if tag in ENDS:
             self.end(*ENDS[tag])
         if tag in HOLDERS:
-            depth = next((d for d in range(len(self.open) - 1, 0, -1) if self.open[d].tag in HOLDERS[tag]), None)
-            if depth is None:  # outside of tables these tags mean nothing
+            if not any(self.n_open[holder] for holder in HOLDERS[tag]):  # outside of tables these tags mean nothing
                 return
-            del self.open[depth + 1 :]
+            depth = next(d for d in range(len(self.open) - 1, 0, -1) if self.open[d].tag in HOLDERS[tag])
+            self.close_from(depth + 1)
             if tag in ("td", "th") and self.open[-1].tag != "tr":
                 self.handle_starttag("tr", [])
         given = dict(attrs)
@@ -127,6 +136,7 @@ class TreeBuilder(HTMLParser):
         self.place(node)
         if tag not in VOID:
             self.open.append(node)
+            self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.end({tag}, {"table"} if tag not in ("table", "body", "html") else frozenset())

@@ -274,6 +274,20 @@ def test_all_visible_text_is_shown(page, text):
     assert html_text.page_text(page) == text
 
 
+def test_stray_tags_on_a_broken_page_cost_no_search():
+    class Watched(list):
+        looks = 0
+
+        def __getitem__(self, at):
+            Watched.looks += 1
+            return super().__getitem__(at)
+
+    builder = html_text.TreeBuilder()
+    builder.open = Watched(builder.open)
+    builder.feed("<b>" * 3000 + "x</i></li><td>" * 3000)
+    assert Watched.looks < 50_000
+
+
 def test_search_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(600, 8))
