@@ -30,6 +30,7 @@ from keyflow.streaming.runner import (
     latest_per_key,
     run_until_caught_up,
 )
+from keyflow.streaming.state import FirstArrivals, use_rocksdb_state
 
 
 def _paths(spark: SparkSession, name: str, checkpoint: str | None, output: str | None) -> tuple[str, str]:
@@ -42,6 +43,19 @@ def stream_passages(spark: SparkSession, root: str, max_files_per_trigger: int |
     return distinct_records(valid(parse_passages(stream_table(spark, root, TOPIC, max_files_per_trigger))))
 
 
+def first_arrivals(records: DataFrame, block: int = 100_000) -> DataFrame:
+    """Each broker position of a stream once, however late a copy comes.
+
+    Seen offsets are kept as ranges per ``block`` offsets of a topic partition:
+    one small row of state for each block without gaps. Blocks of a partition
+    are independent, so a backlog of one partition spreads over many tasks.
+    """
+    use_rocksdb_state(records.sparkSession)
+    keyed = records.withColumn("_block", F.floor(F.col("offset") / block))
+    grouped = keyed.groupBy("topic", "partition", "_block")
+    return grouped.transformWithStateInPandas(FirstArrivals(records.columns), records.schema, "Append", "None")
+
+
 def passage_topic_decode_stream(
     spark: SparkSession,
     root: str,
@@ -51,7 +65,7 @@ def passage_topic_decode_stream(
 ) -> DataFrame:
     """Each topic record once across restarts, decoded; returns everything delivered so far."""
     checkpoint, output = _paths(spark, "passage_topic_decode", checkpoint, output)
-    stream = decode_records(distinct_records(stream_table(spark, root, TOPIC, max_files_per_trigger)))
+    stream = decode_records(first_arrivals(stream_table(spark, root, TOPIC, max_files_per_trigger)))
     run_until_caught_up(stream, batch_folder_writer(output), checkpoint, output_mode="append")
     return delivered(spark, output).drop("batch_id")
 

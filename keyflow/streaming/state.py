@@ -173,3 +173,41 @@ class DelayedAlerts(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class FirstArrivals(StatefulProcessor):
+    """Passes rows on whose ``offset`` was not seen before under the key.
+
+    Seen offsets are kept as ranges, so a key whose offsets have no gaps needs a
+    single one, however many rows it had.
+    """
+
+    def __init__(self, columns: Sequence[str]) -> None:
+        self.columns = list(columns)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "starts array<long>, ends array<long>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        starts, ends = (np.array(x, np.int64) for x in (self.seen.get() if self.seen.exists() else ([], [])))
+        for frame in rows:
+            frame = frame.drop_duplicates("offset")
+            offsets = frame["offset"].to_numpy(np.int64)
+            last = np.searchsorted(starts, offsets, side="right") - 1
+            known = (last >= 0) & (offsets < np.append(ends, 0)[last])
+            if known.all():
+                continue
+            starts, ends = merged_ranges(np.append(starts, offsets[~known]), np.append(ends, offsets[~known] + 1))
+            yield frame.loc[~known, self.columns]
+        self.seen.update((starts.tolist(), ends.tolist()))
+
+    def close(self) -> None:
+        pass
+
+
+def merged_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges that do not overlap (ends excluded), in order and joined where they touch."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
+    apart = starts[1:] > ends[:-1]
+    return starts[np.append(True, apart)], ends[np.append(apart, True)]

@@ -7,8 +7,10 @@ restart sees the rest as new files.
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 from keyflow.plans import registry, speed, traffic, words
 from keyflow.sinks.files import number_files
 from keyflow.sources.files import stream_text_folder
+from keyflow.sources.tables import stream_table
 from keyflow.streaming import jobs, keyed
 from keyflow.streaming.runner import batch_folder_writer, delivered, run_until_caught_up
+from keyflow.streaming.state import merged_ranges
 from tests.compare import spark_rows
 from tests.conftest import data_root
 
@@ -93,6 +97,31 @@ def test_rolling_files_stay_small_and_restart_keeps_lines(spark, scratch):
     assert max(sizes) <= limit
 
 
+def test_seen_offsets_merge_into_ranges():
+    rng = random.Random(1)
+    starts, ends, seen = np.array([], np.int64), np.array([], np.int64), set()
+    for _ in range(40):
+        fresh = np.array([n for n in rng.sample(range(300), 10) if n not in seen], np.int64)
+        seen.update(fresh.tolist())
+        starts, ends = merged_ranges(np.append(starts, fresh), np.append(ends, fresh + 1))
+        assert [n for s, e in zip(starts, ends) for n in range(s, e)] == sorted(seen)
+        assert (starts[1:] > ends[:-1]).all()
+
+
+def test_late_copies_count_once(spark, scratch):
+    def publish_offsets(offsets):
+        rows = spark.createDataFrame([(0, n, "t", str(n).encode()) for n in offsets], "partition int, offset long, topic string, value binary")
+        rows.write.mode("append").parquet(os.path.join(scratch, "records.parquet"))
+
+    for offsets in ([3, 4, 4, 0, 9], [4, 1, 2, 12], [0, 5, 12, 13]):
+        publish_offsets(offsets)
+        stream = jobs.first_arrivals(stream_table(spark, scratch, "records"), block=10)
+        run_until_caught_up(stream, batch_folder_writer(f"{scratch}/out"), f"{scratch}/ck", output_mode="append")
+    assert sorted((r.offset, r.value) for r in delivered(spark, f"{scratch}/out").collect()) == [
+        (n, str(n).encode()) for n in (0, 1, 2, 3, 4, 5, 9, 12, 13)
+    ]
+
+
 def test_files_end_before_the_byte_limit(spark, scratch):
     sizes = [10, 600, 10, 499, 499, 2000, 700, 1, 1, 300, 300, 300, 300]
     rows = [(n % 2 and "a" or None, "é" * (s // 2)) for n, s in enumerate(sizes * 4)]
