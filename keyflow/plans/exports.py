@@ -15,7 +15,9 @@ from keyflow.operators.combine import match_across_sources, union_all
 from keyflow.operators.records import OK, convert_export_lines, export_files, parse_passage_lines, valid
 from keyflow.operators.sharding import shard_balanced as deal
 from keyflow.operators.sharding import shard_random as scatter
+from keyflow.operators.sharding import write_shards
 from keyflow.plans.traffic import TOPIC, passages
+from keyflow.sinks.files import kept_at
 from keyflow.sources.files import finished_file, visible_file
 from keyflow.sources.tables import read_table
 
@@ -55,16 +57,17 @@ def passage_union(spark: SparkSession, root: str) -> DataFrame:
     return union_all(exported, topic).select("source", "monitor_id", "car_id", "event_time", "speed")
 
 
-def shard_random(spark: SparkSession, root: str, n: int = 4, seed: int = 17) -> DataFrame:
-    """Speed-reading lines scattered over ``n`` shards by a seeded hash of their id."""
+def shard_random(spark: SparkSession, root: str, n: int = 4, seed: int = 17, output: str | None = None) -> DataFrame:
+    """Speed-reading lines scattered over ``n`` shards by a seeded hash of their id; ``output`` gets one part per shard."""
     lines = read_table(spark, root, "speed_lines").select("line_id")
-    return scatter(lines, n, ["line_id"], seed)
+    return kept_at(scatter(lines, n, ["line_id"], seed), output, lambda df, path: write_shards(df, "shard", n, path))
 
 
-def shard_balanced(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
-    """Passage records dealt round-robin over ``n`` shards; sizes differ by at most one."""
+def shard_balanced(spark: SparkSession, root: str, n: int = 4, output: str | None = None) -> DataFrame:
+    """Passage records dealt round-robin over ``n`` shards; sizes differ by at most one; ``output`` gets one part per shard."""
     records = read_table(spark, root, TOPIC).select("partition", "offset")
-    return deal(records, n, ["partition", "offset"], collapse_copies=True).select("partition", "offset", "shard")
+    dealt = deal(records, n, ["partition", "offset"], collapse_copies=True).select("partition", "offset", "shard")
+    return kept_at(dealt, output, lambda df, path: write_shards(df, "shard", n, path))
 
 
 # Largest event-time gap (seconds) between an export passage and the topic's copy of it.

@@ -1,11 +1,14 @@
 """Jobs over the integer feed: parsing, routing, running sums, iteration and sharding.
 
 Valid numbers come from :func:`keyflow.operators.records.parse_number_lines`
-and are taken in arrival order ``(received_at, line_id)``.
+and are taken in arrival order ``(received_at, line_id)``. Routing and sharding
+jobs write each route or shard as an output of its own when given ``output``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from keyflow.operators.records import parse_number_lines, valid
 from keyflow.operators.routing import route, split_labels
 from keyflow.operators.sharding import shard_by_key as place_by_key
 from keyflow.operators.sharding import shard_rescale as rescale
+from keyflow.operators.sharding import write_shards
+from keyflow.sinks.files import kept_at, write_routes
 from keyflow.sources.tables import read_table
 
 FEED = "number_lines"
@@ -42,27 +47,27 @@ def numbers(spark: SparkSession, root: str) -> DataFrame:
     return valid(parse_number_lines(read_table(spark, root, FEED)))
 
 
-def parity_split(spark: SparkSession, root: str) -> DataFrame:
+def parity_split(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Each number labelled ``even`` or ``odd``; select a label with ``select_label``."""
     even = F.pmod(F.col("x"), F.lit(2)) == 0
     labelled = split_labels(numbers(spark, root), {"even": even, "odd": ~even})
-    return labelled.select("line_id", "x", F.element_at("labels", 1).alias("label"))
+    return kept_at(labelled.select("line_id", "x", F.element_at("labels", 1).alias("label")), output, partial(write_routes, route="label"))
 
 
-def grade_routes(spark: SparkSession, root: str) -> DataFrame:
+def grade_routes(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Each score routed to Failed, Excellent or Main."""
     x = F.col("x")
     routed = route(numbers(spark, root), [("Failed", x < FAIL_BELOW), ("Excellent", x > EXCELLENT_ABOVE)], "Main")
-    return routed.select("line_id", "x", "route")
+    return kept_at(routed.select("line_id", "x", "route"), output, write_routes)
 
 
-def threshold_routes(spark: SparkSession, root: str) -> DataFrame:
+def threshold_routes(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Numbers above 100 to ``main``; side routes ``gt`` and ``lt`` get a suffix on their text."""
     x = F.col("x")
     routed = route(numbers(spark, root), [("main", x > MAIN_ABOVE), ("gt", x > GT_ABOVE)], "lt")
     decimal = x.cast("string")
     text = F.when(F.col("route") == "main", decimal).otherwise(F.concat(decimal, F.lit(" "), F.col("route")))
-    return routed.select("line_id", "route", text.alias("text"))
+    return kept_at(routed.select("line_id", "route", text.alias("text")), output, write_routes)
 
 
 def parity_running_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -84,12 +89,13 @@ def countdown_iterate(spark: SparkSession, root: str, max_passes: int = DEFAULT_
     return looped.select("line_id", "x", "result", "passes", "status")
 
 
-def shard_rescale(spark: SparkSession, root: str) -> DataFrame:
+def shard_rescale(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Numbers dealt into 2 shards in arrival order, each split into 2 without mixing."""
     placed = rescale(numbers(spark, root), 2, 2, ARRIVAL, hours_since_epoch("received_at"))
-    return placed.select("line_id", "x", "in_shard", "out_shard")
+    return kept_at(placed.select("line_id", "x", "in_shard", "out_shard"), output, lambda df, path: write_shards(df, "out_shard", 4, path))
 
 
-def shard_by_key(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+def shard_by_key(spark: SparkSession, root: str, n: int = 4, output: str | None = None) -> DataFrame:
     """Each number in shard ``x mod n`` (non-negative)."""
-    return place_by_key(numbers(spark, root), "x", n).select("line_id", "x", "shard")
+    placed = place_by_key(numbers(spark, root), "x", n).select("line_id", "x", "shard")
+    return kept_at(placed, output, lambda df, path: write_shards(df, "shard", n, path))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -25,6 +25,14 @@ def write_routes(df: DataFrame, path: str, route: str = "route") -> None:
     df.write.mode("errorifexists").partitionBy(route).parquet(path)
 
 
+def kept_at(df: DataFrame, output: str | None, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """``df`` itself, or with an ``output`` folder what ``write(df, output)`` put there."""
+    if output is None:
+        return df
+    write(df, output)
+    return df.sparkSession.read.schema(df.schema).parquet(output).select(df.columns)
+
+
 def write_rejects(df: DataFrame, path: str, status: str = "status") -> None:
     """Quarantine the rows whose status is not ``ok``, with their reason."""
     df.where(F.col(status) != "ok").write.mode("errorifexists").parquet(path)
