@@ -9,16 +9,17 @@ task when it is small enough.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.times import seconds_between
 from keyflow.operators.combine import lookup_asof, lookup_current, materialize
-from keyflow.operators.ordered import hourly
+from keyflow.operators.ordered import hourly, previous_value
 from keyflow.operators.records import parse_plate_queries, parse_registry_lines
 from keyflow.plans.speed import readings, warnings_of
 from keyflow.plans.traffic import sightings_in_order
 from keyflow.session import work_dir
+from keyflow.sinks.tables import latest_version, write_version
 from keyflow.sources.tables import read_table
 
 REGISTRY = "owner_lines"
@@ -46,6 +47,47 @@ def owner_registry_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_of(registry_updates(spark, root))
 
 
+def ownership_periods(updates: DataFrame) -> DataFrame:
+    """``car_id, name, valid_from, valid_to``: who owned each plate when; the present owner has no ``valid_to``.
+
+    ``updates`` has one row per plate and ``received_at``. Updates that only
+    repeat the name are left out first, so what is windowed per plate is its
+    changes of owner, however often the registry was read.
+    """
+    named = previous_value(updates, ["car_id"], ["received_at"], "name", "_before", hourly("received_at"))
+    changes = named.where(~F.col("_before").eqNullSafe(F.col("name")))
+    until = F.lead("received_at").over(Window.partitionBy("car_id").orderBy("received_at"))
+    return changes.select("car_id", "name", F.col("received_at").alias("valid_from"), until.alias("valid_to"))
+
+
+def apply_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ownership ``history`` after further ``updates``, received later than those applied before.
+
+    Past periods stay as they are; only each plate's open period goes on.
+    Updates that were applied before change nothing.
+    """
+    is_open = F.col("valid_to").isNull()
+    current = history.where(is_open).select("car_id", "name", F.col("valid_from").alias("received_at"))
+    since = current.select("car_id", F.col("received_at").alias("_since"))
+    later = F.col("_since").isNull() | (F.col("received_at") > F.col("_since"))
+    fresh = updates.join(since, "car_id", "left").where(later).drop("_since")
+    return history.where(~is_open).unionByName(ownership_periods(fresh.unionByName(current)))
+
+
+def owner_registry_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every plate's owners with the time that each was registered, over all reloads of the registry.
+
+    The history is kept as a versioned table at ``table``: each run applies the
+    lines received since the last one and returns the new version.
+    """
+    target = table or work_dir(spark, "owner_history")
+    history, version = latest_version(spark, target)
+    latest = F.max_by("name", "line_id").alias("name")
+    updates = registry_updates(spark, root).groupBy("car_id", "received_at").agg(latest)
+    periods = ownership_periods(updates) if history is None else apply_updates(history, updates)
+    return spark.read.parquet(write_version(periods, target, version + 1))
+
+
 def snapshot_of_file(lines: DataFrame) -> DataFrame:
     """The map one read of the registry file gives: per plate, its last update in file order.
 

@@ -32,8 +32,8 @@ def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of one complete attempt per ``batch_id`` (replays of a batch hold the same rows).
+def complete_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch number -> folder of one complete attempt, for every batch delivered under ``path``.
 
     An attempt is complete once Spark has put its ``_SUCCESS`` marker there.
     """
@@ -41,12 +41,23 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     marks = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS")
     found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
     attempts = sorted(mark.getPath().getParent().toString() for mark in found or [])
-    chosen = {attempt.rpartition("/")[0]: attempt for attempt in attempts}
-    if not chosen:
+    if not attempts:
         raise FileNotFoundError(f"no complete batch under {path}")
+    return {int(attempt.split("/")[-2].partition("=")[2]): attempt for attempt in attempts}
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of one complete attempt per ``batch_id`` (replays of a batch hold the same rows)."""
+    chosen = complete_batches(spark, path)
     return spark.read.option("basePath", path).parquet(*chosen.values()).drop("attempt")
 
 
+def last_batch(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest batch alone, for jobs that deliver their whole result each time."""
+    chosen = complete_batches(spark, path)
+    return spark.read.parquet(chosen[max(chosen)])
+
+
 def await_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, however long its backlog; fail if it failed."""
     query.awaitTermination()
