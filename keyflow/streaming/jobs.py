@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import tokens_on_space, tokens_on_whitespace
 from keyflow.functions.times import minute_text
-from keyflow.operators.records import parse_passages, valid
+from keyflow.operators.ordered import hourly
+from keyflow.operators.records import good_passages, parse_passages, valid
+from keyflow.operators.routes import join_segments, segment_routes
 from keyflow.plans.exports import EXPORT, finished_export_lines
 from keyflow.plans.traffic import EVENT_ORDER, TOPIC, minute_flow_of, monitor_flow_of
 from keyflow.plans.words import FEED as TEXT_FEED
@@ -105,25 +107,20 @@ def vehicle_route_stream(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Every vehicle's event-time route kept in state; changed routes are delivered each trigger.
+    """Every vehicle's event-time route, kept up to date from the topic.
 
-    The state per vehicle is the list of its passages; each trigger sorts the
-    changed vehicles' lists once and delivers their routes.
+    State is a list of passages per vehicle and event-time hour. A trigger
+    rewrites and delivers only the hours that its passages fall into, so its
+    work does not grow with how long a vehicle has been on the road. Copies of a
+    record meet in their hour and count once.
     """
     checkpoint, output = _paths(spark, "vehicle_route_stream", checkpoint, output)
-    items = F.collect_list(F.struct(*[F.col(c) for c in [*EVENT_ORDER, "monitor_id"]]))
-    lists = stream_passages(spark, root, max_files_per_trigger).groupBy("car_id").agg(
-        items.alias("_items"), F.count(F.lit(1)).alias("points")
+    points = good_passages(stream_table(spark, root, TOPIC, max_files_per_trigger))
+    hours = segment_routes(
+        points, ["car_id"], EVENT_ORDER, "monitor_id", hourly("event_time"), segment_name="hour", collapse_copies=True
     )
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        route = F.array_join(
-            F.transform(F.array_sort("_items"), lambda x: F.concat(x["monitor_id"], F.lit("\t"))), ""
-        )
-        batch_folder_writer(output)(batch.select("car_id", route.alias("route"), "points"), batch_id)
-
-    run_until_caught_up(lists, deliver, checkpoint)
-    return latest_per_key(spark, output, ["car_id"], ["route", "points"])
+    run_until_caught_up(hours, batch_folder_writer(output), checkpoint)
+    return join_segments(latest_per_key(spark, output, ["car_id", "hour"], ["route", "points"]), ["car_id"], "hour")
 
 
 def resumable_word_count(

@@ -11,7 +11,9 @@ from keyflow.plans.forecast import monitor_flow_forecast
 from keyflow.plans.registry import owner_registry_history
 from keyflow.plans.traffic import passages
 from keyflow.plans.warehouse import SOURCES, passage_warehouse, passages_of_reports
+from keyflow.streaming.jobs import vehicle_route_stream
 from keyflow.streaming.outages import monitor_outages
+from keyflow.streaming.runner import last_batch
 from tests.compare import spark_rows
 from tests.conftest import data_root
 from tests.test_live_lookup import add_lines
@@ -117,3 +119,16 @@ def test_loading_the_warehouse_again_changes_nothing(spark, scratch):
     assert again.inputFiles() == first.inputFiles()
     rejected = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/quarantine")
     assert rejected.count() > 0
+
+
+def test_a_new_passage_updates_only_its_hour_of_the_route(spark, scratch):
+    state = {"checkpoint": f"{scratch}/ck", "output": f"{scratch}/out"}
+    add_passages(spark, scratch, [(f"M{h}", "a", after(hours=h), T0) for h in range(5)])
+    routes = lambda: spark_rows(vehicle_route_stream(spark, scratch, **state), ["car_id", "route", "points"])
+    assert routes() == [("a", "M0\tM1\tM2\tM3\tM4\t", 5)]
+    late = ("M9", "a", after(hours=2, minutes=30), after(hours=6))
+    add_passages(spark, scratch, [late], 10)
+    # The same record once more.
+    add_passages(spark, scratch, [late], 10)
+    assert routes() == [("a", "M0\tM1\tM2\tM9\tM3\tM4\t", 6)]
+    assert spark_rows(last_batch(spark, state["output"]), ["route", "points"]) == [("M2\tM9\t", 2)]
