@@ -42,6 +42,12 @@ def seconds_since_epoch(col: Column | str) -> Column:
     return days_since_epoch(c) * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
+def time_of_seconds(col: Column | str) -> Column:
+    """The ``timestamp_ntz`` that lies whole seconds after 1970-01-01 00:00:00; undoes :func:`seconds_since_epoch`."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=c)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end`` (``timestamp_ntz``) with six decimals, whatever the session zone."""
     a, b = (F.col(c) if isinstance(c, str) else c for c in (start, end))

@@ -5,37 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.times import seconds_since_epoch
-from keyflow.operators.combine import materialize
+from keyflow.functions.times import seconds_since_epoch, time_of_seconds
+from keyflow.operators.meetings import keep_meeting
 from keyflow.operators.records import good_passages
 from keyflow.plans.traffic import TOPIC
-from keyflow.session import work_dir
 from keyflow.sources.tables import read_table
 
 
-def meetings(sightings: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """``car_a, car_b, monitor_id, first_met, last_met``: pairs of cars that passed a monitor soon after each other.
-
-    Time is cut into slots as long as the gap, and cars only meet those of the
-    same monitor in their own and the neighbouring slots, so the work follows
-    how dense the traffic is and not how much a monitor has seen in all.
-    """
-    slot = F.floor(F.col("at") / max_gap_seconds)
-    a = sightings.select("monitor_id", slot.alias("slot"), F.struct("event_time", "at", "car_id").alias("a"))
-    slots = F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")
-    b = sightings.select("monitor_id", slots, F.struct("event_time", "at", "car_id").alias("b"))
-    close = (F.col("a.car_id") < F.col("b.car_id")) & (F.abs(F.col("a.at") - F.col("b.at")) <= max_gap_seconds)
-    return (
-        a.join(b, ["monitor_id", "slot"])
-        .where(close)
-        .groupBy(F.col("a.car_id").alias("car_a"), F.col("b.car_id").alias("car_b"), "monitor_id")
-        .agg(
-            F.min(F.least("a.event_time", "b.event_time")).alias("first_met"),
-            F.max(F.greatest("a.event_time", "b.event_time")).alias("last_met"),
-        )
-    )
-
-
 def companion_vehicles(
     spark: SparkSession, root: str, max_gap_seconds: int = 300, min_monitors: int = 3
 ) -> DataFrame:
@@ -44,12 +20,12 @@ def companion_vehicles(
     Cars that passed fewer monitors than that have no companions and are left
     out before anything is paired.
     """
-    points = good_passages(read_table(spark, root, TOPIC)).select("car_id", "monitor_id", "event_time").distinct()
-    # Written once, as the steps below read it three times.
-    seen, _ = materialize(spark, points.withColumn("at", seconds_since_epoch("event_time")), work_dir(spark, "companions"))
-    travelled = seen.groupBy("car_id").agg(F.count_distinct("monitor_id").alias("_n")).where(F.col("_n") >= min_monitors)
-    met = meetings(seen.join(travelled, "car_id", "left_semi"), max_gap_seconds)
-    pairs = met.groupBy("car_a", "car_b").agg(
-        F.count(F.lit(1)).alias("monitors"), F.min("first_met").alias("first_met"), F.max("last_met").alias("last_met")
+    records = read_table(spark, root, TOPIC)
+    seen = good_passages(records).select(
+        F.col("car_id").alias("key"), F.col("monitor_id").alias("place"), seconds_since_epoch("event_time").alias("at")
+    )
+    pairs = keep_meeting(seen, records.count(), max_gap_seconds, min_monitors)
+    return pairs.select(
+        F.col("a").alias("car_a"), F.col("b").alias("car_b"), F.col("places").alias("monitors"),
+        time_of_seconds("first").alias("first_met"), time_of_seconds("last").alias("last_met"),
     )
-    return pairs.where(F.col("monitors") >= min_monitors)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from keyflow.operators import meetings
 from keyflow.plans.companions import companion_vehicles
 from keyflow.plans.forecast import monitor_flow_forecast
 from keyflow.plans.registry import owner_registry_history
@@ -46,6 +50,51 @@ def test_companions_meet_at_several_monitors(spark, scratch):
     assert got == [("B", "a", 3, T0.isoformat(), after(hours=2, seconds=300).isoformat())]
 
 
+def disk_bytes(spark) -> int:
+    """What shuffles and spills of this session hold on disk."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(n).length() for n in range(files.size()))
+
+
+def test_chance_meetings_are_not_stored(spark, scratch):
+    # Made up: 2,000 cars meet at one busy monitor, two million pairs; only "0" and "1" do at others as well.
+    rows = [("M", str(n), after(seconds=n % 60), T0) for n in range(2000)]
+    rows += [(f"{m}{n // 2 if n < 2 else n}", str(n), after(hours=1), T0) for n in range(2000) for m in "AB"]
+    add_passages(spark, scratch, rows)
+    before = disk_bytes(spark)
+    got = spark_rows(companion_vehicles(spark, scratch), ["car_a", "car_b", "monitors"])
+    assert got == [("0", "1", 3)]
+    assert disk_bytes(spark) - before < 2_000_000
+
+
+def test_companions_are_the_same_however_work_is_cut(monkeypatch):
+    rng = np.random.default_rng(5)
+    seen = sorted({(f"k{k}", f"p{p}", int(t)) for k, p, t in rng.integers(0, [40, 6, 400], (900, 3))})
+    seen += [("k99", "p0", t) for t in range(200)]  # one key with very many sightings
+    expected: dict = {}
+    for a, p, s in seen:
+        for b, q, t in seen:
+            if a < b and p == q and abs(s - t) <= 3:
+                expected.setdefault((a, b), []).append((p, min(s, t), max(s, t)))
+    expected = {k: (len({m[0] for m in v}), min(m[1] for m in v), max(m[2] for m in v)) for k, v in expected.items()}
+    expected = {k: v for k, v in expected.items() if v[0] >= 3}
+    assert len(expected) > 50
+    table = pa.table(dict(zip(("key", "place", "at"), map(list, zip(*seen)))))
+    for block, held in ((10**6, 10**6), (150, 10**6), (150, 20), (10**6, 1)):
+        monkeypatch.setattr(meetings, "BLOCK", block)
+        monkeypatch.setattr(meetings, "MEETINGS", held)
+        packed = [b.to_pylist()[0] for b in meetings.pack_sightings(3)(iter(table.to_batches(max_chunksize=50)))]
+        assert (len(packed) > 3) == (block == 150)
+        blocks = [{**b, "block": n} for n, b in enumerate(packed)]
+        found = {}
+        for pair in itertools.product(blocks, blocks):
+            for columns in meetings.compare_blocks(3, 3)(pair):
+                for a, b, *rest in zip(*columns):
+                    assert tuple(sorted((a, b))) not in found
+                    found[tuple(sorted((a, b)))] = tuple(rest)
+        assert found == expected
+
+
 def test_forecast_beats_repeating_the_day_before(spark):
     root, day = data_root("sf0.1"), dt.datetime(2024, 4, 7)
     forecast = monitor_flow_forecast(spark, root, f"{day:%Y-%m-%d}")
