@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import insort
 import os
 
 from pyspark.sql import Window
@@ -16,7 +17,7 @@ from keyflow.functions.times import epoch_millis_utc, parse_datetime_text
 from keyflow.operators.aggregates import count_by, fan_out, top_k
 from keyflow.operators.combine import lookup_asof, union_all
 from keyflow.operators.iterate import countdown_step, iterate_until, still_positive
-from keyflow.operators.ordered import dense_index, hourly, last_known, previous_value, running_aggregates, running_total
+from keyflow.operators.ordered import daily, dense_index, hourly, last_known, previous_value, running_aggregates, running_total
 from keyflow.operators.records import (
     convert_export_lines,
     parse_number_lines,
@@ -25,6 +26,7 @@ from keyflow.operators.records import (
     parse_speed_lines,
     valid,
 )
+from keyflow.operators import routes
 from keyflow.operators.routes import full_routes, route_prefixes, segment_routes, transitions
 from keyflow.operators.routing import route, select_label, split_labels
 from keyflow.operators.sharding import shard_balanced, shard_by_key, shard_rescale, write_shards
@@ -397,6 +399,24 @@ def test_segmented_route_prefixes_match_plain(spark):
     assert split.count() == 120
 
 
+def test_route_prefixes_of_a_busy_key_move_no_lists(spark, monkeypatch):
+    # Made up: one car passes 800 times in 9 days, every seventh time reported late; another one 3 times.
+    rows = [("c", f"M{n % 13}", at(900 * (n - 5 * (n % 7 == 0))), at(900 * n), 0, n) for n in range(800)]
+    rows += [("d", f"M{n}", at(900 * n), at(900 * n), 1, n) for n in range(3)]
+    df, arrival = passages(spark, rows), ["arrival", "partition", "offset"]
+    expected, so_far = {}, []
+    for car, monitor, event, arrived, partition, offset in rows:
+        so_far = [] if offset == 0 else so_far
+        insort(so_far, (event, arrived, monitor))
+        expected[partition, offset] = "".join(f"{m}\t" for _, _, m in so_far)
+    for spread in (10**6, 100):
+        monkeypatch.setattr(routes, "SPREAD", spread)
+        found = route_prefixes(df, ["car_id"], arrival, ORDER, "monitor_id", "so_far", True, daily("arrival"))
+        assert {(r.partition, r.offset): r.so_far for r in found.collect()} == expected
+        # Lists of passages would be sorted and spilled once per passage.
+        assert "collect_list" not in found._jdf.queryExecution().toString()
+
+
 def test_match_across_sources_boundaries(spark):
     from keyflow.operators.combine import match_across_sources
 

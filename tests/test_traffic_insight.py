@@ -19,7 +19,7 @@ from keyflow.streaming.jobs import vehicle_route_stream
 from keyflow.streaming.outages import monitor_outages
 from keyflow.streaming.runner import last_batch
 from tests.compare import spark_rows
-from tests.conftest import data_root
+from tests.conftest import data_root, disk_bytes
 from tests.test_live_lookup import add_lines
 
 T0 = dt.datetime(2024, 3, 25)
@@ -50,12 +50,6 @@ def test_companions_meet_at_several_monitors(spark, scratch):
     assert got == [("B", "a", 3, T0.isoformat(), after(hours=2, seconds=300).isoformat())]
 
 
-def disk_bytes(spark) -> int:
-    """What shuffles and spills of this session hold on disk."""
-    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-    return sum(files.apply(n).length() for n in range(files.size()))
-
-
 def test_chance_meetings_are_not_stored(spark, scratch):
     # Made up: 2,000 cars meet at one busy monitor, two million pairs; only "0" and "1" do at others as well.
     rows = [("M", str(n), after(seconds=n % 60), T0) for n in range(2000)]
