@@ -35,7 +35,7 @@ def owner_answers(queries: DataFrame, registry: DataFrame, shares: int = SHARES)
     )
     share = F.pmod(F.xxhash64("line_id"), F.lit(shares)).cast("int").alias("share")
     questions = parse_plate_queries(queries).select("car_id", share, at, "line_id", F.lit(None).cast("string").alias("value"))
-    answers = updates.unionByName(questions).groupBy("car_id", "share").transformWithStateInPandas(
+    answers = updates.unionByName(questions).groupBy("car_id", "share").transformWithState(
         CorrectedLookup(), ANSWER, "Append", "None"
     )
     loaded = registry.select(

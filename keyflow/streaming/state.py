@@ -11,12 +11,13 @@ query's checkpoint.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -94,52 +95,50 @@ class CorrectedLookup(StatefulProcessor):
         self.questions = handle.getListState("questions", "number long, line_id long, at long")
         self.seen = handle.getValueState("seen", "questions long, revisions long, newest long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        known = sorted(self.updates.get()) if self.updates.exists() else []
-        count, revision, newest = self.seen.get() if self.seen.exists() else (0, 0, -(2**63))
-        for frame in rows:
-            is_update = frame["value"].notna()
-            told = frame[is_update]
-            fresh = set(zip(told["at"].tolist(), told["line_id"].tolist(), told["value"].tolist())).difference(known)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        # Most keys have few rows, so single rows are handled, and a new key's empty state is not asked for.
+        seen = self.seen.get()
+        known = sorted(self.updates.get()) if seen else []
+        count, revision, newest = seen or (0, 0, -(2**63))
+        while chunk := list(islice(rows, 10_000)):
+            fresh = {(r.at, r.line_id, r.value) for r in chunk if r.value is not None}.difference(known)
             if fresh:
                 before, known = known, sorted([*known, *fresh])
                 self.updates.appendList(list(fresh))
                 if min(fresh)[0] <= newest:
                     revision += 1
                     yield from self.corrections(key, before, known, min(fresh)[0], revision)
-            asked = frame[~is_update]
-            if len(asked):
-                numbers = range(count, count + len(asked))
-                questions = list(zip(numbers, asked["line_id"].tolist(), asked["at"].tolist()))
+            asked = [(r.line_id, r.at) for r in chunk if r.value is None]
+            if asked:
+                questions = [(number, *question) for number, question in enumerate(asked, count)]
                 self.questions.appendList(questions)
-                count, newest = count + len(asked), max(newest, int(asked["at"].max()))
-                yield self.answered(key, questions, latest_values(known, asked["at"]), revision)
+                count, newest = count + len(asked), max(newest, *(at for _, at in asked))
+                yield from self.answered(key, questions, latest_values(known, [at for _, at in asked]), revision)
         self.seen.update((count, revision, newest))
 
-    def corrections(self, key, before: list, after: list, since: int, revision: int) -> Iterator[pd.DataFrame]:
+    def corrections(self, key, before: list, after: list, since: int, revision: int) -> Iterator[Row]:
         """New answers for past questions from ``since`` on, where the updates ``after`` change them."""
         past = (q for q in self.questions.get() if q[2] >= since)
         while chunk := list(islice(past, 10_000)):
             times = [q[2] for q in chunk]
             pairs = zip(chunk, latest_values(before, times), latest_values(after, times))
             changed = [(q, new) for q, old, new in pairs if old != new]
-            if changed:
-                yield self.answered(key, [q for q, _ in changed], [new for _, new in changed], revision)
+            yield from self.answered(key, [q for q, _ in changed], [new for _, new in changed], revision)
 
     @staticmethod
-    def answered(key, questions: list, values: list, revision: int) -> pd.DataFrame:
-        numbers, lines, _ = zip(*questions)
-        found = {"number": numbers, "line_id": lines, "revision": revision, "value": pd.Series(values, dtype=object)}
-        return pd.DataFrame({"key": key[0], "share": key[1], **found})
+    def answered(key, questions: list, values: list, revision: int) -> Iterator[Row]:
+        for (number, line_id, _), value in zip(questions, values):
+            yield Row(key=key[0], share=key[1], number=number, line_id=line_id, revision=revision, value=value)
 
     def close(self) -> None:
         pass
 
 
-def latest_values(updates: list[tuple], times) -> list:
+def latest_values(updates: list[tuple], times: list[int]) -> list:
     """For each time, the value of the last of the sorted ``updates`` at or before it, or none."""
-    places = np.searchsorted(np.array([u[0] for u in updates], np.int64), np.asarray(times, np.int64), side="right")
-    return [updates[p - 1][2] if p else None for p in places.tolist()]
+    dates = [u[0] for u in updates]
+    places = (bisect_right(dates, at) for at in times)
+    return [updates[p - 1][2] if p else None for p in places]
 
 
 class DelayedAlerts(StatefulProcessor):
