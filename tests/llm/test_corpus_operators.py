@@ -5,6 +5,7 @@ All texts, conversations and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from keyflow.llm import chat_format, html_text, line_dedup, multi_index, packing, quality_rules, repeated_spans, simhash, source_mix, token_counts
+from keyflow.llm import chat_format, html_text, line_dedup, multi_index, packing, quality_rules, queries, repeated_spans, simhash, source_mix, token_counts
 
 SCHEMA = "doc_id long, text string, source string, n_words string, _words int"  # the last two clash with names in use
 
@@ -133,6 +134,17 @@ def test_repeated_strings_match_a_plain_count(spark, monkeypatch, hot):
         assert (r.n_removed, bytes(r.kept)) == (sum(gone), bytes(x for x, g in zip(data, gone) if not g))
 
 
+def test_documents_come_back_without_repeated_strings(spark, scratch):
+    passage = "".join(random.Random(6).choices("abcdefg ", k=400))
+    # The characters before the passage share their last byte, which repeats with it. The third text shares 399 bytes.
+    texts = [f"own é{passage}!", f"other ĩ{passage}?", f"short é{passage[:396]}.", "ünique", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in queries.documents_without_repeats(spark, scratch).collect()}
+    assert [found[n].text for n in range(6)] == ["own \ufffd!", "other \ufffd?", texts[2], "ünique", "", ""]
+    assert [found[n].n_removed for n in range(6)] == [401, 401, 0, 0, 0, 0]
+    assert found[0].kept_sha256 == hashlib.sha256(b"own \xc3!").hexdigest()
+
+
 def test_a_passage_in_many_documents_never_fills_a_bucket(spark, monkeypatch):
     sort = repeated_spans.sort_buckets
 
