@@ -75,6 +75,20 @@ def test_alignment_matches_all_byte_ranges(spark):
         assert (r.n_best, r.count_sum) == (sum(count[p] == best[p[0]] for p in links), sum(count[p] for p in links))
 
 
+def test_common_words_are_aligned_once_however_many_rare_ones_follow(monkeypatch):
+    vocabularies = queries.vocabulary("byte_bpe_50k.json"), queries.vocabulary("piece_bpe_32k.model")
+    aligner, learned = token_alignment.Aligner(*vocabularies), []
+    learn = aligner.learn
+    monkeypatch.setattr(token_alignment, "MAX_REMEMBERED", 100_000)
+    monkeypatch.setattr(aligner, "learn", lambda parts, *more: (learned.extend(map(str, parts)), learn(parts, *more)))
+    for n in range(30):
+        texts = ["some common words, " * 3 + " ".join(f"rare{n}x{k}" for k in range(300)), "▁ is not a space"]
+        found = aligner.align_texts(texts)
+    assert learned.count(" common") == 1
+    assert len(aligner.parts) < 3000
+    assert found.equals(token_alignment.Aligner(*vocabularies).align_texts(texts))
+
+
 def test_galloping_search_finds_every_rank():
     rng = random.Random(2)
     for _ in range(300):
