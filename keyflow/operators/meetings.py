@@ -5,7 +5,8 @@ the traffic, so they are never shuffled or stored. Sightings are packed into
 blocks of whole keys instead, a few bytes each. Every block is then compared
 with every other one by tasks of their own (a Cartesian product of the blocks).
 All meetings of two keys come up in one comparison, which keeps only the pairs
-that met at enough places.
+that met at enough places. Each block is sorted by place and time once, when it
+is packed, so comparing two of them is a walk along both.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ PAIRS = "a array<string>, b array<string>, places array<long>, first array<long>
 
 
 def pack_sightings(min_places: int):
-    """Packs sightings ``key, place, at`` that come sorted by key, without keys seen at fewer places."""
+    """Packs sightings ``key, place, at`` that come sorted by key, without keys seen at fewer places.
+
+    In a block they are sorted by place and time, and ``places`` by name.
+    """
 
     def packed(table: pa.Table) -> pa.RecordBatch:
         key, place = (table.column(c).combine_chunks().dictionary_encode() for c in ("key", "place"))
@@ -37,8 +41,11 @@ def pack_sightings(min_places: int):
         visited = np.bincount(np.unique(keys * len(place.dictionary) + places) // len(place.dictionary))
         kept = visited[keys] >= min_places
         new = np.cumsum(visited >= min_places) - 1
-        columns = (new[keys][kept].astype(np.int32), places[kept].astype(np.int32), table.column("at").to_numpy()[kept])
-        names = [key.dictionary.filter(pa.array(visited >= min_places)).to_pylist(), place.dictionary.to_pylist()]
+        by_name = pc.sort_indices(place.dictionary)
+        keys, places, at = new[keys][kept], np.argsort(by_name)[places][kept], table.column("at").to_numpy()[kept]
+        order = np.lexsort((at, places))
+        columns = (keys[order].astype(np.int32), places[order].astype(np.int32), at[order])
+        names = [key.dictionary.filter(pa.array(visited >= min_places)).to_pylist(), place.dictionary.take(by_name).to_pylist()]
         return pa.RecordBatch.from_arrays(
             [*(pa.array([n], pa.list_(pa.string())) for n in names), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
             ["keys", "places", "key", "place", "at"],
@@ -69,9 +76,9 @@ def pack_sightings(min_places: int):
 def frequent_pairs(a: tuple, b: tuple, max_gap: int, min_places: int, span: int) -> Iterator[tuple]:
     """``key of a, key of b, places, first, last`` of the pairs that met at ``min_places`` or more.
 
-    Both sides are ``key, line`` arrays: ``a`` sorted by key, ``b`` by line. A
-    line is a place's number times ``span`` plus the time, so sightings at
-    different places are never near each other. Keys of ``a`` meet greater ones.
+    Both sides are ``key, line`` arrays sorted by line. A line is a place's
+    number times ``span`` plus the time, so sightings at different places are
+    never near each other. Keys of ``a`` meet greater ones.
     """
     (key_a, line_a), (key_b, line_b) = a, b
     if not len(key_a) or not len(key_b):
@@ -80,25 +87,22 @@ def frequent_pairs(a: tuple, b: tuple, max_gap: int, min_places: int, span: int)
     count = np.searchsorted(line_b, line_a + max_gap, side="right") - begin
     ends = np.cumsum(count)
     if ends[-1] > MEETINGS:
-        low, high = key_b.min(), key_b.max()
-        if key_a[0] != key_a[-1]:
-            middle = key_a[np.searchsorted(ends, ends[-1] // 2)]
-            cut = np.searchsorted(key_a, middle) or np.searchsorted(key_a, middle, side="right")
-            for part in (slice(0, cut), slice(cut, None)):
-                yield from frequent_pairs((key_a[part], line_a[part]), b, max_gap, min_places, span)
-            return
-        if low != high:
-            lower = key_b <= (low + high) // 2
-            for part in (lower, ~lower):
-                yield from frequent_pairs(a, (key_b[part], line_b[part]), max_gap, min_places, span)
-            return
+        for side, (key, line) in enumerate((a, b)):
+            low, high = key.min(), key.max()
+            if low != high:
+                lower = key <= (low + high) // 2
+                for part in (lower, ~lower):
+                    half = key[part], line[part]
+                    yield from frequent_pairs(*((a, half) if side else (half, b)), max_gap, min_places, span)
+                return
     row = np.repeat(np.arange(len(key_a)), count)
     other = np.arange(ends[-1]) - np.repeat(ends - count - begin, count)
     size = int(key_b.max()) + 1
-    pair = key_a[row] * size + key_b[other]
+    key, other_key = np.repeat(key_a, count), key_b[other]
+    pair = key * size + other_key
     # Most pairs meet once; counting them in shared slots leaves few to be looked at closely.
     slot = pair % ((1 << 22) - 3)
-    often = (np.bincount(slot)[slot] >= min_places) & (key_a[row] < key_b[other])
+    often = (np.bincount(slot)[slot] >= min_places) & (key < other_key)
     row, other, pair = row[often], other[often], pair[often]
     if not len(pair):
         return
@@ -132,14 +136,14 @@ def compare_blocks(max_gap: int, min_places: int):
         keys = a["keys"]
         if a["block"] != b["block"]:
             key_b, keys = key_b + len(keys), keys + b["keys"]
+        # Both blocks number their places by name, so the numbers of a keep b sorted.
         number = {place: n for n, place in enumerate(a["places"])}
         place_b = np.array([number.get(place, -1) for place in b["places"]])[place_b]
         zero = min(at_a.min(), at_b.min()) - max_gap
         span = int(max(at_a.max(), at_b.max()) - zero) + max_gap + 1
-        line_b = place_b * span + at_b - zero
-        order = np.argsort(line_b)
-        order = order[place_b[order] >= 0]
-        sides = (key_a, place_a * span + at_a - zero), (key_b[order], line_b[order])
+        shared = place_b >= 0
+        line_b = (place_b * span + at_b - zero)[shared]
+        sides = (key_a, place_a * span + at_a - zero), (key_b[shared], line_b)
         for one, two, places, first, last in frequent_pairs(*sides, max_gap, min_places, span):
             for n in range(0, len(one), 10_000):
                 part = slice(n, n + 10_000)

@@ -89,6 +89,16 @@ def test_companions_are_the_same_however_work_is_cut(monkeypatch):
         assert found == expected
 
 
+def test_packed_sightings_are_sorted_by_place_and_time():
+    seen = [("a", "p9", 5), ("a", "p10", 7), ("a", "p1", 9), ("b", "p1", 3), ("b", "p9", 1), ("b", "p2", 4), ("c", "p0", 2)]
+    table = pa.table(dict(zip(("key", "place", "at"), map(list, zip(*seen)))))
+    (block,) = (b.to_pylist()[0] for b in meetings.pack_sightings(3)(iter(table.to_batches())))
+    key, place, at = (np.frombuffer(block[c], t).tolist() for c, t in (("key", np.int32), ("place", np.int32), ("at", np.int64)))
+    rows = [(block["places"][p], t, block["keys"][k]) for k, p, t in zip(key, place, at)]
+    # "c" was seen at one place only.
+    assert rows == sorted((p, t, k) for k, p, t in seen if k != "c")
+
+
 def test_forecast_beats_repeating_the_day_before(spark):
     root, day = data_root("sf0.1"), dt.datetime(2024, 4, 7)
     forecast = monitor_flow_forecast(spark, root, f"{day:%Y-%m-%d}")
