owner_lookup_asof_stream: handle plates in bunches instead of one by one

Symptom: Live owner lookups took far more processor time than their lines called for, nearly all of it in Python.
Evidence: Over 248,000 lines one stage took 328 of about 330 task seconds. Spark called Python once per plate and share, about 200,000 times for a few rows each, and every call made four or five requests to the state store.
Fix: The stream is grouped by bunches of plates, and a call handles all new rows of a bunch. A plate has one state entry with its updates and last questions; earlier questions lie in pages of 100. Queries for a busy plate are still spread over four tasks. The state has another layout, so a stream must start with a new checkpoint.
Effect: at 1 GB of input CPU 3100 -> 1272 s, shuffle 0.25 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 21411 -> 4424 s, shuffle 1.53 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 191 -> 40 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 4211 -> 1076 s, shuffle 0.25 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -23,6 +23,8 @@ from keyflow.streaming.state import CorrectedLookup, use_rocksdb_state
 ANSWER = "key string, share int, number long, line_id long, revision long, value string"
 # Tasks over which the queries for one plate are spread; each keeps the plate's updates.
 SHARES = 4
+# Plates are handled in this many bunches; a bunch and share is the smallest piece of work for a task.
+BUNCHES = 2048
 
 
 def owner_answers(queries: DataFrame, registry: DataFrame, shares: int = SHARES) -> DataFrame:
@@ -31,13 +33,13 @@ def owner_answers(queries: DataFrame, registry: DataFrame, shares: int = SHARES)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     at = (seconds_between(epoch, "received_at") * 1_000_000).cast("long").alias("at")
     updates = parse_registry_lines(registry).select(
-        "car_id", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), at, "line_id", F.col("name").alias("value")
+        F.col("car_id").alias("key"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), at, "line_id", F.col("name").alias("value"),
     )
     share = F.pmod(F.xxhash64("line_id"), F.lit(shares)).cast("int").alias("share")
-    questions = parse_plate_queries(queries).select("car_id", share, at, "line_id", F.lit(None).cast("string").alias("value"))
-    answers = updates.unionByName(questions).groupBy("car_id", "share").transformWithState(
-        CorrectedLookup(), ANSWER, "Append", "None"
-    )
+    questions = parse_plate_queries(queries).select(F.col("car_id").alias("key"), share, at, "line_id", F.lit(None).cast("string").alias("value"))
+    bunch = F.pmod(F.xxhash64("key"), F.lit(BUNCHES)).cast("int")
+    rows = updates.unionByName(questions).withColumn("bunch", bunch)
+    answers = rows.groupBy("bunch", "share").transformWithState(CorrectedLookup(), ANSWER, "Append", "None")
     loaded = registry.select(
         F.lit("registry").alias("input"), "line_id",
         F.concat(F.regexp_replace("line", "\r\\z", ""), F.lit(ACK_SUFFIX)).alias("message"),

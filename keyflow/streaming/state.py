@@ -12,8 +12,9 @@ query's checkpoint.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import Row, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PAGE = 100  # questions stored together
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -84,56 +86,76 @@ class CorrectedLookup(StatefulProcessor):
     gets the latest update at or before it (of equals, the one with the highest
     ``line_id``). An update that is read later than a question which it precedes
     changes the answer, and the question is answered once more with a higher
-    ``revision``. ``number`` counts the key's questions, so equal ones stay apart.
+    ``revision``. ``number`` counts the questions for a ``key``, so equal ones stay apart.
 
-    The state holds all updates and questions of a key. Questions are only read
-    back for an update that is older than the newest of them.
+    Rows are grouped by ``bunch`` and ``share``, and a bunch holds many keys:
+    Spark's calls per group cost far more than a key's few rows do, and so does
+    each access to the state. It has one entry per key, with all updates and the
+    last questions. Earlier questions lie in pages, which are only read back for
+    an update that is older than the newest question.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.updates = handle.getListState("updates", "at long, line_id long, value string")
-        self.questions = handle.getListState("questions", "number long, line_id long, at long")
-        self.seen = handle.getValueState("seen", "questions long, revisions long, newest long")
+        self.keys = handle.getMapState(
+            "keys", "key string",
+            "times array<long>, line_ids array<long>, values array<string>, "
+            "asked_ids array<long>, asked_times array<long>, pages long, revisions long, newest long",
+        )
+        self.questions = handle.getMapState("questions", "key string, page long", "line_ids array<long>, times array<long>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        # Most keys have few rows, so single rows are handled, and a new key's empty state is not asked for.
-        seen = self.seen.get()
-        known = sorted(self.updates.get()) if seen else []
-        count, revision, newest = seen or (0, 0, -(2**63))
+        stored = self.keys.exists()  # a new bunch's empty state is not asked for each key
         while chunk := list(islice(rows, 10_000)):
-            fresh = {(r.at, r.line_id, r.value) for r in chunk if r.value is not None}.difference(known)
-            if fresh:
-                before, known = known, sorted([*known, *fresh])
-                self.updates.appendList(list(fresh))
-                if min(fresh)[0] <= newest:
-                    revision += 1
-                    yield from self.corrections(key, before, known, min(fresh)[0], revision)
-            asked = [(r.line_id, r.at) for r in chunk if r.value is None]
-            if asked:
-                questions = [(number, *question) for number, question in enumerate(asked, count)]
-                self.questions.appendList(questions)
-                count, newest = count + len(asked), max(newest, *(at for _, at in asked))
-                yield from self.answered(key, questions, latest_values(known, [at for _, at in asked]), revision)
-        self.seen.update((count, revision, newest))
-
-    def corrections(self, key, before: list, after: list, since: int, revision: int) -> Iterator[Row]:
-        """New answers for past questions from ``since`` on, where the updates ``after`` change them."""
-        past = (q for q in self.questions.get() if q[2] >= since)
-        while chunk := list(islice(past, 10_000)):
-            times = [q[2] for q in chunk]
-            pairs = zip(chunk, latest_values(before, times), latest_values(after, times))
-            changed = [(q, new) for q, old, new in pairs if old != new]
-            yield from self.answered(key, [q for q, _ in changed], [new for _, new in changed], revision)
+            by_key = defaultdict(list)
+            for row in chunk:
+                by_key[row.key].append(row)
+            for name, some in by_key.items():
+                seen = self.keys.getValue((name,)) if stored else None
+                for answer in self.looked_up(name, some, seen or ([], [], [], [], [], 0, 0, -(2**63))):
+                    yield Row(key=name, share=key[1], **answer)
+            stored = True
+
+    def looked_up(self, key, rows: list[Row], seen: tuple) -> Iterator[dict]:
+        """Answers to the new questions for a key, and to past ones that its new updates change."""
+        *updates, asked_ids, asked_times, pages, revision, newest = seen
+        known, past = list(zip(*updates)), list(zip(asked_ids, asked_times))
+        fresh = {(r.at, r.line_id, r.value) for r in rows if r.value is not None}.difference(known)
+        if fresh:
+            before, known = known, sorted([*known, *fresh])
+            if min(fresh)[0] <= newest:
+                revision += 1
+                stored = (zip(*self.questions.getValue((key, page))) for page in range(pages))
+                yield from self.corrections(chain(*stored, past), before, known, min(fresh)[0], revision)
+        asked = [(r.line_id, r.at) for r in rows if r.value is None]
+        if asked:
+            times = [at for _, at in asked]
+            for number, ((line_id, _), value) in enumerate(zip(asked, latest_values(known, times)), pages * PAGE + len(past)):
+                yield {"number": number, "line_id": line_id, "revision": revision, "value": value}
+            past, newest = past + asked, max(newest, *times)
+            while len(past) >= PAGE:
+                self.questions.updateValue((key, pages), columns(past[:PAGE], 2))
+                past, pages = past[PAGE:], pages + 1
+        self.keys.updateValue((key,), (*columns(known, 3), *columns(past, 2), pages, revision, newest))
 
     @staticmethod
-    def answered(key, questions: list, values: list, revision: int) -> Iterator[Row]:
-        for (number, line_id, _), value in zip(questions, values):
-            yield Row(key=key[0], share=key[1], number=number, line_id=line_id, revision=revision, value=value)
+    def corrections(past: Iterable[tuple], before: list, after: list, since: int, revision: int) -> Iterator[dict]:
+        """New answers for past questions from ``since`` on, where the updates ``after`` change them."""
+        numbered = enumerate(past)
+        while chunk := list(islice(numbered, 10_000)):
+            times = [at for _, (_, at) in chunk]
+            for (number, (line_id, at)), old, new in zip(chunk, latest_values(before, times), latest_values(after, times)):
+                if at >= since and old != new:
+                    yield {"number": number, "line_id": line_id, "revision": revision, "value": new}
 
     def close(self) -> None:
         pass
 
 
+def columns(rows: list[tuple], width: int) -> tuple[list, ...]:
+    """The columns of rows that have ``width`` fields."""
+    return tuple([row[n] for row in rows] for n in range(width))
+
+
 def latest_values(updates: list[tuple], times: list[int]) -> list:
     """For each time, the value of the last of the sorted ``updates`` at or before it, or none."""
     dates = [u[0] for u in updates]

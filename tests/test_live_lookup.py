@@ -7,12 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
+from pyspark.sql import Row
+
 from keyflow.plans import registry
 from keyflow.sources.rewritten import RewrittenFileReader, stream_rewritten_file
 from keyflow.sources.tables import stream_table
 from keyflow.streaming.lookup import last_answers, owner_lookup_asof_stream, start_owner_lookup
+from keyflow.streaming.state import CorrectedLookup
 from tests.compare import spark_rows
 from tests.conftest import data_root
 
@@ -46,6 +50,54 @@ def test_late_updates_correct_answers_across_restarts(spark, scratch):
     assert loaded == [f"{t} 加载完毕" for t in ("A1 Li", "A1 Wu x", "no-name", "A1 Xu", "A1 Yu", "B2 Za", "B2 Zo")]
 
 
+class KeptState(dict):
+    """Map state of a single group that counts how often it is accessed."""
+
+    accesses = 0
+
+    def getMapState(self, name, *schemas):
+        return self.setdefault(name, KeptState())
+
+    def exists(self):
+        return bool(self)
+
+    def getValue(self, key):
+        self.accesses += 1
+        return self.get(key)
+
+    def updateValue(self, key, value):
+        self.accesses += 1
+        self[key] = value
+
+
+def test_plates_of_a_bunch_are_answered_in_one_call():
+    rng = random.Random(3)
+    plates = ["A1", "a1", "", None, *map(str, range(30))]
+    state, lookup, answers, told, asked = KeptState(), CorrectedLookup(), {}, [], []
+    lookup.init(state)
+    for trigger in range(4):
+        rows = []
+        for n in range(3000):
+            # "A1" has a third of the questions; every 20th row is an update, often older than past questions.
+            plate = "A1" if n % 3 == 0 else rng.choice(plates)
+            value = rng.choice("xyz") if n % 20 == 0 else None
+            rows.append(Row(key=plate, at=rng.randrange(500), line_id=trigger * 3000 + n, value=value))
+        told += [r for r in rows if r.value is not None]
+        asked += [r for r in rows if r.value is None]
+        for r in lookup.handleInputRows((7, 2), iter(rows), None):
+            assert r.share == 2 and r.revision >= answers.get((r.key, r.number), r).revision
+            answers[r.key, r.number] = r
+        if trigger == 0:
+            # A write per plate, and one for each full page of questions; nothing is read.
+            assert state["keys"].accesses == len(plates) and state["questions"].accesses < 20
+    expected = {}
+    for q in asked:
+        past = [(u.at, u.line_id, u.value) for u in told if u.key == q.key and u.at <= q.at]
+        expected[q.line_id] = (q.key, max(past)[2] if past else None)
+    assert len(answers) == len(asked)
+    assert {r.line_id: (r.key, r.value) for r in answers.values()} == expected
+
+
 def test_answers_equal_the_batch_job(spark):
     root = data_root("sf0.01")
     live = owner_lookup_asof_stream(spark, root).where("input = 'query'").withColumnRenamed("message", "name")
